@@ -63,31 +63,42 @@ def _curve_arrays(long: DataFrame, keys: Sequence[str], horizon: int) -> DataFra
                     F.transform(periods, lambda p: F.col("m")[p]["weight"]).alias("weights")))
 
 
+def level_curves(model: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """The model as a lookup table: one row per level key with ``rates``/``weights`` arrays.
+
+    Materialized and size-checked (see :func:`bounded_lookup`), so the
+    training behind it runs once however many levels read it.
+    """
+    g = periodicity(g)
+    return bounded_lookup(_curve_arrays(model, [*by, "level", *LEVEL_KEYS], g.horizon))
+
+
 def curve_sources(combos: DataFrame, model: DataFrame, priors: DataFrame | None,
-                  g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+                  g: Periodicity | str, by: Sequence[str] = (), curves: DataFrame | None = None) -> DataFrame:
     """Attach every source's curve to each dimension combination.
 
     Adds ``rates_<s>``/``weights_<s>`` arrays (NULL when source ``s`` does not
     apply) and ``has_<s>`` flags. ``priors`` may be None: then only the
-    levels apply.
+    levels apply. ``curves`` is :func:`level_curves` of the model, when the
+    caller already has it.
     """
     g = periodicity(g)
     by = list(by)
     out = combos
     if priors is not None:
         prior = _curve_arrays(priors.select("region", "period", "rate", "weight"), ["region"], g.horizon)
-        out = join_on(out, F.broadcast(prior.select(
+        out = join_on(out, bounded_lookup(prior.select(
             "region", F.col("rates").alias("rates_0"), F.col("weights").alias("weights_0"))),
             ["region"], "left")
     else:
         out = out.select("*", F.lit(None).cast("array<double>").alias("rates_0"),
                          F.lit(None).cast("array<double>").alias("weights_0"))
+    curves = level_curves(model, g, by) if curves is None else curves
     for level in LEVELS:
         keys = list(LEVEL_KEYS[:level])
-        curves = _curve_arrays(model.where(F.col("level") == level), [*by, *keys], g.horizon)
-        curves = curves.select(*by, *keys, F.col("rates").alias(f"rates_{level}"),
-                               F.col("weights").alias(f"weights_{level}"))
-        out = join_on(out, curves, [*by, *keys], "left")
+        lk = curves.where(F.col("level") == level).select(
+            *by, *keys, F.col("rates").alias(f"rates_{level}"), F.col("weights").alias(f"weights_{level}"))
+        out = join_on(out, lk, [*by, *keys], "left")
     return out.select("*", *[F.col(f"rates_{s}").isNotNull().alias(f"has_{s}") for s in SOURCES])
 
 
@@ -187,9 +198,9 @@ def level_contributions(scored: DataFrame, sources: DataFrame, g: Periodicity |
     per_source = F.array(*[
         F.struct(F.lit(s).alias("source"), F.col(f"rates_{s}").alias("r"), F.col(f"weights_{s}").alias("w"))
         for s in SOURCES])
-    x = j.select(*by, "tracking_id", "first", F.explode(per_source).alias("src"))
+    x = j.select(*by, "tracking_id", "first", F.explode_outer(per_source).alias("src"))
     x = x.select(*by, "tracking_id", "first", "src.source", "src.r", "src.w",
-                 F.posexplode(F.array_repeat(F.lit(0), g.horizon - 1)).alias("i", "_z"))
+                 F.posexplode_outer(F.array_repeat(F.lit(0), g.horizon - 1)).alias("i", "_z"))
     r = F.get(F.col("r"), F.col("i"))
     w = F.get(F.col("w"), F.col("i"))
     return x.select(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..config import LEVEL_KEYS, LEVELS, WEIGHT_BASE, Periodicity, periodicity
 from ..functions.periods import cohort_age
+from ..session import materialize
 
 KEYS = list(LEVEL_KEYS)
 
@@ -70,7 +71,7 @@ def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ())
         for level in LEVELS
     ])
     sums = [f"s{i}" for i in range(g.horizon)] + [f"c{i}" for i in range(g.horizon)]
-    rolled = (finest.select(*by, joined, "n", *sums, F.explode(per_level).alias("lv"))
+    rolled = (finest.select(*by, joined, "n", *sums, F.explode_outer(per_level).alias("lv"))
               .where("lv.ok")
               .select(*by, joined, "n", *sums, "lv.level", *[f"lv.{k}" for k in KEYS])
               .groupBy(*by, "level", *KEYS, joined)
@@ -106,33 +107,36 @@ def first_eligible_period(age: Column, g: Periodicity) -> Column:
     return F.array_min(F.filter(F.sequence(F.lit(2), F.lit(g.horizon)), lambda p: eligible(age, p, g)))
 
 
-def survival_chain(adjusted: Column, first: Column) -> Column:
+def first_bad_period(adjusted: Column) -> Column:
+    """1-based position of the first NULL or zero mean, 0 when there is none."""
+    return F.array_position(F.transform(adjusted, lambda x: x.isNull() | (x == 0)), True).cast("int")
+
+
+def survival_chain(adjusted: Column, first: Column, bad: Column, horizon: int) -> Column:
     """Running product of period-over-period ratios, broken for good by a NULL or zero mean.
 
-    ``adjusted`` holds the means with the first one imputed. The product
-    telescopes to ``mean(p) / mean(1)`` while every earlier mean is non-NULL
-    and non-zero; after the first bad mean every survival is NULL. A zero
-    mean itself still gives survival 0.
+    ``adjusted`` holds the means with the first one imputed and ``bad`` is
+    :func:`first_bad_period` of it. The product telescopes to
+    ``mean(p) / mean(1)`` while every earlier mean is non-NULL and non-zero;
+    after the first bad mean every survival is NULL. A zero mean itself
+    still gives survival 0. Built element by element (no lambda), so each
+    input is read once per row.
     """
-    bad = F.array_position(F.transform(adjusted, lambda x: x.isNull() | (x == 0)), True)
-    return F.transform(
-        adjusted,
-        lambda x, i: F.when(i == 0, F.lit(1.0)).when(
-            ((bad == 0) | (bad >= i + 1)) & x.isNotNull(), F.try_divide(x, first)),
-    )
+    out = [F.lit(1.0)]
+    for p in range(2, horizon + 1):
+        x = adjusted[p - 1]
+        out.append(F.when(((bad == 0) | (bad >= p)) & x.isNotNull(), F.try_divide(x, first)))
+    return F.array(*out)
 
 
-def direct_survival(adjusted: Column, first: Column) -> Column:
+def direct_survival(adjusted: Column, first: Column, horizon: int) -> Column:
     """Mean revenue over the first-period mean, with no break rule."""
-    return F.transform(adjusted, lambda x: F.try_divide(x, first))
+    return F.array(*[F.try_divide(adjusted[i], first) for i in range(horizon)])
 
 
-def retention_ratios(adjusted: Column) -> Column:
+def retention_ratios(adjusted: Column, horizon: int) -> Column:
     """Mean revenue over the previous period's mean; 1 for the first period."""
-    return F.transform(
-        adjusted,
-        lambda x, i: F.when(i == 0, F.lit(1.0)).otherwise(F.try_divide(x, F.get(adjusted, i - 1))),
-    )
+    return F.array(F.lit(1.0), *[F.try_divide(adjusted[i], adjusted[i - 1]) for i in range(1, horizon)])
 
 
 def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (),
@@ -156,10 +160,14 @@ def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (
         cohort_age(F.col(g.joined_col), F.col("newest"), g.per_year).alias("age"),
         imputed.alias("imputed"), first.alias("first_mean"),
     )
-    adjusted = F.concat(F.array(F.col("first_mean")), F.slice(F.col("means"), 2, g.horizon - 1))
-    surv = survival_chain(adjusted, F.col("first_mean")) if method == "chain" else \
-        direct_survival(adjusted, F.col("first_mean"))
-    return c.select("*", adjusted.alias("adjusted"), surv.alias("survival"),
+    c = c.withColumn("adjusted", F.concat(F.array(F.col("first_mean")), F.slice(F.col("means"), 2, g.horizon - 1)))
+    adjusted, first_mean = F.col("adjusted"), F.col("first_mean")
+    if method == "chain":
+        c = c.withColumn("bad", first_bad_period(adjusted))
+        surv = survival_chain(adjusted, first_mean, F.col("bad"), g.horizon)
+    else:
+        surv = direct_survival(adjusted, first_mean, g.horizon)
+    return c.select(*[x for x in c.columns if x != "bad"], surv.alias("survival"),
                     first_eligible_period(F.col("age"), g).alias("first_eligible"))
 
 
@@ -176,12 +184,13 @@ def level_curve_candidates(aged: DataFrame, g: Periodicity | str, by: Sequence[s
     by = list(by)
     first_period = aged.groupBy(*by, "level").agg(F.min("first_eligible").alias("first_period"))
     x = aged.join(F.broadcast(first_period), [*by, "level"]).select(
-        *by, "level", *KEYS, "n", "age", "survival", "first_eligible", "first_period",
-        F.explode(F.sequence(F.lit(2), F.lit(g.horizon))).alias("period"),
+        *by, "level", *KEYS, "n", "age", "first_eligible", "first_period",
+        F.posexplode_outer("survival").alias("i", "s"),
     )
+    x = x.where(F.col("i") >= 1).withColumn("period", (F.col("i") + 1).cast("int"))
     ok = eligible(F.col("age"), F.col("period"), g)
     grouped = x.groupBy(*by, "level", *KEYS, "period").agg(
-        F.avg(F.when(ok, F.get(F.col("survival"), F.col("period") - 1))).alias("rate"),
+        F.avg(F.when(ok, F.col("s"))).alias("rate"),
         F.sum(F.when(ok, F.col("n"))).alias("volume"),
         F.max(eligible(F.col("age"), F.col("first_period"), g)).alias("kept"),
         F.max(F.col("first_eligible").isNotNull()).alias("any_eligible"),
@@ -200,8 +209,12 @@ def train(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = (), method:
     Returns the long model: one row per ``by``, level, key and period 2..N
     with ``rate`` and ``weight``. Keys without a cohort at their level's
     first eligible period are dropped.
+
+    The cohort table is checkpointed: it is small whatever the input size
+    (bounded by join periods x level keys), and every later step reads it
+    several times, so the scan of the subscriptions runs exactly once.
     """
-    cohorts = cohort_stats(subs, g, by)
+    cohorts = materialize(cohort_stats(subs, g, by))
     aged = aged_cohorts(cohorts, g, by, method)
     cand = level_curve_candidates(aged, g, by)
     return cand.where("kept").drop("kept")

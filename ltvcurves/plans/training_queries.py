@@ -33,7 +33,7 @@ def _aged(spark, data_dir, g, run_date, method="chain") -> DataFrame:
 def _per_period(df: DataFrame, g: Periodicity, array_col: str, name: str) -> DataFrame:
     """One row per cohort and period 1..N from a per-period array."""
     return df.select("level", *KEYS, g.joined_col,
-                     F.posexplode(array_col).alias("i", name)).select(
+                     F.posexplode_outer(array_col).alias("i", name)).select(
         "level", *KEYS, g.joined_col, (F.col("i") + 1).cast("int").alias("period"), name)
 
 
@@ -42,7 +42,7 @@ def cohort_stats(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE)
     g = WEEK
     c = _cohorts(spark, data_dir, g, run_date)
     return c.select("level", *KEYS, g.joined_col, F.col("n").alias("cohort_size"),
-                    F.posexplode("means").alias("i", "mean_amount")).select(
+                    F.posexplode_outer("means").alias("i", "mean_amount")).select(
         "level", *KEYS, g.joined_col, (F.col("i") + 1).cast("int").alias("period"),
         "cohort_size", "mean_amount")
 
@@ -71,7 +71,7 @@ def retention_ratio(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     """Week-over-week ratio of each cohort's mean revenue."""
     g = WEEK
     a = _aged(spark, data_dir, g, run_date)
-    return _per_period(a.withColumn("ratios", tr.retention_ratios(F.col("adjusted"))), g, "ratios", "ratio")
+    return _per_period(a.withColumn("ratios", tr.retention_ratios(F.col("adjusted"), g.horizon)), g, "ratios", "ratio")
 
 
 def survival_chain(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -91,7 +91,7 @@ def eligible_cohorts(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DA
     g = WEEK
     a = _aged(spark, data_dir, g, run_date)
     x = a.select("level", *KEYS, g.joined_col, "age",
-                 F.explode(F.sequence(F.lit(2), F.lit(g.horizon))).alias("period"))
+                 F.explode_outer(F.sequence(F.lit(2), F.lit(g.horizon))).alias("period"))
     return x.where(tr.eligible(F.col("age"), F.col("period"), g)).select(
         "level", *KEYS, g.joined_col, "period")
 
