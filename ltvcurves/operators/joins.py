@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import cache
 
 # A lookup side is broadcast only when it has at most this many rows. Curve
 # tables carry two arrays of up to 51 doubles per row (about 1 KB), so the
@@ -18,11 +18,12 @@ BROADCAST_MAX_ROWS = 200_000
 def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialize a lookup table and mark it for broadcast if it is small enough.
 
-    The table is checkpointed first, so counting it and joining it do not
-    compute it twice. Above ``max_rows`` the join stays a shuffle join, which
-    adaptive execution may still convert or split for skew at run time.
+    The table is cached and counted in one job, so checking its size and
+    joining it do not compute it twice (a lost cached block is recomputed
+    from lineage). Above ``max_rows`` the join stays a shuffle join, which
+    adaptive execution may still convert, or split for skew, at run time.
     """
-    df = materialize(df)
+    df = cache(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -104,9 +104,9 @@ def period_forecast(pred: DataFrame, g: Periodicity | str, by: Sequence[str] = (
     g = periodicity(g)
     by = list(by)
     dims = [g.joined_col, *CELL_DIMS]
-    sums = [F.sum(F.col("forecast")[i]).alias(f"p{i}") for i in range(g.horizon)]
+    sums = [F.expr(f"sum(forecast[{i}])").alias(f"p{i}") for i in range(g.horizon)]
     cells = complete_cells(pred, g).groupBy(*by, *dims).agg(*sums)
-    x = cells.select(*by, *dims, F.posexplode_outer(F.array(*[f"p{i}" for i in range(g.horizon)])).alias("i", "prediction"))
+    x = cells.select(*by, *dims, F.posexplode_outer(F.expr("array(" + ", ".join(f"p{i}" for i in range(g.horizon)) + ")")).alias("i", "prediction"))
     return x.select(*by, *dims, F.lit(model_version).alias("model_version"),
                     (F.col("i") + 1).cast("int").alias("period"), "prediction")
 

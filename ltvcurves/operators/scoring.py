@@ -110,23 +110,15 @@ def blend(sources: DataFrame, g: Periodicity | str) -> DataFrame:
     weight sums.
     """
     g = periodicity(g)
-    idx = F.sequence(F.lit(0), F.lit(g.horizon - 2))
-
-    def total(i: Column) -> Column:
-        w = [F.coalesce(F.get(F.col(f"weights_{s}"), i), F.lit(0.0)) for s in SOURCES]
-        return w[0] + w[1] + w[2] + w[3]
-
-    def weighted(i: Column) -> Column:
-        rw = [F.coalesce(F.get(F.col(f"rates_{s}"), i) * F.get(F.col(f"weights_{s}"), i), F.lit(0.0))
-              for s in SOURCES]
-        return rw[0] + rw[1] + rw[2] + rw[3]
-
+    total = " + ".join(f"coalesce(get(weights_{s}, i), 0.0D)" for s in SOURCES)
+    weighted = " + ".join(f"coalesce(get(rates_{s}, i) * get(weights_{s}, i), 0.0D)" for s in SOURCES)
+    idx = f"sequence(0, {g.horizon - 2})"
     keep = [c for c in sources.columns if not c.startswith(("rates_", "weights_"))]
     return sources.select(
         *keep,
-        F.transform(idx, lambda i: F.when(total(i) == 0, F.lit(0.0))
-                    .otherwise(F.try_divide(weighted(i), total(i)))).alias("rates"),
-        F.transform(idx, total).alias("total_weights"),
+        F.expr(f"transform({idx}, i -> CASE WHEN ({total}) = 0 THEN 0.0D "
+               f"ELSE try_divide({weighted}, {total}) END)").alias("rates"),
+        F.expr(f"transform({idx}, i -> {total})").alias("total_weights"),
     )
 
 

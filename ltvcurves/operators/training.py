@@ -57,26 +57,23 @@ def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ())
     g = periodicity(g)
     by, joined, a = list(by), g.joined_col, F.col("amounts")
     finest = subs.groupBy(*by, joined, *KEYS).agg(
-        F.count(a[0]).alias("n"),
-        *[F.sum(a[i]).alias(f"s{i}") for i in range(g.horizon)],
-        *[F.count(a[i]).alias(f"c{i}") for i in range(g.horizon)],
+        F.expr("count(amounts[0])").alias("n"),
+        *[F.expr(f"sum(amounts[{i}])").alias(f"s{i}") for i in range(g.horizon)],
+        *[F.expr(f"count(amounts[{i}])").alias(f"c{i}") for i in range(g.horizon)],
     )
-    per_level = F.array(*[
-        F.struct(
-            F.lit(level).alias("level"),
-            reduce(lambda x, y: x & y,
-                   [F.col(joined).isNotNull()] + [F.col(k).isNotNull() for k in KEYS[:level]]).alias("ok"),
-            *[(F.col(k) if i < level else _null_str()).alias(k) for i, k in enumerate(KEYS)],
-        )
-        for level in LEVELS
-    ])
+    structs = []
+    for level in LEVELS:
+        ok = " AND ".join([f"`{joined}` IS NOT NULL"] + [f"`{k}` IS NOT NULL" for k in KEYS[:level]])
+        cols = ", ".join(f"'{k}', " + (f"`{k}`" if i < level else "CAST(NULL AS STRING)") for i, k in enumerate(KEYS))
+        structs.append(f"named_struct('level', {level}, 'ok', {ok}, {cols})")
+    per_level = F.expr(f"array({', '.join(structs)})")
     sums = [f"s{i}" for i in range(g.horizon)] + [f"c{i}" for i in range(g.horizon)]
     rolled = (finest.select(*by, joined, "n", *sums, F.explode_outer(per_level).alias("lv"))
               .where("lv.ok")
               .select(*by, joined, "n", *sums, "lv.level", *[f"lv.{k}" for k in KEYS])
               .groupBy(*by, "level", *KEYS, joined)
-              .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums]))
-    means = F.array(*[F.try_divide(F.col(f"s{i}"), F.col(f"c{i}")) for i in range(g.horizon)])
+              .agg(F.expr("sum(n)").alias("n"), *[F.expr(f"sum({c})").alias(c) for c in sums]))
+    means = F.expr("array(" + ", ".join(f"try_divide(s{i}, c{i})" for i in range(g.horizon)) + ")")
     return rolled.select(*by, "level", *KEYS, joined, F.col("n").cast("long").alias("n"), means.alias("means"))
 
 
@@ -112,31 +109,31 @@ def first_bad_period(adjusted: Column) -> Column:
     return F.array_position(F.transform(adjusted, lambda x: x.isNull() | (x == 0)), True).cast("int")
 
 
-def survival_chain(adjusted: Column, first: Column, bad: Column, horizon: int) -> Column:
+def survival_chain(adjusted: str, first: str, bad: str, horizon: int) -> Column:
     """Running product of period-over-period ratios, broken for good by a NULL or zero mean.
 
-    ``adjusted`` holds the means with the first one imputed and ``bad`` is
-    :func:`first_bad_period` of it. The product telescopes to
-    ``mean(p) / mean(1)`` while every earlier mean is non-NULL and non-zero;
-    after the first bad mean every survival is NULL. A zero mean itself
-    still gives survival 0. Built element by element (no lambda), so each
-    input is read once per row.
+    ``adjusted`` names the means with the first one imputed and ``bad`` its
+    :func:`first_bad_period`. The product telescopes to ``mean(p) / mean(1)``
+    while every earlier mean is non-NULL and non-zero; after the first bad
+    mean every survival is NULL. A zero mean itself still gives survival 0.
+    Built element by element (no lambda), so each input is read once per row.
     """
-    out = [F.lit(1.0)]
-    for p in range(2, horizon + 1):
-        x = adjusted[p - 1]
-        out.append(F.when(((bad == 0) | (bad >= p)) & x.isNotNull(), F.try_divide(x, first)))
-    return F.array(*out)
+    items = ["1.0D"] + [
+        f"CASE WHEN ({bad} = 0 OR {bad} >= {p}) AND {adjusted}[{p - 1}] IS NOT NULL "
+        f"THEN try_divide({adjusted}[{p - 1}], {first}) END"
+        for p in range(2, horizon + 1)]
+    return F.expr(f"array({', '.join(items)})")
 
 
-def direct_survival(adjusted: Column, first: Column, horizon: int) -> Column:
+def direct_survival(adjusted: str, first: str, horizon: int) -> Column:
     """Mean revenue over the first-period mean, with no break rule."""
-    return F.array(*[F.try_divide(adjusted[i], first) for i in range(horizon)])
+    return F.expr("array(" + ", ".join(f"try_divide({adjusted}[{i}], {first})" for i in range(horizon)) + ")")
 
 
-def retention_ratios(adjusted: Column, horizon: int) -> Column:
+def retention_ratios(adjusted: str, horizon: int) -> Column:
     """Mean revenue over the previous period's mean; 1 for the first period."""
-    return F.array(F.lit(1.0), *[F.try_divide(adjusted[i], adjusted[i - 1]) for i in range(1, horizon)])
+    items = ["1.0D"] + [f"try_divide({adjusted}[{i}], {adjusted}[{i - 1}])" for i in range(1, horizon)]
+    return F.expr(f"array({', '.join(items)})")
 
 
 def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (),
@@ -161,12 +158,11 @@ def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (
         imputed.alias("imputed"), first.alias("first_mean"),
     )
     c = c.withColumn("adjusted", F.concat(F.array(F.col("first_mean")), F.slice(F.col("means"), 2, g.horizon - 1)))
-    adjusted, first_mean = F.col("adjusted"), F.col("first_mean")
     if method == "chain":
-        c = c.withColumn("bad", first_bad_period(adjusted))
-        surv = survival_chain(adjusted, first_mean, F.col("bad"), g.horizon)
+        c = c.withColumn("bad", first_bad_period(F.col("adjusted")))
+        surv = survival_chain("adjusted", "first_mean", "bad", g.horizon)
     else:
-        surv = direct_survival(adjusted, first_mean, g.horizon)
+        surv = direct_survival("adjusted", "first_mean", g.horizon)
     return c.select(*[x for x in c.columns if x != "bad"], surv.alias("survival"),
                     first_eligible_period(F.col("age"), g).alias("first_eligible"))
 
@@ -263,9 +259,7 @@ def model_wide(model: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -
     by = list(by)
     curves = model_curves(model, by)
     n = g.horizon
-    weights = [F.coalesce(F.get(F.col("weights"), F.lit(p - 2)), F.lit(0.0)).alias(f"weight{p:02d}")
-               for p in range(2, n + 1)]
+    weights = [F.expr(f"coalesce(get(weights, {p - 2}), 0.0D)").alias(f"weight{p:02d}") for p in range(2, n + 1)]
     rates = [F.lit(1.0).alias(f"rate_{g.unit}01_cum")] + [
-        F.coalesce(F.get(F.col("rates"), F.lit(p - 2)), F.lit(0.0)).alias(f"rate_{g.unit}{p:02d}_cum")
-        for p in range(2, n + 1)]
+        F.expr(f"coalesce(get(rates, {p - 2}), 0.0D)").alias(f"rate_{g.unit}{p:02d}_cum") for p in range(2, n + 1)]
     return curves.select(*by, "level", *KEYS, *weights, *rates)

@@ -9,7 +9,7 @@ from ..config import MODEL_VERSION, MONTH, SOURCE_DIMS, SUBSCRIPTION_DIMS, WEEK,
 from ..operators import scoring as sc
 from ..operators import training as tr
 from ..operators.joins import bounded_lookup
-from ..sources.files import to_wide, write_report
+from ..sources.files import write_report
 from .common import (DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions, training_rows,
                      window_rows)
 
@@ -85,14 +85,6 @@ def country_ltv_recent(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_
     return f.groupBy("country").agg(F.count(F.lit(1)).alias("subscriptions"), F.sum("ltv").alias("total_ltv"))
 
 
-def prediction_export(f: DataFrame, g: Periodicity | str) -> DataFrame:
-    """Flat per-subscription layout: ``<unit>01..N`` forecast amounts, then ``rate02final..``."""
-    g = periodicity(g)
-    wide = to_wide(f.select("tracking_id", "forecast"), g, "forecast")
-    rates = [F.col("final_rates")[i - 2].alias(f"rate{i:02d}final") for i in range(2, g.horizon + 1)]
-    return wide.join(f.select("tracking_id", *rates), "tracking_id")
-
-
 def monthly_prediction_export(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                               output: str | None = None) -> DataFrame:
     """Monthly forecasts in the flat layout; written as semicolon text with a header when ``output`` is given."""

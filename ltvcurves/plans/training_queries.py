@@ -71,7 +71,7 @@ def retention_ratio(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     """Week-over-week ratio of each cohort's mean revenue."""
     g = WEEK
     a = _aged(spark, data_dir, g, run_date)
-    return _per_period(a.withColumn("ratios", tr.retention_ratios(F.col("adjusted"), g.horizon)), g, "ratios", "ratio")
+    return _per_period(a.withColumn("ratios", tr.retention_ratios("adjusted", g.horizon)), g, "ratios", "ratio")
 
 
 def survival_chain(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ period still prunes the scan to that column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,25 +55,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def _no_nan(c: Column) -> Column:
-    """Treat a floating NaN as a missing value, as aggregates skip it."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+def _no_nan_sql(col: str) -> str:
+    """A double column with a floating NaN read as a missing value, as aggregates skip it."""
+    return f"CASE WHEN isnan(CAST(`{col}` AS DOUBLE)) THEN NULL ELSE CAST(`{col}` AS DOUBLE) END"
 
 
 def to_subscriptions(wide: DataFrame, g: Periodicity | str) -> DataFrame:
     """The internal subscription form from a wide extract with ``<unit>NN`` columns.
 
     Missing period columns become NULL periods, so a short extract still
-    yields ``horizon`` values per row.
+    yields ``horizon`` values per row. The array is one SQL expression, so
+    building it costs one call into the JVM however long the horizon.
     """
     g = periodicity(g)
     present = set(wide.columns)
-    amounts = [
-        _no_nan(F.col(c).cast("double")) if c in present else F.lit(None).cast("double")
-        for c in g.period_cols()
-    ]
+    items = [_no_nan_sql(c) if c in present else "CAST(NULL AS DOUBLE)" for c in g.period_cols()]
     keep = [c for c in wide.columns if not (c.startswith(g.unit) and c[len(g.unit):].isdigit())]
-    return wide.select(*keep, F.array(*amounts).alias("amounts"))
+    return wide.select(*keep, F.expr(f"array({', '.join(items)})").alias("amounts"))
 
 
 def read_subscriptions(spark: SparkSession, path: str, g: Periodicity | str) -> DataFrame:
@@ -85,7 +83,7 @@ def to_wide(subs: DataFrame, g: Periodicity | str, column: str = "amounts") -> D
     """The flat layout again: one ``<unit>NN`` column per period instead of the array."""
     g = periodicity(g)
     others = [c for c in subs.columns if c != column]
-    return subs.select(*others, *[F.col(column)[i].alias(name) for i, name in enumerate(g.period_cols())])
+    return subs.select(*others, *[F.expr(f"`{column}`[{i}]").alias(name) for i, name in enumerate(g.period_cols())])
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
