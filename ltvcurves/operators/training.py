@@ -46,21 +46,25 @@ def shift_late_bills(amounts: Column | str, horizon: int) -> Column:
     return F.concat(paid, F.array_repeat(F.lit(0.0), F.lit(horizon) - F.size(paid)))
 
 
-def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
-    """Size and per-period mean revenue of every cohort at every level.
+def finest_sums(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Per-period sums and counts of revenue per finest cohort (``by``, join period, all three keys).
 
-    One row per ``by``, level, key and join period, with ``n`` and ``means``
-    (one mean per period, NULL where no amount was seen). A row feeds a
-    level only when the level's keys and its join period are non-NULL; key
-    columns beyond the level are NULL. Keys are compared exactly as given.
+    This is the only step that reads subscription rows; with map-side
+    partial aggregation it shuffles one row per finest cohort and task.
     """
     g = periodicity(g)
-    by, joined, a = list(by), g.joined_col, F.col("amounts")
-    finest = subs.groupBy(*by, joined, *KEYS).agg(
+    by, joined = list(by), g.joined_col
+    return subs.groupBy(*by, joined, *KEYS).agg(
         F.expr("count(amounts[0])").alias("n"),
         *[F.expr(f"sum(amounts[{i}])").alias(f"s{i}") for i in range(g.horizon)],
         *[F.expr(f"count(amounts[{i}])").alias(f"c{i}") for i in range(g.horizon)],
     )
+
+
+def level_rollup(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Cohorts of the three levels rolled up from finest-cohort sums (see :func:`cohort_stats`)."""
+    g = periodicity(g)
+    by, joined = list(by), g.joined_col
     structs = []
     for level in LEVELS:
         ok = " AND ".join([f"`{joined}` IS NOT NULL"] + [f"`{k}` IS NOT NULL" for k in KEYS[:level]])
@@ -77,6 +81,17 @@ def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ())
     return rolled.select(*by, "level", *KEYS, joined, F.col("n").cast("long").alias("n"), means.alias("means"))
 
 
+def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Size and per-period mean revenue of every cohort at every level.
+
+    One row per ``by``, level, key and join period, with ``n`` and ``means``
+    (one mean per period, NULL where no amount was seen). A row feeds a
+    level only when the level's keys and its join period are non-NULL; key
+    columns beyond the level are NULL. Keys are compared exactly as given.
+    """
+    return level_rollup(finest_sums(subs, g, by), g, by)
+
+
 def level_stats(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
     """Per level: the newest join period, and the plain mean of the cohorts' first-period means.
 
@@ -199,6 +214,15 @@ def level_curve_candidates(aged: DataFrame, g: Periodicity | str, by: Sequence[s
     )
 
 
+def train_from_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (),
+                       method: str = "chain") -> DataFrame:
+    """The long model from a cohort table (see :func:`train`)."""
+    cohorts = materialize(cohorts)
+    aged = aged_cohorts(cohorts, g, by, method)
+    cand = level_curve_candidates(aged, g, by)
+    return cand.where("kept").drop("kept")
+
+
 def train(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = (), method: str = "chain") -> DataFrame:
     """Fit curves and weights for all levels.
 
@@ -210,10 +234,7 @@ def train(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = (), method:
     (bounded by join periods x level keys), and every later step reads it
     several times, so the scan of the subscriptions runs exactly once.
     """
-    cohorts = materialize(cohort_stats(subs, g, by))
-    aged = aged_cohorts(cohorts, g, by, method)
-    cand = level_curve_candidates(aged, g, by)
-    return cand.where("kept").drop("kept")
+    return train_from_cohorts(cohort_stats(subs, g, by), g, by, method)
 
 
 def damp_small_cohorts(model: DataFrame, share: float = 0.1, factor: float = 100.0,
