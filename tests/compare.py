@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,20 +33,22 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v + 1e-12, digits)
+        r = round(v + 1e-12, digits)
+        return int(r) if r.is_integer() and abs(r) < 2 ** 53 else r
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        v = v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+        return v.date() if v.time() == dt.time(0) else v
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
     if hasattr(v, "item"):
-        return v.item()
+        return _norm(v.item(), digits)
     return v
 
 
