@@ -55,9 +55,9 @@ def finest_sums(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -
     g = periodicity(g)
     by, joined = list(by), g.joined_col
     return subs.groupBy(*by, joined, *KEYS).agg(
-        F.expr("count(amounts[0])").alias("n"),
-        *[F.expr(f"sum(amounts[{i}])").alias(f"s{i}") for i in range(g.horizon)],
-        *[F.expr(f"count(amounts[{i}])").alias(f"c{i}") for i in range(g.horizon)],
+        F.expr("count(get(amounts, 0))").alias("n"),
+        *[F.expr(f"sum(get(amounts, {i}))").alias(f"s{i}") for i in range(g.horizon)],
+        *[F.expr(f"count(get(amounts, {i}))").alias(f"c{i}") for i in range(g.horizon)],
     )
 
 

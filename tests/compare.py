@@ -39,6 +39,8 @@ def _norm(v, digits: int):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         v = v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
         return v.date() if v.time() == dt.time(0) else v
@@ -60,7 +62,15 @@ def rows_of(df: pd.DataFrame, cols: list[str], digits: int) -> list[tuple]:
 
 
 def _sort_key(row: tuple):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def one(x):
+        if isinstance(x, tuple):
+            return (False, "tuple", tuple(one(y) for y in x))
+        if x is None:
+            return (True, "", 0)
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (False, "num", x)
+        return (False, str(type(x)), x)
+    return tuple(one(x) for x in row)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, tol: float = 1e-6) -> None:
