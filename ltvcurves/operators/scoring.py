@@ -66,10 +66,15 @@ def _curve_arrays(long: DataFrame, keys: Sequence[str], horizon: int) -> DataFra
 def level_curves(model: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
     """The model as a lookup table: one row per level key with ``rates``/``weights`` arrays.
 
+    ``model`` is either the long model or already one row per key with the
+    arrays (:func:`ltvcurves.operators.training.train_curves`).
+
     Materialized and size-checked (see :func:`bounded_lookup`), so the
     training behind it runs once however many levels read it.
     """
     g = periodicity(g)
+    if "rates" in model.columns:
+        return bounded_lookup(model.select(*by, "level", *LEVEL_KEYS, "rates", "weights"))
     return bounded_lookup(_curve_arrays(model, [*by, "level", *LEVEL_KEYS], g.horizon))
 
 

@@ -115,13 +115,22 @@ def eligible(age: Column, period: Column, g: Periodicity) -> Column:
 
 
 def first_eligible_period(age: Column, g: Periodicity) -> Column:
-    """The smallest period 2..N at which a cohort of this age is eligible, or NULL."""
-    return F.array_min(F.filter(F.sequence(F.lit(2), F.lit(g.horizon)), lambda p: eligible(age, p, g)))
+    """The smallest period 2..N at which a cohort of this age is eligible, or NULL.
+
+    Up to the near horizon the eligible periods are ``max(2, age - R)`` to
+    ``min(age, H)``; beyond it, ``H + 1`` to ``min(age, N)``. Closed form, so
+    it costs a few arithmetic operations per cohort.
+    """
+    near_first = F.greatest(F.lit(2), age - F.lit(g.recency))
+    near_ok = near_first <= F.least(age, F.lit(g.near))
+    far_ok = (age >= F.lit(g.near + 1)) & F.lit(g.near + 1 <= g.horizon)
+    return F.when(near_ok, near_first).when(far_ok, F.lit(g.near + 1)).cast("int")
 
 
-def first_bad_period(adjusted: Column) -> Column:
-    """1-based position of the first NULL or zero mean, 0 when there is none."""
-    return F.array_position(F.transform(adjusted, lambda x: x.isNull() | (x == 0)), True).cast("int")
+def first_bad_period(adjusted: str, horizon: int) -> Column:
+    """1-based position of the first NULL or zero mean in ``adjusted``, 0 when there is none."""
+    flags = ", ".join(f"coalesce({adjusted}[{i}] = 0, true)" for i in range(horizon))
+    return F.expr(f"CAST(array_position(array({flags}), true) AS INT)")
 
 
 def survival_chain(adjusted: str, first: str, bad: str, horizon: int) -> Column:
@@ -174,7 +183,7 @@ def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (
     )
     c = c.withColumn("adjusted", F.concat(F.array(F.col("first_mean")), F.slice(F.col("means"), 2, g.horizon - 1)))
     if method == "chain":
-        c = c.withColumn("bad", first_bad_period(F.col("adjusted")))
+        c = c.withColumn("bad", first_bad_period("adjusted", g.horizon))
         surv = survival_chain("adjusted", "first_mean", "bad", g.horizon)
     else:
         surv = direct_survival("adjusted", "first_mean", g.horizon)
@@ -182,45 +191,73 @@ def aged_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (
                     first_eligible_period(F.col("age"), g).alias("first_eligible"))
 
 
-def level_curve_candidates(aged: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
-    """Rate and weight of every key and period 2..N, with the ``kept`` flag.
+def _eligible_sql(p: int, g: Periodicity) -> str:
+    return f"age >= {p}" if p > g.near else f"age BETWEEN {p} AND {p + g.recency}"
 
-    ``rate`` is the plain mean of the non-NULL survivals of the key's
-    eligible cohorts (0 when there is none); ``weight`` is
+
+def key_curves(aged: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``by``, level and key: ``rates`` and ``weights`` arrays for periods 2..N and ``kept``.
+
+    ``rates[p]`` is the plain mean of the non-NULL survivals of the key's
+    cohorts eligible at ``p`` (0 when there is none); ``weights[p]`` is
     ``WEIGHT_BASE ** level`` times their summed size. A key appears when at
     least one of its cohorts is eligible at some period; it is ``kept`` when
     one is eligible at the smallest period where any cohort of its level is.
+
+    One aggregate over cohort rows: each cohort adds to every period it is
+    eligible for through conditional sums, so no row is exploded per period.
     """
     g = periodicity(g)
     by = list(by)
     first_period = aged.groupBy(*by, "level").agg(F.min("first_eligible").alias("first_period"))
-    x = aged.join(F.broadcast(first_period), [*by, "level"]).select(
-        *by, "level", *KEYS, "n", "age", "first_eligible", "first_period",
-        F.posexplode_outer("survival").alias("i", "s"),
-    )
-    x = x.where(F.col("i") >= 1).withColumn("period", (F.col("i") + 1).cast("int"))
-    ok = eligible(F.col("age"), F.col("period"), g)
-    grouped = x.groupBy(*by, "level", *KEYS, "period").agg(
-        F.avg(F.when(ok, F.col("s"))).alias("rate"),
-        F.sum(F.when(ok, F.col("n"))).alias("volume"),
+    x = aged.join(F.broadcast(first_period), [*by, "level"])
+    aggs = []
+    for p in range(2, g.horizon + 1):
+        e = _eligible_sql(p, g)
+        aggs.append(F.expr(f"avg(CASE WHEN {e} THEN survival[{p - 1}] END)").alias(f"r{p}"))
+        aggs.append(F.expr(f"sum(CASE WHEN {e} THEN n END)").alias(f"v{p}"))
+    grouped = x.groupBy(*by, "level", *KEYS).agg(
         F.max(eligible(F.col("age"), F.col("first_period"), g)).alias("kept"),
         F.max(F.col("first_eligible").isNotNull()).alias("any_eligible"),
-    )
-    return grouped.where("any_eligible").select(
-        *by, "level", *KEYS, "period",
-        F.coalesce(F.col("rate"), F.lit(0.0)).alias("rate"),
-        (F.pow(F.lit(float(WEIGHT_BASE)), F.col("level")) * F.coalesce(F.col("volume"), F.lit(0))).alias("weight"),
-        F.coalesce(F.col("kept"), F.lit(False)).alias("kept"),
-    )
+        *aggs,
+    ).where("any_eligible")
+    base = f"pow({float(WEIGHT_BASE)}, level)"
+    rates = F.expr("array(" + ", ".join(f"coalesce(r{p}, 0.0D)" for p in range(2, g.horizon + 1)) + ")")
+    weights = F.expr("array(" + ", ".join(f"{base} * coalesce(v{p}, 0)" for p in range(2, g.horizon + 1)) + ")")
+    return grouped.select(*by, "level", *KEYS, rates.alias("rates"), weights.alias("weights"),
+                          F.coalesce(F.col("kept"), F.lit(False)).alias("kept"))
+
+
+def curves_to_long(curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per key and period 2..N from per-key ``rates``/``weights`` arrays."""
+    by = list(by)
+    extra = [c for c in curves.columns if c not in (*by, "level", *KEYS, "rates", "weights")]
+    x = curves.select(*by, "level", *KEYS, *extra, F.posexplode_outer(F.arrays_zip("rates", "weights")).alias("i", "z"))
+    return x.select(*by, "level", *KEYS, (F.col("i") + 2).cast("int").alias("period"),
+                    F.col("z.rates").alias("rate"), F.col("z.weights").alias("weight"), *extra)
+
+
+def level_curve_candidates(aged: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Rate and weight of every key and period 2..N, with the ``kept`` flag (see :func:`key_curves`)."""
+    return curves_to_long(key_curves(aged, g, by), by)
+
+
+def train_curves(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = (), method: str = "chain") -> DataFrame:
+    """The model as one row per kept key with ``rates``/``weights`` arrays (see :func:`train`)."""
+    return train_curves_from_cohorts(cohort_stats(subs, g, by), g, by, method)
+
+
+def train_curves_from_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (),
+                              method: str = "chain") -> DataFrame:
+    cohorts = materialize(cohorts)
+    aged = aged_cohorts(cohorts, g, by, method)
+    return key_curves(aged, g, by).where("kept").drop("kept")
 
 
 def train_from_cohorts(cohorts: DataFrame, g: Periodicity | str, by: Sequence[str] = (),
                        method: str = "chain") -> DataFrame:
     """The long model from a cohort table (see :func:`train`)."""
-    cohorts = materialize(cohorts)
-    aged = aged_cohorts(cohorts, g, by, method)
-    cand = level_curve_candidates(aged, g, by)
-    return cand.where("kept").drop("kept")
+    return curves_to_long(train_curves_from_cohorts(cohorts, g, by, method), by)
 
 
 def train(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = (), method: str = "chain") -> DataFrame:

@@ -39,18 +39,19 @@ def _cutoff_index(top: dt.date) -> Column:
 def backtest_cohorts(subs: DataFrame, g: Periodicity | str, cutoffs: Sequence[dt.date]) -> DataFrame:
     """Cohort tables of every cut-off at once, keyed by ``cut_off``.
 
-    A row feeds every cut-off on or after its join date. Rows are first
-    summed per finest cohort and join date; each of those sums is then
-    copied to its cut-offs (at most ``len(cutoffs)`` copies of cohort-sized
-    rows) and rolled up per cut-off.
+    A row feeds every cut-off on or after its join date, i.e. the newest
+    ``k + 1`` cut-offs for some ``k``. Rows are first summed per finest
+    cohort and ``k``; each of those sums is then copied to its cut-offs (at
+    most ``len(cutoffs)`` copies of cohort-sized rows) and rolled up per
+    cut-off.
     """
     g = periodicity(g)
     top, n = max(cutoffs), len(cutoffs)
-    rows = subs.where(F.col("joined_date") <= F.lit(top))
-    finest = tr.finest_sums(rows, g, by=["joined_date"])
-    last = F.least(F.lit(n - 1), _cutoff_index(top))
-    fanned = finest.withColumn("_i", F.explode_outer(F.sequence(F.lit(0), last))) \
-        .withColumn(CUTOFF, F.date_sub(F.lit(top), F.col("_i") * SPACING_DAYS)).drop("_i", "joined_date")
+    rows = subs.where(F.col("joined_date") <= F.lit(top)).withColumn(
+        "_last", F.least(F.lit(n - 1), _cutoff_index(top)))
+    finest = tr.finest_sums(rows, g, by=["_last"])
+    fanned = finest.withColumn("_i", F.explode_outer(F.sequence(F.lit(0), F.col("_last")))) \
+        .withColumn(CUTOFF, F.date_sub(F.lit(top), F.col("_i") * SPACING_DAYS)).drop("_i", "_last")
     return tr.level_rollup(fanned, g, by=[CUTOFF])
 
 
@@ -66,7 +67,7 @@ def backtest_forecasts(subs: DataFrame, priors: DataFrame | None, g: Periodicity
                        cutoffs: Sequence[dt.date]) -> DataFrame:
     """Forecasts of every cut-off's scoring window, each from the model of its own cut-off."""
     g = periodicity(g)
-    model = tr.train_from_cohorts(backtest_cohorts(subs, g, cutoffs), g, by=[CUTOFF])
+    model = tr.train_curves_from_cohorts(backtest_cohorts(subs, g, cutoffs), g, by=[CUTOFF])
     return sc.predict(backtest_windows(subs, cutoffs), model, priors, g, by=[CUTOFF])
 
 
@@ -164,8 +165,8 @@ def refresh(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, cost
     """
     g = periodicity(g)
     out = f"{root}/{g.unit}"
-    model = materialize(tr.train(training_rows(subs, cutoff), g))
-    save_model(model, f"{root}/models/cutoff={cutoff.isoformat()}", g)
+    model = materialize(tr.train_curves(training_rows(subs, cutoff), g))
+    save_model(tr.curves_to_long(model), f"{root}/models/cutoff={cutoff.isoformat()}", g)
     window = window_rows(subs, cutoff)
     write_report(sc.conflicting_ids(window), f"{out}/rejected_ids")
     pred = materialize(sc.predict(window, model, priors, g))

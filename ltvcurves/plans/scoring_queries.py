@@ -19,7 +19,7 @@ def scored_window(spark: SparkSession, data_dir: str, g: Periodicity, run_date=D
 
 
 def model_for(spark: SparkSession, data_dir: str, g: Periodicity, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    return tr.train(training_rows(subscriptions(spark, data_dir, g), cutoff_of(run_date)), g)
+    return tr.train_curves(training_rows(subscriptions(spark, data_dir, g), cutoff_of(run_date)), g)
 
 
 def forecasts(spark: SparkSession, data_dir: str, g: Periodicity | str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -164,6 +164,16 @@ def test_calendar_rules(spark):
     assert backtest_cutoffs("2021-03-07", 11) == [dt.date(2021, 3, 7), dt.date(2021, 2, 7), dt.date(2021, 1, 10)]
 
 
+def test_first_eligible_period_matches_rule(spark):
+    ages = spark.range(0, 70).select(F.col("id").cast("int").alias("age"))
+    for g in (WEEK, MONTH):
+        got = {r[0]: r[1] for r in ages.select("age", tr.first_eligible_period(F.col("age"), g)).collect()}
+        for age, first in got.items():
+            allowed = [p for p in range(2, g.horizon + 1)
+                       if age >= p and (p > g.near or age <= p + g.recency)]
+            assert first == (min(allowed) if allowed else None)
+
+
 def test_recency_window(spark):
     ages = spark.range(20, 40).select(F.col("id").cast("int").alias("age"))
     for period, expected in ((26, list(range(26, 31))), (27, list(range(27, 40)))):
@@ -178,8 +188,8 @@ def test_shift_late_bills(spark):
 
 def test_chain_against_direct(spark):
     df = spark.createDataFrame([([10.0, 0.0, 6.0],)], "m array<double>")
-    chain = df.select(tr.survival_chain("m", "m[0]", "array_position(transform(m, x -> x IS NULL OR x = 0), true)",
-                                        3)).collect()[0][0]
+    df = df.withColumn("bad", tr.first_bad_period("m", 3))
+    chain = df.select(tr.survival_chain("m", "m[0]", "bad", 3)).collect()[0][0]
     direct = df.select(tr.direct_survival("m", "m[0]", 3)).collect()[0][0]
     assert chain == [1.0, 0.0, None] and direct == [1.0, 0.0, 0.6]
 
