@@ -5,8 +5,9 @@ and publishes the weighted curves. A backtest does the same for many past
 cut-offs in a single Spark plan: the cut-off date is an extra grouping key
 of training and scoring, so the subscription table is scanned once however
 many cut-offs there are. Subscription rows are first reduced to finest
-cohorts per join date; only those small rows are fanned out to the cut-offs
-they belong to, so no result can see rows joined after its cut-off.
+cohorts per newest cut-off they reach; only those small rows are fanned out
+to the cut-offs they belong to, so no result can see rows joined after its
+cut-off.
 """
 
 from __future__ import annotations
