@@ -60,8 +60,12 @@ def finest_sums(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -
     )
 
 
-def level_rollup(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
-    """Cohorts of the three levels rolled up from finest-cohort sums (see :func:`cohort_stats`)."""
+def level_sums(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Finest-cohort sums rolled up to the three levels: ``n``, ``s0..``, ``c0..`` per level cohort.
+
+    A row feeds a level only when the level's keys and its join period are
+    non-NULL; key columns beyond the level are NULL.
+    """
     g = periodicity(g)
     by, joined = list(by), g.joined_col
     structs = []
@@ -70,14 +74,28 @@ def level_rollup(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ()
         cols = ", ".join(f"'{k}', " + (f"`{k}`" if i < level else "CAST(NULL AS STRING)") for i, k in enumerate(KEYS))
         structs.append(f"named_struct('level', {level}, 'ok', {ok}, {cols})")
     per_level = F.expr(f"array({', '.join(structs)})")
-    sums = [f"s{i}" for i in range(g.horizon)] + [f"c{i}" for i in range(g.horizon)]
-    rolled = (finest.select(*by, joined, "n", *sums, F.explode_outer(per_level).alias("lv"))
-              .where("lv.ok")
-              .select(*by, joined, "n", *sums, "lv.level", *[f"lv.{k}" for k in KEYS])
-              .groupBy(*by, "level", *KEYS, joined)
-              .agg(F.expr("sum(n)").alias("n"), *[F.expr(f"sum({c})").alias(c) for c in sums]))
+    sums = sum_columns(g)
+    return (finest.select(*by, joined, "n", *sums, F.explode_outer(per_level).alias("lv"))
+            .where("lv.ok")
+            .select(*by, joined, "n", *sums, "lv.level", *[f"lv.{k}" for k in KEYS])
+            .groupBy(*by, "level", *KEYS, joined)
+            .agg(F.expr("sum(n)").alias("n"), *[F.expr(f"sum({c})").alias(c) for c in sums]))
+
+
+def sum_columns(g: Periodicity) -> list[str]:
+    return [f"s{i}" for i in range(g.horizon)] + [f"c{i}" for i in range(g.horizon)]
+
+
+def with_means(sums: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Cohort rows with ``n`` and the per-period ``means`` array from their sums and counts."""
+    g = periodicity(g)
     means = F.expr("array(" + ", ".join(f"try_divide(s{i}, c{i})" for i in range(g.horizon)) + ")")
-    return rolled.select(*by, "level", *KEYS, joined, F.col("n").cast("long").alias("n"), means.alias("means"))
+    return sums.select(*by, "level", *KEYS, g.joined_col, F.col("n").cast("long").alias("n"), means.alias("means"))
+
+
+def level_rollup(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:
+    """Cohorts of the three levels rolled up from finest-cohort sums (see :func:`cohort_stats`)."""
+    return with_means(level_sums(finest, g, by), g, by)
 
 
 def cohort_stats(subs: DataFrame, g: Periodicity | str, by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import CELL_DIMS, Periodicity, periodicity
@@ -40,20 +40,30 @@ def _cutoff_index(top: dt.date) -> Column:
 def backtest_cohorts(subs: DataFrame, g: Periodicity | str, cutoffs: Sequence[dt.date]) -> DataFrame:
     """Cohort tables of every cut-off at once, keyed by ``cut_off``.
 
-    A row feeds every cut-off on or after its join date, i.e. the newest
-    ``k + 1`` cut-offs for some ``k``. Rows are first summed per finest
-    cohort and ``k``; each of those sums is then copied to its cut-offs (at
-    most ``len(cutoffs)`` copies of cohort-sized rows) and rolled up per
-    cut-off.
+    A row feeds every cut-off on or after its join date: the newest
+    ``k + 1`` cut-offs, where ``k`` (its bucket) follows from the join date.
+    Rows are summed per level cohort and bucket; a cohort's table for
+    cut-off ``i`` is the sum over its buckets ``>= i``, taken as a running
+    sum over the cohort's few buckets (newest first). Each such version is
+    turned into means and only then copied to the cut-offs it serves, so the
+    fan-out carries narrow rows and never re-aggregates.
     """
     g = periodicity(g)
     top, n = max(cutoffs), len(cutoffs)
     rows = subs.where(F.col("joined_date") <= F.lit(top)).withColumn(
         "_last", F.least(F.lit(n - 1), _cutoff_index(top)))
-    finest = tr.finest_sums(rows, g, by=["_last"])
-    fanned = finest.withColumn("_i", F.explode_outer(F.sequence(F.lit(0), F.col("_last")))) \
-        .withColumn(CUTOFF, F.date_sub(F.lit(top), F.col("_i") * SPACING_DAYS)).drop("_i", "_last")
-    return tr.level_rollup(fanned, g, by=[CUTOFF])
+    sums = tr.level_sums(tr.finest_sums(rows, g, by=["_last"]), g, by=["_last"])
+    cohort = Window.partitionBy("level", *tr.KEYS, g.joined_col).orderBy(F.col("_last").desc())
+    running = cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = ["n", *tr.sum_columns(g)]
+    versions = sums.select(
+        "level", *tr.KEYS, g.joined_col, "_last",
+        F.coalesce(F.lead("_last").over(cohort), F.lit(-1)).alias("_prev"),
+        *[F.sum(c).over(running).alias(c) for c in cols])
+    versions = tr.with_means(versions.withColumnRenamed("_last", "_hi"), g, by=["_hi", "_prev"])
+    fanned = versions.withColumn("_i", F.explode_outer(F.sequence(F.col("_prev") + 1, F.col("_hi"))))
+    return fanned.select(F.date_sub(F.lit(top), F.col("_i") * SPACING_DAYS).alias(CUTOFF),
+                         "level", *tr.KEYS, g.joined_col, "n", "means")
 
 
 def backtest_windows(subs: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
