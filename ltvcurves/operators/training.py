@@ -159,9 +159,11 @@ def survival_chain(adjusted: str, first: str, bad: str, horizon: int) -> Column:
     mean every survival is NULL. A zero mean itself still gives survival 0.
     Built element by element (no lambda), so each input is read once per row.
     """
+    # Inside the guard every earlier mean, the first included, is non-NULL and non-zero,
+    # so the division cannot fail.
     items = ["1.0D"] + [
         f"CASE WHEN ({bad} = 0 OR {bad} >= {p}) AND {adjusted}[{p - 1}] IS NOT NULL "
-        f"THEN try_divide({adjusted}[{p - 1}], {first}) END"
+        f"THEN {adjusted}[{p - 1}] / {first} END"
         for p in range(2, horizon + 1)]
     return F.expr(f"array({', '.join(items)})")
 
