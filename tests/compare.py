@@ -73,8 +73,13 @@ def _sort_key(row: tuple):
     return tuple(one(x) for x in row)
 
 
-def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, tol: float = 1e-6) -> None:
-    """Same columns (by name) and the same multiset of rows, floats within ``tol``."""
+def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, tol: float = 2e-6) -> None:
+    """Same columns (by name) and the same multiset of rows, floats within ``tol``.
+
+    Values are rounded to ``digits`` before sorting, so two values on either
+    side of a rounding boundary may differ by one unit in the last digit;
+    ``tol`` allows that.
+    """
     got = spark_df.toPandas() if hasattr(spark_df, "toPandas") else spark_df
     assert set(got.columns) == set(expected.columns), (sorted(got.columns), sorted(expected.columns))
     cols = list(got.columns)
