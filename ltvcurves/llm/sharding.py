@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvcurves.llm.hilbert import hilbert_index
-from ltvcurves.session import materialize
+from ltvcurves.llm.ordering import running_total
 
 DIMENSIONS = ("lang", "source", "n_chars")
 RECORD_OVERHEAD = 16  # bytes a stored document takes besides its text
@@ -52,23 +52,6 @@ def curve_order(docs: DataFrame, dimensions: tuple[str, ...], bits: int) -> Data
     return docs.withColumn("curve_index", F.pandas_udf(place, "long")(*names)).drop(*names)
 
 
-def global_rank(df: DataFrame, *order: str) -> DataFrame:
-    """Add ``rank``, the row's place from 0 in the order of the given columns.
-
-    Rows are range-partitioned and numbered inside their partitions; only the
-    partitions' row counts are summed up, so no task sees more than its range.
-    The order must tell all rows apart.
-    """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
-    part, within = F.shiftright("place", 33), F.col("place").bitwiseAND((1 << 33) - 1)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (numbered.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-              .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    return (numbered.withColumn("part", part).join(F.broadcast(starts), "part")
-            .withColumn("rank", F.col("start") + within).drop("part", "start", "place"))
-
-
 def assign_shards(docs: DataFrame, n_shards: int, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = 5) -> DataFrame:
     """One row per document: doc_id, curve_index, shard (from 0) and slot (its place there).
 
@@ -79,12 +62,12 @@ def assign_shards(docs: DataFrame, n_shards: int, dimensions: tuple[str, ...] =
     than shards some shards stay empty; no documents give no rows.
     """
     placed = curve_order(docs.select("doc_id", *dimensions), dimensions, bits).select("doc_id", "curve_index")
-    ranked = global_rank(placed, "curve_index", "doc_id")
+    ranked = running_total(placed.withColumn("one", F.lit(1).cast("long")), "one", ["curve_index", "doc_id"])
     total = ranked.count()
-    shard = F.expr(f"rank * {n_shards} div {max(total, 1)}")
+    shard = F.expr(f"before * {n_shards} div {max(total, 1)}")
     start = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
     return (ranked.withColumn("shard", shard.cast("int"))
-            .select("doc_id", "curve_index", "shard", (F.col("rank") - start).alias("slot")))
+            .select("doc_id", "curve_index", "shard", (F.col("before") - start).alias("slot")))
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
