@@ -53,12 +53,12 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 4096, end_id: int = END_ID) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id, offset.
 
-    ``docs`` needs doc_id (unique) and text; other columns are ignored. A
-    document's ids are those of its whole text, then ``end_id``; a null or empty
+    ``docs`` needs doc_id and text; other columns are ignored. A document's ids are those of its whole text, then ``end_id``; a null or empty
     text has the end id alone. ``start`` is the piece's place in its document,
     ``offset`` its place in its sequence, and ``ids`` holds its ids as
     little-endian unsigned 32-bit integers. All sequences but the last are full.
-    Equal documents follow each other by doc_id. No documents give no rows.
+    Equal documents follow each other by doc_id, repeated rows are packed each. No
+    documents give no rows.
 
     Documents are tokenized once, into a table in the shared folder; sorting moves
     only ids and counts, not texts.
@@ -67,9 +67,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
         definition = file.read()
     spark = docs.sparkSession
     folder = run_dir(spark, "tokens")
-    tokenize(docs, definition, end_id).write.option("compression", "zstd").parquet(folder)
+    tokenize(docs, definition, end_id).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
-    places = running_total(tokens.select("doc_id", "curve", "doc_tokens"), "doc_tokens", ["curve", "doc_id"])
+    places = running_total(tokens.select("doc_id", "row", "curve", "doc_tokens"), "doc_tokens", ["curve", "doc_id", "row"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
                      *map(pa.array, (counts[row[part]], sequence[part], (begin % sequence_tokens)[part]))],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return (tokens.select("doc_id", "doc_tokens", "packed").join(places.select("doc_id", "before"), "doc_id")
+    return (tokens.select("row", "doc_id", "doc_tokens", "packed").join(places.select("row", "before"), "row")
             .mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 

@@ -91,11 +91,15 @@ def features(words: Words, measures: dict[str, np.ndarray]) -> tuple[np.ndarray,
     return present // BUCKETS, present % BUCKETS
 
 
-def abusive_words(labelled: DataFrame, min_documents: int = 3, max_words: int = 50_000) -> np.ndarray:
+def abusive_words(labelled: DataFrame, min_share: float = 0.01, max_words: int = 50_000) -> np.ndarray:
     """Hashes of the words that labelled toxic documents share and others hardly hold.
 
-    ``labelled`` has text and toxic (0 or 1) and is bounded by its caller.
+    ``labelled`` has text and toxic (0 or 1) and is bounded by its caller. A word
+    must occur in at least three different toxic texts and in ``min_share`` of them.
     """
+    labelled = materialize(labelled.dropDuplicates(["text"]))
+    least = max(3, min_share * (labelled.agg(F.sum("toxic")).first()[0] or 0))
+
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words = Words(batch.column("text"), fold_case=True)
@@ -107,7 +111,7 @@ def abusive_words(labelled: DataFrame, min_documents: int = 3, max_words: int =
 
     found = (labelled.mapInArrow(present, "word long, toxic long, n long").groupBy("word")
              .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-             .where(f"toxic >= {min_documents} and toxic >= 0.95 * n").orderBy(F.desc("toxic"), "word").limit(max_words).collect())
+             .where(f"toxic >= {least} and toxic >= 0.95 * n").orderBy(F.desc("toxic"), "word").limit(max_words).collect())
     return np.sort(np.array([r.word for r in found], np.int64).view(np.uint64))
 
 

@@ -52,22 +52,24 @@ def curve_order(docs: DataFrame, dimensions: tuple[str, ...], bits: int) -> Data
     return docs.withColumn("curve_index", F.pandas_udf(place, "long")(*names)).drop(*names)
 
 
-def assign_shards(docs: DataFrame, n_shards: int, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = 5) -> DataFrame:
-    """One row per document: doc_id, curve_index, shard (from 0) and slot (its place there).
-
-    ``docs`` needs doc_id (unique) and the dimensions; other columns are ignored.
-    Shards differ by at most one document, also when most documents share one
-    cell: ties on the curve are ordered by doc_id. Null metadata sort before all
-    values; texts are compared by their first seven bytes. With fewer documents
-    than shards some shards stay empty; no documents give no rows.
+def assign_shards(docs: DataFrame, n_shards: int, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = 5,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, the columns to ``keep``, curve_index, shard (from 0) and slot (its place there).
+
+    ``docs`` needs doc_id and the dimensions; other columns are ignored. Shards
+    differ by at most one document, also when most documents share one cell: ties
+    on the curve are ordered by doc_id, repeated rows are dealt each. Null metadata
+    sort before all values; texts are compared by their first seven bytes. With
+    fewer documents than shards some shards stay empty; no documents give no rows.
     """
-    placed = curve_order(docs.select("doc_id", *dimensions), dimensions, bits).select("doc_id", "curve_index")
-    ranked = running_total(placed.withColumn("one", F.lit(1).cast("long")), "one", ["curve_index", "doc_id"])
+    narrow = docs.select(*dict.fromkeys(["doc_id", *dimensions, *keep]))
+    placed = curve_order(narrow, dimensions, bits).select("doc_id", *keep, "curve_index", F.lit(1).cast("long").alias("one"))
+    ranked = running_total(placed, "one", ["curve_index", "doc_id"])
     total = ranked.count()
     shard = F.expr(f"before * {n_shards} div {max(total, 1)}")
     start = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
     return (ranked.withColumn("shard", shard.cast("int"))
-            .select("doc_id", "curve_index", "shard", (F.col("before") - start).alias("slot")))
+            .select("doc_id", *keep, "curve_index", "shard", (F.col("before") - start).alias("slot")))
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
@@ -81,7 +83,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt into 40 shards with equal numbers of rows, with each text's size and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    facts = docs.select("doc_id", (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return facts.join(assign_shards(docs, 40), "doc_id").select(
+    facts = docs.withColumns({"size": (F.octet_length(text) + RECORD_OVERHEAD).cast("long"), "text_crc32": F.crc32(text)})
+    return assign_shards(facts, 40, keep=("size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve_index")

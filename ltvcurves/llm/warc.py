@@ -136,24 +136,26 @@ def read_archive(stream: BinaryIO, chunk_bytes: int = 1 << 20) -> Iterator[dict]
 
 
 def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """page_id and refers_to of every page whose payload a page with a smaller id holds already."""
-    digests = materialize(pages.select("page_id", F.sha1("payload").alias("digest")).where(F.octet_length("payload") >= min_bytes))
+    """page_id, digest and refers_to of every page whose payload a page with a smaller id holds already."""
+    digests = materialize(pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_bytes: int = 0) -> DataFrame:
     """Write one record for each page under ``path``; returns the archives written (archive, n_records).
 
-    ``pages`` needs page_id (unique), url and html; other columns are ignored. A
-    null html is an empty payload, a null url leaves the record without a target.
+    ``pages`` needs page_id, url and html; other columns are ignored. A null html is
+    an empty payload, a null url leaves the record without a target, rows without
+    page_id are left out. A repeated row gives a repeated record. No pages give no
+    archive.
     Each task writes one archive under a name of its own, and only archives of
     tasks that succeeded are listed, so a task that is run again after a lost
     executor does no harm. ``path`` is a uri that all executors can write to.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select("page_id", "url", payload.alias("payload"))
-    rows = rows.join(revisits(rows, min_revisit_bytes), "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    rows = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
+    rows = rows.join(revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
 
     def write(batches: Iterator) -> Iterator[pd.DataFrame]:
         records = (encode_record(r["page_id"], r["url"], r["payload"], r["refers_to"], captured_at)
