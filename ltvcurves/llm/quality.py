@@ -76,7 +76,7 @@ def vote(measures: dict[str, np.ndarray], n_words: np.ndarray) -> dict[str, np.n
     few, many = FUNCTION_WORD_BOUNDS
     common = measures["function_words"]
     votes["function_words"] = np.where(common <= few, POOR, np.where(common >= many, GOOD, ABSTAIN))
-    votes["abuse"] = np.where(measures["abuse"] > 0, POOR, ABSTAIN)
+    votes["abuse"] = np.where(measures["abuse"] > 0, POOR, GOOD)
     return {name: np.where(n_words < 5, ABSTAIN, votes[name]).astype(np.int32) for name in LABELLERS}
 
 
