@@ -55,9 +55,9 @@ def dense_word_counts(docs: DataFrame) -> np.ndarray:
         keys, _ = word_pairs(texts)
         return np.concatenate([keys & ((1 << WORD_BITS) - 1), np.zeros((keys >> WORD_BITS == START).sum(), np.int64)])
 
-    found = count_keys(docs, ids).toPandas()
+    found = count_keys(docs, ids).toArrow()
     counts = np.zeros(1 << WORD_BITS, np.int64)
-    counts[found["key"].to_numpy(np.int64)] = found["n"]
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
