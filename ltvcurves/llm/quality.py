@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ltvcurves.llm.texts import Words, text_slices
 from ltvcurves.session import materialize
@@ -156,16 +157,17 @@ def train_scorer(sample: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_poor: float = 0.5) -> DataFrame:
-    """doc_id and poor (the scorer's probability) of every document that is kept.
+    """The documents that are kept, with all their columns and poor, the scorer's probability.
 
-    ``docs`` needs doc_id (unique) and text, ``labels`` doc_id, quality and toxic
-    (0 or 1 each) for some documents; a document counts as poor when its quality
-    is 0 or it is toxic. Other columns are ignored. At most ``SAMPLE_ROWS``
+    ``docs`` needs doc_id and text, ``labels`` doc_id, quality and toxic (0 or 1
+    each) for some documents; a document counts as poor when its quality is 0 or it
+    is toxic. A column named poor is replaced. At most ``SAMPLE_ROWS``
     labelled documents, chosen by a hash of doc_id, serve as anchors, and as many
     documents train the scorer; votes and scores cover all documents. Texts
     without words give no evidence and stay, as do all documents when none is
     labelled or judged poor. No documents give no rows.
     """
+    docs = docs.drop("poor")
     chosen = F.xxhash64("doc_id")
     known = (labels.where("quality is not null or toxic is not null").groupBy("doc_id")
              .agg(F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"), F.min(F.coalesce("quality", F.lit(1))).alias("quality"))
@@ -183,7 +185,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, max_poor: float = 0.5) -> Data
     counts = (votes.join(F.broadcast(known), "doc_id", "left").groupBy(*LABELLERS, F.coalesce("known", F.lit(-1)).alias("known"))
               .agg(F.count("*").alias("n")).toPandas())
     if counts.empty:
-        return votes.select("doc_id", F.lit(0.0).alias("poor"))
+        return docs.withColumn("poor", F.lit(0.0))
     posterior = docs.sparkSession.createDataFrame(counts[[*LABELLERS]].assign(known=counts["known"], poor=estimate_labels(counts)))
     training = (votes.orderBy(F.xxhash64("doc_id", F.lit("training")), "doc_id").limit(SAMPLE_ROWS)
                 .join(F.broadcast(known), "doc_id", "left").withColumn("known", F.coalesce("known", F.lit(-1)))
@@ -206,11 +208,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, max_poor: float = 0.5) -> Data
             text, bucket = features(words, measure(words, abusive))
             total = intercept + np.bincount(text, weights[bucket], batch.num_rows)
             poor = np.where(np.diff(np.r_[0, words.ends]) > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(poor)], ["doc_id", "poor"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(poor)], [*batch.schema.names, "poor"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, poor double").where(F.col("poor") <= max_poor)
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("poor", DoubleType())])).where(F.col("poor") <= max_poor)
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the corpus that pass the quality scorer, with their probability of being poor."""
-    return keep_good(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).select("doc_id", "poor")

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ltvcurves.llm.parts import PART_SCHEMA, deal, gather, hash_part, to_batch
 from ltvcurves.llm.texts import Words, text_slices
@@ -24,7 +25,7 @@ from ltvcurves.llm.texts import Words, text_slices
 WINDOW_WORDS = 13
 HASH_BYTES = 7  # of a window's hash within its part
 PART_BYTES = 24_000_000  # of text whose windows make up one part
-KEPT_FIELDS = "n_words long, n_removed long, text string"
+ADDED = {"n_words": LongType(), "n_removed": LongType(), "kept": StringType()}
 
 
 def text_windows(texts: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -38,10 +39,7 @@ def text_windows(texts: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndar
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, part and hashes of the windows that a document with a smaller doc_id has too.
-
-    Null hashes stand for all of the document's windows in that part.
-    """
+    """doc_id, part and hashes of the windows that a document with a smaller doc_id has too."""
     parts = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 8
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,20 +83,20 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed and text, its kept words joined by single spaces.
+    """All documents with their columns and n_words, n_removed and kept, the kept words joined by single spaces.
 
-    ``docs`` needs doc_id (unique) and text; other columns are ignored, as are rows
-    without doc_id. Words are the runs between ASCII white space, compared as they
-    are. A word goes when it lies in ``size`` consecutive words that also occur in a
-    document with a smaller doc_id; repeats inside one document stay. A null or
-    empty text has no words. No documents give no rows.
+    ``docs`` needs doc_id (unique) and text; columns named like the added ones are
+    replaced, rows without doc_id left out. Words are the runs between ASCII white
+    space, compared as they are. A word goes when it lies in ``size`` consecutive
+    words that also occur in a document with a smaller doc_id; repeats inside one
+    document stay. A null or empty text has no words. No documents give no rows.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    repeats = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
+    docs = docs.where("doc_id is not null").drop(*ADDED)
+    repeats = repeated_windows(docs.select("doc_id", "text"), size).groupBy("doc_id").agg(F.collect_list("hashes").alias("kept"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            texts, hashes = batch.column("text"), batch.column("hashes").to_pylist()
+            texts, hashes = batch.column("text"), batch.column("kept").to_pylist()
             words, text, place = text_windows(texts, size)
             keys = words.windows(size)[place] & np.uint64((1 << 8 * HASH_BYTES) - 1)
             bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
@@ -117,13 +115,14 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             left = [b" ".join(compress(w, kept[a:b].tolist()) if n else w)
                     for w, a, b, n in zip(split, begin.tolist(), words.ends.tolist(), removed.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.ends - begin), pa.array(removed), pa.array(left, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "text"])
+                [*batch.drop_columns("kept").columns, pa.array(words.ends - begin), pa.array(removed), pa.array(left, pa.binary()).cast(pa.string())],
+                [*docs.columns, *ADDED])
 
-    return docs.join(repeats, "doc_id", "left").mapInArrow(cut, f"doc_id long, {KEPT_FIELDS}")
+    added = [StructField(name, kind) for name, kind in ADDED.items()]
+    return docs.join(repeats, "doc_id", "left").select(*docs.columns, "kept").mapInArrow(cut, StructType([*docs.schema.fields, *added]))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without passages of 13 or more words that an earlier one holds, as checksums of what is kept."""
-    kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
