@@ -24,7 +24,7 @@ from ltvcurves.llm.texts import Words, scramble, text_slices
 from ltvcurves.session import materialize
 
 FREQUENT = 50_000  # shingles that come last in the common order, the most frequent ones
-PART_BYTES = 160_000_000  # of text whose first shingles make up one part
+PART_BYTES = 80_000_000  # of text whose first shingles make up one part
 GROUP_ROWS = 2_000  # documents searched together; larger groups are searched in pairs of blocks
 PAIRWISE = 2_000  # documents that share one shingle and are compared by signature
 SIGNATURE_BITS = (512, 2_048, 8_192, 32_768)  # sets get the next length from four times the values on
@@ -86,15 +86,16 @@ def profile(docs: DataFrame, size: int) -> DataFrame:
     return materialize(docs.mapInArrow(measure, "doc_id long, n_shingles long, print long"))
 
 
-def may_overlap(a: np.ndarray, b: np.ndarray, sets: np.ndarray, bits: list[np.ndarray], level: np.ndarray, percent: int) -> np.ndarray:
+def may_overlap(a: np.ndarray, b: np.ndarray, sets: np.ndarray, bits: list[tuple[np.ndarray, np.ndarray]], percent: int) -> np.ndarray:
     """Which pairs of sets (given by place) have sizes and signatures that allow the required overlap."""
     small, large = np.minimum(sets["size"][a], sets["size"][b]), np.maximum(sets["size"][a], sets["size"][b])
     fits = 100 * small >= percent * large
     allowed = small + large - 2 * needed_overlap(small, large, percent)
-    for i, rows in enumerate(bits):
-        test = np.flatnonzero(fits & (level[a] >= i) & (level[b] >= i))
-        for part in np.array_split(test, len(test) * rows.shape[1] // 4_000_000 + 1):
-            fits[part] = np.bitwise_count(rows[a[part]] ^ rows[b[part]]).sum(axis=1, dtype=np.int64) <= allowed[part]
+    for row, table in bits:
+        test = np.flatnonzero(fits & (row[a] >= 0) & (row[b] >= 0))
+        for part in np.array_split(test, len(test) * table.shape[1] // 1_000_000 + 1):
+            differ = np.bitwise_count(table[row[a[part]]] ^ table[row[b[part]]])
+            fits[part] = differ.sum(axis=1, dtype=np.int64) <= allowed[part]
     return fits
 
 
@@ -127,18 +128,18 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
         sets = np.frombuffer(b"".join(rows["sets"]), SENT)
         owner = np.repeat(np.arange(len(sets)), np.frombuffer(b"".join(rows["counts"]), np.int32))
         values = np.frombuffer(b"".join(rows["values"]), np.uint64)
-        # Signatures of each length, in rows of 64-bit numbers; a set has the shorter lengths too.
+        # For each length of signatures every set's row, or -1, and the rows as 64-bit numbers.
         packed = np.frombuffer(b"".join(rows["signatures"]), np.uint64)
         level = np.searchsorted(LONG_SETS, sets["size"], side="right") - 1
         widths = np.array(SIGNATURE_BITS) // 64
         begin = np.cumsum(np.cumsum(widths)[level]) - np.cumsum(widths)[level]
         bits = []
         for i, width in enumerate(widths.tolist()):
-            table = np.zeros((len(sets) if (level >= i).any() else 0, width), np.uint64)
             has = np.flatnonzero(level >= i)
-            if len(has):
-                table[has] = packed[(begin[has] + widths[:i].sum())[:, None] + np.arange(width)]
-                bits.append(table)
+            row = np.full(len(sets), -1)
+            row[has] = np.arange(len(has))
+            bits.append((row, packed[(begin[has] + widths[:i].sum())[:, None] + np.arange(width)]))
+        del rows
         # Of equal sets only the first document takes part.
         order = np.lexsort((sets["doc_id"], sets["size"], sets["print"]))
         new = np.r_[True, (sets["print"][order[1:]] != sets["print"][order[:-1]]) | (sets["size"][order[1:]] != sets["size"][order[:-1]])]
@@ -154,7 +155,7 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
         here = np.flatnonzero((left > 0) & ~meets)
         step = 1
         while len(here):
-            fits = may_overlap(owner[here], owner[here + step], sets, bits, level, percent)
+            fits = may_overlap(owner[here], owner[here + step], sets, bits, percent)
             meets[here[fits]] = meets[here[fits] + step] = True
             step += 1
             here = here[left[here] >= step]
