@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ltvcurves.llm.parts import PART_SCHEMA, deal, gather, hash_part, to_batch
+from ltvcurves.llm.parts import FIELDS, PART_SCHEMA, deal, gather, hash_part, to_batch
 from ltvcurves.llm.texts import Words, text_slices
 
 WORD_BITS = 22
@@ -112,18 +112,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield to_batch([scored, *deal(hash_part(keys, partitions), text, doc_ids, keys, KEY_BYTES)])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
-        """Count the pairs of one part and add up their scores for each text."""
+        """Count the pairs of one part, add up their scores for each text, and deal the sums out by document."""
         if rows["part"].iloc[0] < 0:
             doc_ids, sizes, sums = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("doc_ids", np.int64), ("sizes", np.int32), ("keys", np.float64)))
         else:
             doc_ids, sizes, keys = gather(rows, KEY_BYTES)
             pairs, place, found = np.unique(keys.astype(np.int64), return_inverse=True, return_counts=True)
             sums = np.add.reduceat(log_scores(pairs, found, counts, total)[place], np.cumsum(sizes) - sizes)
-        return pd.DataFrame({"doc_id": doc_ids, "n_words": sizes.astype(np.int64), "log_score": sums})
-
-    parts = (docs.select("doc_id", "text").mapInArrow(explode, PART_SCHEMA)
-             .groupBy("part").applyInPandas(score, "doc_id long, n_words long, log_score double"))
-    return (parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+        part = hash_part(doc_ids, partitions)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        return pd.DataFrame([(int(part[own[0]]), doc_ids[own].tobytes(), sizes[own].tobytes(), sums[own].tobytes())
+                             for own in np.split(order, cuts)], columns=FIELDS.names)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """The words and the sum of scores of each document of one part."""
+        ids, sizes, sums = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("doc_ids", np.int64), ("sizes", np.int32), ("keys", np.float64)))
+        doc_ids, place = np.unique(ids, return_inverse=True)
+        return pd.DataFrame({"doc_id": doc_ids, "n_words": np.bincount(place, sizes).astype(np.int64), "log_score": np.bincount(place, sums)})
+
+    return (docs.mapInArrow(explode, PART_SCHEMA).groupBy("part").applyInPandas(score, PART_SCHEMA)
+            .groupBy("part").applyInPandas(add_up, "doc_id long, n_words long, log_score double")
             .select("doc_id", "n_words", F.expr("if(n_words > 0, log_score, null)").alias("log_score"),
                     F.expr("if(n_words > 0, exp(-log_score / n_words), null)").alias("perplexity")))
 

@@ -28,10 +28,12 @@ def deal(part: np.ndarray, text: np.ndarray, doc_ids: np.ndarray, keys: np.ndarr
 
     ``width`` is the number of low bytes that are kept of each key.
     """
+    if len(part) == 0:
+        return []
     order = np.argsort(part, kind="stable")
     part, text = part[order], text[order]
     packed = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)]).tolist()
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]).tolist()
     rows = []
     for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True):
         runs = np.flatnonzero(np.r_[True, text[a + 1:b] != text[a:b - 1]])
@@ -40,6 +42,17 @@ def deal(part: np.ndarray, text: np.ndarray, doc_ids: np.ndarray, keys: np.ndarr
     return rows
 
 
+def gather_documents(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """doc_id and keys (packed 64-bit numbers) of each document that the rows of one part name."""
+    doc_ids, sizes, keys = gather(rows, width)
+    owner = np.repeat(doc_ids, sizes)
+    order = np.argsort(owner, kind="stable")
+    owner, keys = owner[order], keys[order]
+    start = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
+    ends = [*start[1:].tolist(), len(owner)]
+    return pd.DataFrame({"doc_id": owner[start], "keys": [keys[a:b].tobytes() for a, b in zip(start.tolist(), ends, strict=True)]})
+
+
 def to_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[]] * len(FIELDS)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FIELDS, strict=True)], schema=FIELDS)
