@@ -15,11 +15,12 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ltvcurves.llm.parts import PART_SCHEMA, deal, gather, hash_part, to_batch
+from ltvcurves.llm.parts import FIELDS, PART_SCHEMA, deal, gather, gather_documents, hash_part, to_batch
 from ltvcurves.llm.texts import Words, text_slices
 
 WINDOW_WORDS = 13
@@ -39,13 +40,13 @@ def text_windows(texts: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndar
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, part and hashes of the windows that a document with a smaller doc_id has too."""
+    """doc_id and keys, the hashes of its windows that a document with a smaller doc_id has too."""
     parts = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 8
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each distinct window of a batch once, with its first document; later ones are known to repeat."""
         for batch in text_slices(batches, "text"):
-            batch = batch.take(pa.compute.sort_indices(batch.column("doc_id")))
+            batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             words, text, place = text_windows(batch.column("text"), size)
             doc_ids, keys = batch.column("doc_id").to_numpy(), words.windows(size)[place]
             part = hash_part(keys, parts)
@@ -60,26 +61,19 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                            + deal(part[~again], text[~again], doc_ids, keys[~again], HASH_BYTES))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Find the windows of one part that repeat, and deal them out by document."""
         doc_ids, sizes, keys = gather(rows, HASH_BYTES)
-        part = int(rows["part"].iloc[0])
-        if part < 0:
-            return found(doc_ids, sizes, keys, np.ones(len(keys), bool), (-1 - part) % parts)
-        owner = np.repeat(doc_ids, sizes)
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
-        again = np.zeros(len(keys), bool)
-        again[order] = owner[order] > np.repeat(np.minimum.reduceat(owner[order], first), np.diff(np.r_[first, len(order)]))
-        return found(doc_ids, sizes, keys, again, part)
-
-    def found(doc_ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, again: np.ndarray, part: int) -> pd.DataFrame:
-        ends = np.cumsum(sizes)
-        hits = np.add.reduceat(again.astype(np.int64), ends - sizes)
-        rows = np.flatnonzero(hits)
-        hashes = [np.unique(keys[a:b][again[a:b]]).tobytes() for a, b in zip((ends - sizes)[rows].tolist(), ends[rows].tolist(), strict=True)]
-        return pd.DataFrame({"doc_id": doc_ids[rows], "part": part, "hashes": hashes})
-
-    return (docs.mapInArrow(send, PART_SCHEMA).groupBy("part")
-            .applyInPandas(compare, "doc_id long, part long, hashes binary"))
+        run = np.repeat(np.arange(len(doc_ids)), sizes)
+        if rows["part"].iloc[0] >= 0:
+            owner, order = doc_ids[run], np.argsort(keys, kind="stable")
+            first = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
+            again = np.zeros(len(keys), bool)
+            again[order] = owner[order] > np.repeat(np.minimum.reduceat(owner[order], first), np.diff(np.r_[first, len(order)]))
+            run, keys = run[again], keys[again]
+        return pd.DataFrame(deal(hash_part(doc_ids[run], parts), run, doc_ids, keys, HASH_BYTES), columns=FIELDS.names)
+
+    return (docs.mapInArrow(send, PART_SCHEMA).groupBy("part").applyInPandas(compare, PART_SCHEMA)
+            .groupBy("part").applyInPandas(lambda rows: gather_documents(rows, HASH_BYTES), "doc_id long, keys binary"))
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -92,7 +86,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     document stay. A null or empty text has no words. No documents give no rows.
     """
     docs = docs.where("doc_id is not null").drop(*ADDED)
-    repeats = repeated_windows(docs.select("doc_id", "text"), size).groupBy("doc_id").agg(F.collect_list("hashes").alias("kept"))
+    repeats = repeated_windows(docs.select("doc_id", "text"), size).withColumnRenamed("keys", "kept")
+    names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -104,7 +99,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             for i, found in enumerate(hashes):
                 if found:
                     own = slice(bounds[i], bounds[i + 1])
-                    hit = place[own][np.isin(keys[own], np.frombuffer(b"".join(found), np.uint64))]
+                    hit = place[own][np.isin(keys[own], np.frombuffer(found, np.uint64))]
                     np.add.at(covered, hit, 1)
                     np.add.at(covered, hit + size, -1)
             kept = np.cumsum(covered[:-1]) == 0
@@ -116,7 +111,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                     for w, a, b, n in zip(split, begin.tolist(), words.ends.tolist(), removed.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.drop_columns("kept").columns, pa.array(words.ends - begin), pa.array(removed), pa.array(left, pa.binary()).cast(pa.string())],
-                [*docs.columns, *ADDED])
+                [*names, *ADDED])
 
     added = [StructField(name, kind) for name, kind in ADDED.items()]
     return docs.join(repeats, "doc_id", "left").select(*docs.columns, "kept").mapInArrow(cut, StructType([*docs.schema.fields, *added]))
