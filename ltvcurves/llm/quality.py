@@ -119,24 +119,27 @@ def abusive_words(labelled: DataFrame, min_share: float = 0.01, max_words: int =
 def estimate_labels(patterns: pd.DataFrame, rounds: int = 50) -> np.ndarray:
     """Probability of being poor for each pattern of votes.
 
-    ``patterns`` has one row per distinct combination of votes and known class
-    with its number of documents ``n``. A document is good, noisy or abusive
-    (``known``: 0, 1, 2; -1 if unknown), since noise and abuse set off different
-    labellers. Votes are taken as independent given the class, and each labeller's
-    accuracy in each class is estimated in turn with the documents' classes.
+    ``patterns`` has one row per distinct combination of votes and known label
+    (``known``: 0 good, 1 noisy, 2 abusive, -1 unknown) with its number of documents
+    ``n``. A document is good or has one of several faults, one for each labeller to
+    find, since a document that is poor in one way looks good to the others. Votes
+    are taken as independent given that class. In turn, each labeller's accuracy in
+    each class is estimated from the documents' classes, and these from the
+    accuracies.
     """
     votes, n, known = patterns[list(LABELLERS)].to_numpy(), patterns["n"].to_numpy(float), patterns["known"].to_numpy()
-    noisy = (votes[:, :-1] == POOR).sum(axis=1)
-    guess = np.stack([np.full(len(n), 1.0), 3.0 * noisy, 9.0 * (votes[:, -1] == POOR)], axis=1)
-    classes = guess / guess.sum(axis=1, keepdims=True)
+    faults = np.arange(len(LABELLERS) + 1)
+    possible = np.select([known[:, None] == k for k in (0, 1, 2)], [faults == 0, (faults > 0) & (faults < len(LABELLERS)), faults == len(LABELLERS)], True)
+    classes = np.c_[np.ones(len(n)), 5.0 * (votes == POOR) + 0.01]
     for _ in range(rounds):
-        classes = np.where(known[:, None] >= 0, known[:, None] == np.arange(3), classes)
-        weight = n[:, None] * classes
-        score = np.tile(np.log(weight.sum(axis=0) + 1), (len(n), 1))
+        classes = classes * possible
+        weight = n[:, None] * classes / np.maximum(classes.sum(axis=1, keepdims=True), 1e-300)
+        score = np.tile(np.log(weight.sum(axis=0) + 0.1), (len(n), 1))
         for labeller in votes.T:
+            voted = weight[labeller != ABSTAIN].sum(axis=0)
             for value in (GOOD, POOR):  # no vote is no evidence
                 cast = labeller == value
-                score[cast] += np.log((weight[cast].sum(axis=0) + 0.1) / (weight.sum(axis=0) + 0.3))
+                score[cast] += np.log((weight[cast].sum(axis=0) + 0.1) / (voted + 0.2))
         classes = np.exp(score - score.max(axis=1, keepdims=True))
         classes /= classes.sum(axis=1, keepdims=True)
     return np.where(known >= 0, known > 0, 1 - classes[:, 0]).astype(float)
