@@ -39,7 +39,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
         end = words.pack([end_id])
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 1_000_000):
             packed = [ids + end for ids in words.encode(batch.column("text").to_pylist())]
             counts = np.array([len(ids) for ids in packed], np.int64) // words.id_type.itemsize
             ids = np.frombuffer(b"".join(packed), words.id_type)

@@ -16,13 +16,17 @@ FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts take about ``max_bytes`` together, or one longer text."""
+    """The same rows in batches whose texts take about ``max_bytes`` together, or one longer text.
+
+    Memory that Arrow keeps for later is given back at the end, since workers live on.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         group = (np.cumsum(sizes) - sizes) // max_bytes
         cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])
         for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)], strict=True):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def scramble(h: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ class WordTokenizer:
     before come from a table of bounded size.
     """
 
-    def __init__(self, definition: str, max_words: int = 300_000):
+    def __init__(self, definition: str, max_words: int = 200_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words = max_words
