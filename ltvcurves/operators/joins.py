@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast lookups and NULL-aware key joins."""
+"""Join helpers: lookup tables of known size and NULL-aware key joins."""
 
 from __future__ import annotations
 
@@ -7,24 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cache
+from ..session import run_dir
 
-# A lookup side is broadcast only when it has at most this many rows. Curve
-# tables carry two arrays of up to 51 doubles per row (about 1 KB), so the
-# cap keeps a broadcast well under a few hundred megabytes.
-BROADCAST_MAX_ROWS = 200_000
 
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """Compute a lookup table once and read it back from the shared folder.
 
-def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a lookup table and mark it for broadcast if it is small enough.
-
-    The table is cached and counted in one job, so checking its size and
-    joining it do not compute it twice (a lost cached block is recomputed
-    from lineage). Above ``max_rows`` the join stays a shuffle join, which
-    adaptive execution may still convert, or split for skew, at run time.
+    What is read back has a size in bytes, from which Spark chooses between a
+    broadcast and a shuffle join; nothing stays in executor memory.
     """
-    df = cache(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    folder = run_dir(df.sparkSession, "lookup")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",

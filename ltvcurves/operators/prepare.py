@@ -71,8 +71,8 @@ def validate_subscriptions(subs: DataFrame, g: Periodicity | str, id_col: str =
 
 
 def valid_subscriptions(subs: DataFrame, report: DataFrame, id_col: str = "tracking_id") -> DataFrame:
-    """Rows of ids with no reason in the validation report, for runs that drop invalid rows."""
-    return subs.join(report.select(id_col).distinct(), id_col, "left_anti")
+    """Rows fit for training: those of ids that the validation report names for nothing but exact repeats."""
+    return subs.join(report.where("reason <> 'duplicate_id'").select(id_col).distinct(), id_col, "left_anti")
 
 
 def distinct_billings(billings: DataFrame) -> DataFrame:

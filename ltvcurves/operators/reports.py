@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import CELL_DIMS, CURVE_DIMS, MODEL_VERSION, Periodicity, periodicity
 from ..functions.periods import period_label
-from .joins import bounded_lookup, join_on
+from .joins import join_on
 
 
 def id_order(id_col: str = "tracking_id") -> Column:
@@ -60,7 +60,9 @@ def weighted_curves(curves: DataFrame, g: Periodicity | str, by: Sequence[str] =
     by = list(by)
     dims = [g.joined_col, *CELL_DIMS]
     full = F.concat(F.array(F.lit(1.0)), F.col("rates"))
-    running = F.transform(full, lambda x, i: F.aggregate(F.slice(full, 1, i + 1), F.lit(0.0), lambda a, y: a + y))
+    start = F.struct(F.array().cast("array<double>").alias("sums"), F.lit(0.0).alias("total"))
+    running = F.aggregate(full, start, lambda a, r: F.struct(
+        F.concat(a["sums"], F.array(a["total"] + r)).alias("sums"), (a["total"] + r).alias("total")))["sums"]
     x = curves.select(*by, *dims, F.arrays_zip(full.alias("r"), running.alias("l")).alias("z"))
     x = x.select(*by, *dims, F.posexplode_outer("z").alias("i", "p"))
     return x.select(*by, *dims, period_label(F.col("i") + 1, "rate", "final").alias("period"),
@@ -172,13 +174,12 @@ def payout_fallback(cube: DataFrame, payouts: DataFrame, keys: Sequence[str] | N
     """Attach the payout of the most specific cost key available.
 
     Tries (operator, advertiser, country), then (advertiser, country), then
-    country; ``matched`` names the level used, or ``'none'``. The three
-    lookups are size-checked broadcasts of the cost means.
+    country; ``matched`` names the level used, or ``'none'``.
     """
     out = cube
     for name, cols in COST_LEVELS:
         lk = payouts.where(F.col("level") == name).select(*cols, F.col("payout").alias(f"payout_{name}"))
-        out = join_on(out, bounded_lookup(lk), list(cols), "left")
+        out = join_on(out, lk, list(cols), "left")
     choice = F.coalesce(*[
         F.when(F.col(f"payout_{n}").isNotNull(), F.struct(F.col(f"payout_{n}").alias("payout"), F.lit(n).alias("matched")))
         for n, _ in COST_LEVELS])
@@ -187,6 +188,19 @@ def payout_fallback(cube: DataFrame, payouts: DataFrame, keys: Sequence[str] | N
                       F.coalesce(F.col("_c.matched"), F.lit("none")).alias("matched"))
 
 
+def payout_coverage(cube_with_payout: DataFrame, g: Periodicity | str) -> DataFrame:
+    """Cells, amount and share of amount per join period and payout level; levels without cells count 0."""
+    g = periodicity(g)
+    names = [n for n, _ in COST_LEVELS] + ["none"]
+    sums = cube_with_payout.groupBy(g.joined_col).agg(F.sum("amount").alias("total"), *[
+        F.struct(F.lit(n).alias("matched"), F.count_if(F.col("matched") == n).alias("cells"),
+                 F.coalesce(F.sum(F.when(F.col("matched") == n, F.col("amount"))), F.lit(0.0)).alias("amount")).alias(n) for n in names])
+    x = sums.select(g.joined_col, "total", F.explode(F.array(*names)).alias("level"))
+    return x.select(
+        g.joined_col, "level.matched", "level.cells", "level.amount",
+        F.when(F.col("total") != 0, F.col("level.amount") / F.col("total")).alias("share"))
+
+
 def format_cube(cube_with_payout: DataFrame, g: Periodicity | str) -> DataFrame:
     """The published cube: ten columns in order, the join period as text, missing payout 0."""
     g = periodicity(g)

@@ -4,8 +4,8 @@ A forecast is the subscription's first payment times a blended curve, and
 the blended curve depends only on four dimensions (region, country,
 operator, advertiser). So the blend is computed once per distinct
 combination of those dimensions, which is a small table whatever the number
-of subscriptions, and joined back to the subscription rows with a
-size-checked broadcast. Subscription rows are never shuffled for scoring.
+of subscriptions, stored, and joined back to the subscription rows, by
+broadcast where its size allows.
 
 The four curve sources are the regional prior (source 0) and the three
 cohort levels (sources 1..3). A source applies when its key equals the
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LEVEL_KEYS, LEVELS, SOURCE_DIMS, Periodicity, periodicity
-from .joins import bounded_lookup, join_on
+from .joins import join_on, stored_lookup
 
 SOURCES = (0, *LEVELS)
 
@@ -69,13 +69,13 @@ def level_curves(model: DataFrame, g: Periodicity | str, by: Sequence[str] = ())
     ``model`` is either the long model or already one row per key with the
     arrays (:func:`ltvcurves.operators.training.train_curves`).
 
-    Materialized and size-checked (see :func:`bounded_lookup`), so the
-    training behind it runs once however many levels read it.
+    Stored (see :func:`stored_lookup`), so the training behind it runs once
+    however many levels read it.
     """
     g = periodicity(g)
     if "rates" in model.columns:
-        return bounded_lookup(model.select(*by, "level", *LEVEL_KEYS, "rates", "weights"))
-    return bounded_lookup(_curve_arrays(model, [*by, "level", *LEVEL_KEYS], g.horizon))
+        return stored_lookup(model.select(*by, "level", *LEVEL_KEYS, "rates", "weights"))
+    return stored_lookup(_curve_arrays(model, [*by, "level", *LEVEL_KEYS], g.horizon))
 
 
 def curve_sources(combos: DataFrame, model: DataFrame, priors: DataFrame | None,
@@ -92,9 +92,8 @@ def curve_sources(combos: DataFrame, model: DataFrame, priors: DataFrame | None,
     out = combos
     if priors is not None:
         prior = _curve_arrays(priors.select("region", "period", "rate", "weight"), ["region"], g.horizon)
-        out = join_on(out, bounded_lookup(prior.select(
-            "region", F.col("rates").alias("rates_0"), F.col("weights").alias("weights_0"))),
-            ["region"], "left")
+        out = join_on(out, prior.select("region", F.col("rates").alias("rates_0"), F.col("weights").alias("weights_0")),
+                      ["region"], "left")
     else:
         out = out.select("*", F.lit(None).cast("array<double>").alias("rates_0"),
                          F.lit(None).cast("array<double>").alias("weights_0"))
@@ -173,12 +172,11 @@ def predict(window_rows: DataFrame, model: DataFrame, priors: DataFrame | None,
 
     ``window_rows`` are the raw rows to score, in the internal subscription
     form. They are de-duplicated (:func:`unique_rows`); the blended curves
-    are built from the combinations of the raw rows, materialized, and
-    broadcast when their row count allows it.
+    are built from the combinations of the raw rows and stored.
     """
     by = list(by)
     scored = unique_rows(window_rows, by)
-    curves = bounded_lookup(blended_curves(window_rows, model, priors, g, by))
+    curves = stored_lookup(blended_curves(window_rows, model, priors, g, by))
     return apply_blend(scored, curves, g, by)
 
 

@@ -64,22 +64,22 @@ def level_sums(finest: DataFrame, g: Periodicity | str, by: Sequence[str] = ())
     """Finest-cohort sums rolled up to the three levels: ``n``, ``s0..``, ``c0..`` per level cohort.
 
     A row feeds a level only when the level's keys and its join period are
-    non-NULL; key columns beyond the level are NULL.
+    non-NULL; key columns beyond the level are NULL. Finest cohorts are the third
+    level as they stand; each lower level sums up the rows of the one above it,
+    those with missing keys included.
     """
     g = periodicity(g)
-    by, joined = list(by), g.joined_col
-    structs = []
-    for level in LEVELS:
-        ok = " AND ".join([f"`{joined}` IS NOT NULL"] + [f"`{k}` IS NOT NULL" for k in KEYS[:level]])
-        cols = ", ".join(f"'{k}', " + (f"`{k}`" if i < level else "CAST(NULL AS STRING)") for i, k in enumerate(KEYS))
-        structs.append(f"named_struct('level', {level}, 'ok', {ok}, {cols})")
-    per_level = F.expr(f"array({', '.join(structs)})")
-    sums = sum_columns(g)
-    return (finest.select(*by, joined, "n", *sums, F.explode_outer(per_level).alias("lv"))
-            .where("lv.ok")
-            .select(*by, joined, "n", *sums, "lv.level", *[f"lv.{k}" for k in KEYS])
-            .groupBy(*by, "level", *KEYS, joined)
-            .agg(F.expr("sum(n)").alias("n"), *[F.expr(f"sum({c})").alias(c) for c in sums]))
+    by, joined, sums = list(by), g.joined_col, sum_columns(g)
+    rows = materialize(finest.where(F.col(joined).isNotNull() & F.col("country").isNotNull()))
+    levels = None
+    for level in reversed(LEVELS):
+        keys = KEYS[:level]
+        if level < len(KEYS):
+            rows = rows.groupBy(*by, joined, *keys).agg(F.sum("n").alias("n"), *[F.expr(f"sum({c})").alias(c) for c in sums])
+        complete = rows.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).select(
+            *by, F.lit(level).alias("level"), *keys, *[_null_str().alias(k) for k in KEYS[level:]], joined, "n", *sums)
+        levels = complete if levels is None else levels.unionByName(complete)
+    return levels
 
 
 def sum_columns(g: Periodicity) -> list[str]:

@@ -11,7 +11,15 @@ from ..config import MONTH, WEEK, Periodicity, periodicity
 from ..operators import prepare as pp
 from ..operators import publish as pb
 from ..session import run_dir
-from ..sources.files import read_extract, read_table, to_wide, write_extract
+from ..sources.files import (
+    bad_field_report,
+    read_extract,
+    read_extract_text,
+    read_table,
+    to_wide,
+    write_extract,
+    write_report,
+)
 from .common import DEFAULT_RUN_DATE, cutoff_of, subscriptions, table, training_rows, window_rows
 
 
@@ -25,9 +33,13 @@ def week_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.week_code_mismatches(table(spark, data_dir, "weekly_subs"))
 
 
-def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly extract rows that break the input rules, per id and reason."""
-    return pp.validate_subscriptions(subscriptions(spark, data_dir, WEEK), WEEK)
+def extract_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Weekly extract rows that break the input rules, per id and reason; the other rows are stored for training."""
+    root = output or run_dir(spark, "validation")
+    subs = subscriptions(spark, data_dir, WEEK)
+    report = write_report(pp.validate_subscriptions(subs, WEEK), f"{root}/report")
+    write_report(pp.valid_subscriptions(subs, report), f"{root}/valid")
+    return report
 
 
 def extract_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,6 +49,18 @@ def extract_csv_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     return read_extract(spark, path, WEEK)
 
 
+def load_checked_extract(spark: SparkSession, path: str, g: Periodicity | str, output: str) -> DataFrame:
+    """Load a staged extract, set rows with wrongly typed fields aside, and report those fields.
+
+    The rejected rows and the rows fit for training become tables of their own
+    under ``output``. Returns one row per tracking_id, column and text found.
+    """
+    text = read_extract_text(spark, path, g)
+    write_report(text.where("size(bad_fields) > 0"), f"{output}/rejected")
+    write_report(text.where("size(bad_fields) = 0").drop("bad_fields"), f"{output}/accepted")
+    return write_report(bad_field_report(text), f"{output}/report")
+
+
 def stage_extracts(source: DataFrame, g: Periodicity | str, cutoff: dt.date, out_dir: str) -> dict[str, str]:
     """Write a run's training and scoring extracts as gzip semicolon text with lower-case names.
 

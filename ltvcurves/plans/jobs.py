@@ -18,14 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import CELL_DIMS, Periodicity, periodicity
+from ..config import Periodicity, periodicity
 from ..functions.periods import backtest_cutoffs
 from ..operators import publish as pb
 from ..operators import reports as rp
 from ..operators import scoring as sc
 from ..operators import training as tr
+from ..operators.prepare import validate_subscriptions
 from ..session import materialize
-from ..sources.files import save_model, write_report
+from ..sources.files import load_model, save_model, write_report
 from .common import training_rows, window_rows
 
 CUTOFF = "cut_off"
@@ -87,16 +88,14 @@ def backtest(subs: DataFrame, priors: DataFrame | None, g: Periodicity | str, to
     """Forecast revenue per cut-off, cohort cell and period, for cut-offs 28 days apart.
 
     ``(weeks + 1) // 4`` cut-offs go back from ``top_day``. With ``output``
-    the result is written partitioned by cut-off, replacing only the
-    cut-offs of this run.
+    the result is written by cut-off, replacing only the cut-offs of this run,
+    and what was written is returned.
     """
     g = periodicity(g)
     cutoffs = backtest_cutoffs(top_day, weeks)
     pred = backtest_forecasts(subs, priors, g, cutoffs)
     out = rp.period_forecast(pred, g, by=[CUTOFF]).drop("model_version")
-    if output:
-        write_report(out, output, partition_by=[CUTOFF])
-    return out
+    return write_report(out, output, partition_by=CUTOFF) if output else out
 
 
 def backtest_accuracy(pred: DataFrame, g: Periodicity | str) -> DataFrame:
@@ -121,6 +120,17 @@ def backtest_accuracy(pred: DataFrame, g: Periodicity | str) -> DataFrame:
     return out.withColumn("ratio", F.when(F.col("actual") != 0, F.try_divide(F.col("forecast"), F.col("actual"))))
 
 
+def backtest_error_by_period(pred: DataFrame, g: Periodicity | str) -> DataFrame:
+    """Forecast against observed revenue per cut-off and period 2..N, over pairs with an observed amount."""
+    pairs = pred.select(CUTOFF, F.posexplode(F.arrays_zip("amounts", "forecast")).alias("i", "pair")).where(
+        (F.col("i") > 0) & F.col("pair.amounts").isNotNull())
+    sums = pairs.groupBy(CUTOFF, (F.col("i") + 1).cast("int").alias("period")).agg(
+        F.count("*").alias("pairs"), F.sum("pair.amounts").alias("actual"), F.sum("pair.forecast").alias("forecast"))
+    error = F.col("forecast") - F.col("actual")
+    return sums.withColumns({"absolute_error": F.abs(error),
+                             "relative_error": F.when(F.col("actual") != 0, F.try_divide(error, F.col("actual")))})
+
+
 def backtest_curves(subs: DataFrame, priors: DataFrame | None, g: Periodicity | str,
                     cutoffs: Sequence[dt.date]) -> DataFrame:
     """The weighted curves each cut-off's run would publish, keyed by ``cut_off``."""
@@ -143,7 +153,7 @@ def history_replay(spark: SparkSession, subs: DataFrame, priors: DataFrame | Non
     curves = materialize(backtest_curves(subs, priors, g, cutoffs))
     for cut in sorted(cutoffs):
         run = curves.where(F.col(CUTOFF) == F.lit(cut)).drop(CUTOFF)
-        pb.publish_snapshot(spark, run, root, g.joined_col)
+        pb.publish_snapshot(spark, run, root, cut.isoformat(), g.joined_col)
     return pb.read_history(spark, root, g.joined_col)
 
 
@@ -163,36 +173,46 @@ def flat_curves(finals: DataFrame, g: Periodicity | str) -> DataFrame:
     return finals.select(*keep, *rates, "lifetime")
 
 
+def train_and_save(rows: DataFrame, g: Periodicity | str, cutoff: dt.date, root: str) -> DataFrame:
+    """Train on a run's rows, save the model and a report of rows that break the input rules; returns the saved model."""
+    g = periodicity(g)
+    models = f"{root}/models/cutoff={cutoff.isoformat()}"
+    write_report(validate_subscriptions(rows, g), f"{root}/{g.unit}/validation")
+    save_model(tr.train(rows, g), models, g)
+    return load_model(rows.sparkSession, models, g)
+
+
+def score_and_report(window: DataFrame, model: DataFrame, priors: DataFrame | None, costs: DataFrame,
+                     g: Periodicity | str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Forecast a scoring window and write every report under ``root``; returns the forecasts and final curves.
+
+    Forecasts are stored once, and each report reads only the columns it needs.
+    """
+    g = periodicity(g)
+    write_report(sc.conflicting_ids(window), f"{root}/rejected_ids")
+    pred = write_report(sc.predict(window, model, priors, g), f"{root}/forecasts")
+    write_report(flat_predictions(pred, g), f"{root}/predictions", sep=";")
+    finals = write_report(rp.final_curves(pred, g), f"{root}/final_curve_arrays")
+    write_report(flat_curves(finals, g), f"{root}/final_curves", sep=";")
+    write_report(rp.period_forecast(pred, g), f"{root}/period_forecast", sep=",")
+    cube = rp.payout_fallback(rp.ltv_cube(pred, g), rp.payout_by_level(costs))
+    write_report(rp.format_cube(cube, g), f"{root}/cube", sep=",")
+    return pred, finals
+
+
 def refresh(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, costs: DataFrame,
             g: Periodicity | str, cutoff: dt.date, root: str) -> DataFrame:
     """One full run for a cut-off; returns the published current curve table.
 
-    Writes under ``root``: the model (``models/``, partitioned by
-    periodicity and level, a rerun replacing it), and per periodicity the
-    rejected ids, predictions, final curves, period forecasts and the cube
-    with payout; then publishes the weighted curves (history before the
-    current table) and appends the cost rows. Re-running with the same
-    inputs leaves the published tables unchanged.
+    Writes the model and all reports under ``root``, then publishes the weighted
+    curves (history before the current table) and appends the cost rows.
+    Re-running with the same inputs, also after a stop, leaves the same
+    published tables.
     """
     g = periodicity(g)
-    out = f"{root}/{g.unit}"
-    model = materialize(tr.train_curves(training_rows(subs, cutoff), g))
-    save_model(tr.curves_to_long(model), f"{root}/models/cutoff={cutoff.isoformat()}", g)
-    window = window_rows(subs, cutoff)
-    write_report(sc.conflicting_ids(window), f"{out}/rejected_ids")
-    pred = materialize(sc.predict(window, model, priors, g))
-    write_report(flat_predictions(pred, g), f"{out}/predictions", sep=";")
-    finals = materialize(rp.final_curves(pred, g))
-    write_report(flat_curves(finals, g), f"{out}/final_curves", sep=";")
-    write_report(rp.period_forecast(pred, g), f"{out}/period_forecast", sep=",")
-    cube = rp.payout_fallback(rp.ltv_cube(pred, g), rp.payout_by_level(costs))
-    write_report(rp.format_cube(cube, g), f"{out}/cube", sep=",")
+    model = train_and_save(training_rows(subs, cutoff), g, cutoff, root)
+    _, finals = score_and_report(window_rows(subs, cutoff), model, priors, costs, g, f"{root}/{g.unit}")
     weighted = rp.weighted_curves(rp.distinct_curves(finals, g), g)
-    pb.publish_snapshot(spark, weighted, f"{root}/published/{g.unit}", g.joined_col)
+    pb.publish_snapshot(spark, weighted, f"{root}/published/{g.unit}", cutoff.isoformat(), g.joined_col)
     pb.publish_costs(spark, costs, f"{root}/published/costs")
     return pb.read_current(spark, f"{root}/published/{g.unit}", g.joined_col)
-
-
-def published_columns(g: Periodicity | str) -> list[str]:
-    g = periodicity(g)
-    return [g.joined_col, *CELL_DIMS, "period", "rates", "lifetime"]

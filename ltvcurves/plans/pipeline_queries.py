@@ -38,14 +38,14 @@ def weekly_backtest(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY
                     output: str | None = None) -> DataFrame:
     """Forecast revenue per cut-off, weekly cohort cell and week, cut-offs 28 days apart."""
     return jobs.backtest(subscriptions(spark, data_dir, WEEK), priors(spark, data_dir, WEEK), WEEK,
-                         top_day, weeks, output)
+                         top_day, weeks, output or run_dir(spark, "backtest"))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY, weeks: int = BACKTEST_WEEKS,
                      output: str | None = None) -> DataFrame:
     """Forecast revenue per cut-off, monthly cohort cell and month, cut-offs 28 days apart."""
     return jobs.backtest(subscriptions(spark, data_dir, MONTH), priors(spark, data_dir, MONTH), MONTH,
-                         top_day, weeks, output)
+                         top_day, weeks, output or run_dir(spark, "backtest"))
 
 
 def backtest_accuracy(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY,
@@ -57,6 +57,14 @@ def backtest_accuracy(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_D
     return jobs.backtest_accuracy(pred, WEEK)
 
 
+def backtest_error_by_period(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY,
+                             weeks: int = BACKTEST_WEEKS) -> DataFrame:
+    """Each weekly backtest cut-off's forecasts against the revenue observed later, per week of the horizon."""
+    pred = jobs.backtest_forecasts(subscriptions(spark, data_dir, WEEK), priors(spark, data_dir, WEEK),
+                                   WEEK, backtest_cutoffs(top_day, weeks))
+    return jobs.backtest_error_by_period(pred, WEEK)
+
+
 def history_replay(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY, weeks: int = BACKTEST_WEEKS,
                    output: str | None = None) -> DataFrame:
     """Weekly refreshes replayed over the backtest cut-offs; returns the resulting history."""

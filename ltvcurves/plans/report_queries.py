@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import CELL_DIMS, CURVE_DIMS, WEEK, Periodicity, periodicity
 from ..operators import economics as ec
 from ..operators import reports as rp
+from ..session import run_dir
 from ..sources.files import read_costs, write_levels, write_report
 from .common import DEFAULT_RUN_DATE, table
 from .scoring_queries import forecasts
@@ -87,11 +88,14 @@ def payout_fallback(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
 
 def cube_with_payout(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                      output: str | None = None) -> DataFrame:
-    """The consolidated cube in published column order; comma-separated text when ``output`` is given."""
-    out = rp.format_cube(_cube_payouts(spark, data_dir, run_date), WEEK)
-    if output:
-        write_report(out, output, sep=",")
-    return out
+    """The consolidated cube in published column order, written as comma-separated text with a header."""
+    cube = rp.format_cube(_cube_payouts(spark, data_dir, run_date), WEEK)
+    return write_report(cube, output or run_dir(spark, "cube"), sep=",")
+
+
+def payout_coverage(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Share of forecast value priced at each payout fallback level per join week."""
+    return rp.payout_coverage(_cube_payouts(spark, data_dir, run_date), WEEK)
 
 
 def _pmax_cube(spark, data_dir, run_date) -> DataFrame:
@@ -111,9 +115,7 @@ def join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pmax_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                 output: str | None = None) -> DataFrame:
-    """LTV and acquisition-cost ceilings at four nested levels; one folder per level when ``output`` is given."""
+    """LTV and acquisition-cost ceilings at four nested levels, written one folder per level."""
     out = ec.pmax_report(_pmax_cube(spark, data_dir, run_date), table(spark, data_dir, "join_counts"))
-    if output:
-        write_levels(out, output)
-    return out
+    return write_levels(out, output or run_dir(spark, "pmax"))
 

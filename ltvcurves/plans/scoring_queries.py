@@ -2,44 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import MODEL_VERSION, MONTH, SOURCE_DIMS, SUBSCRIPTION_DIMS, WEEK, Periodicity, periodicity
 from ..operators import scoring as sc
 from ..operators import training as tr
-from ..operators.joins import bounded_lookup
-from ..sources.files import write_report
-from .common import (DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions, training_rows,
-                     window_rows)
+from ..operators.joins import stored_lookup
+from ..session import run_dir
+from ..sources.files import load_model, read_costs, write_report
+from .common import DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions, training_rows, window_rows
+from .jobs import flat_predictions, score_and_report, train_and_save
 
 
 def scored_window(spark: SparkSession, data_dir: str, g: Periodicity, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return window_rows(subscriptions(spark, data_dir, g), cutoff_of(run_date))
 
 
-def model_for(spark: SparkSession, data_dir: str, g: Periodicity, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def model_for(spark: SparkSession, data_dir: str, g: Periodicity, run_date=DEFAULT_RUN_DATE,
+              model_path: str | None = None) -> DataFrame:
+    """The model saved under ``model_path``, or else one trained for the run date."""
+    if model_path:
+        return load_model(spark, model_path, g)
     return tr.train_curves(training_rows(subscriptions(spark, data_dir, g), cutoff_of(run_date)), g)
 
 
-def forecasts(spark: SparkSession, data_dir: str, g: Periodicity | str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def forecasts(spark: SparkSession, data_dir: str, g: Periodicity | str, run_date=DEFAULT_RUN_DATE,
+              model_path: str | None = None) -> DataFrame:
     """Every scored subscription with its dimensions, forecast, final rates, LTV and lifetime."""
     g = periodicity(g)
-    return sc.predict(scored_window(spark, data_dir, g, run_date), model_for(spark, data_dir, g, run_date),
+    return sc.predict(scored_window(spark, data_dir, g, run_date), model_for(spark, data_dir, g, run_date, model_path),
                       priors(spark, data_dir, g), g)
 
 
 _JOB_COLUMNS = ["tracking_id", "first_amount", "forecast", "ltv", "lifetime"]
 
 
-def weekly_scoring_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """52-week forecasts of the weekly subscriptions joined in the four weeks to the cut-off."""
-    return forecasts(spark, data_dir, WEEK, run_date).select(*_JOB_COLUMNS)
+def _scoring_job(spark: SparkSession, data_dir: str, g: Periodicity, run_date, output: str | None,
+                 model_path: str | None) -> DataFrame:
+    pred, _ = score_and_report(scored_window(spark, data_dir, g, run_date), model_for(spark, data_dir, g, run_date, model_path),
+                               priors(spark, data_dir, g), read_costs(spark, f"{data_dir.rstrip('/')}/payout_costs.parquet"),
+                               g, output or run_dir(spark, "scoring"))
+    return pred.select(*_JOB_COLUMNS)
+
+
+def weekly_scoring_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None,
+                       model_path: str | None = None) -> DataFrame:
+    """52-week forecasts of the weekly subscriptions joined in the four weeks to the cut-off, with all reports written."""
+    return _scoring_job(spark, data_dir, WEEK, run_date, output, model_path)
+
 
+def monthly_scoring_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """12-month forecasts of the monthly subscriptions joined in the four weeks to the cut-off, with all reports written."""
+    return _scoring_job(spark, data_dir, MONTH, run_date, output, model_path)
 
-def monthly_scoring_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """12-month forecasts of the monthly subscriptions joined in the four weeks to the cut-off."""
-    return forecasts(spark, data_dir, MONTH, run_date).select(*_JOB_COLUMNS)
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, trained_on="2021-12-05",
+                        output: str | None = None) -> DataFrame:
+    """Forecasts of the newest sign-ups from models that a run four weeks earlier trained and saved."""
+    root, cutoff = output or run_dir(spark, "saved-model"), cutoff_of(trained_on)
+    scored = []
+    for g in (WEEK, MONTH):
+        train_and_save(training_rows(subscriptions(spark, data_dir, g), cutoff), g, cutoff, root)
+        pred = forecasts(spark, data_dir, g, run_date, f"{root}/models/cutoff={cutoff.isoformat()}").select(*_JOB_COLUMNS)
+        scored.append(write_report(pred, f"{root}/{g.unit}/predictions").select(F.lit(g.unit).alias("periodicity"), *_JOB_COLUMNS))
+    return scored[0].unionByName(scored[1])
 
 
 def curve_matches(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -55,7 +85,7 @@ def level_contributions(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN
     window = scored_window(spark, data_dir, g, run_date)
     scored = sc.unique_rows(window)
     combos = window.select(*SOURCE_DIMS).distinct()
-    sources = bounded_lookup(sc.curve_sources(combos, model_for(spark, data_dir, g, run_date),
+    sources = stored_lookup(sc.curve_sources(combos, model_for(spark, data_dir, g, run_date),
                                               priors(spark, data_dir, g), g))
     return sc.level_contributions(scored, sources, g)
 
@@ -85,18 +115,26 @@ def country_ltv_recent(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_
     return f.groupBy("country").agg(F.count(F.lit(1)).alias("subscriptions"), F.sum("ltv").alias("total_ltv"))
 
 
+def prior_weight_sensitivity(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
+                             factors: tuple[float, ...] = (0.0, 0.5, 1.0, 2.0, 10.0)) -> DataFrame:
+    """Forecast LTV per country when the weight of the regional prior is scaled, against its value unscaled."""
+    g = WEEK
+    window, model = scored_window(spark, data_dir, g, run_date), sc.level_curves(model_for(spark, data_dir, g, run_date), g)
+    prior = priors(spark, data_dir, g)
+    totals = [
+        sc.predict(window, model, prior.withColumn("weight", F.col("weight") * factor), g)
+        .groupBy("country").agg(F.count("*").alias("subscriptions"), F.sum("ltv").alias("total_ltv"))
+        .select(F.lit(factor).alias("factor"), "country", "subscriptions", "total_ltv") for factor in factors]
+    x = reduce(DataFrame.unionByName, totals)
+    unscaled = F.max(F.when(F.col("factor") == 1.0, F.col("total_ltv"))).over(Window.partitionBy("country"))
+    return x.withColumn("ratio", F.when(unscaled != 0, F.col("total_ltv") / unscaled))
+
+
 def monthly_prediction_export(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                               output: str | None = None) -> DataFrame:
-    """Monthly forecasts in the flat layout; written as semicolon text with a header when ``output`` is given."""
-    g = MONTH
-    f = forecasts(spark, data_dir, g, run_date)
-    cols = ["tracking_id", *g.period_cols(), *[f"rate{i:02d}final" for i in range(2, g.horizon + 1)]]
-    out = f.select("tracking_id", *[F.col("forecast")[i].alias(c) for i, c in enumerate(g.period_cols())],
-                   *[F.col("final_rates")[i - 2].alias(f"rate{i:02d}final") for i in range(2, g.horizon + 1)])
-    out = out.select(*cols)
-    if output:
-        write_report(out, output, sep=";")
-    return out
+    """Monthly forecasts in the flat layout, written as semicolon-separated text with a header."""
+    flat = flat_predictions(forecasts(spark, data_dir, MONTH, run_date), MONTH)
+    return write_report(flat, output or run_dir(spark, "predictions"), sep=";")
 
 
 def forecast_long(f: DataFrame, g: Periodicity | str, model_version: str = MODEL_VERSION) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ..config import LEVEL_KEYS, MONTH, WEEK, Periodicity, periodicity
 from ..operators import training as tr
+from ..session import run_dir
 from ..sources.files import write_levels
 from .common import DEFAULT_RUN_DATE, cutoff_of, subscriptions, training_rows
+from .jobs import train_and_save
 
 KEYS = list(LEVEL_KEYS)
 
@@ -109,24 +111,25 @@ def train_model(spark: SparkSession, data_dir: str, g: Periodicity | str,
     return tr.train(_train_rows(spark, data_dir, g, run_date), g, method=method)
 
 
-def weekly_train_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Weekly retention curves and weights per country, +operator, +advertiser."""
-    return train_model(spark, data_dir, WEEK, run_date)
+def _train_job(spark: SparkSession, data_dir: str, g: Periodicity, run_date, output: str | None) -> DataFrame:
+    return train_and_save(_train_rows(spark, data_dir, g, run_date), g, cutoff_of(run_date), output or run_dir(spark, "train"))
 
 
-def monthly_train_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Monthly retention curves and weights at the three cohort levels."""
-    return train_model(spark, data_dir, MONTH, run_date)
+def weekly_train_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None) -> DataFrame:
+    """Weekly retention curves and weights per country, +operator, +advertiser, saved with a validation report."""
+    return _train_job(spark, data_dir, WEEK, run_date, output)
+
+
+def monthly_train_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None) -> DataFrame:
+    """Monthly retention curves and weights at the three cohort levels, saved with a validation report."""
+    return _train_job(spark, data_dir, MONTH, run_date, output)
 
 
 def monthly_model_wide(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                        output: str | None = None) -> DataFrame:
-    """The monthly model in its wide stored layout; optionally written one folder per level."""
-    wide = tr.model_wide(monthly_train_job(spark, data_dir, run_date), MONTH)
-    if output:
-        write_levels(wide, output)
-        return spark.read.parquet(output).select(*wide.columns)
-    return wide
+    """The monthly model in its wide stored layout, written one folder per level."""
+    wide = tr.model_wide(train_model(spark, data_dir, MONTH, run_date), MONTH)
+    return write_levels(wide, output or run_dir(spark, "model-wide"))
 
 
 def late_bill_model(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -145,7 +148,7 @@ def direct_survival_model(spark: SparkSession, data_dir: str, run_date=DEFAULT_R
 def damp_small_cohorts(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                        share: float = 0.1, factor: float = 100.0) -> DataFrame:
     """Weekly model with the weight of small operator and advertiser keys cut."""
-    return tr.damp_small_cohorts(weekly_train_job(spark, data_dir, run_date), share, factor)
+    return tr.damp_small_cohorts(train_model(spark, data_dir, WEEK, run_date), share, factor)
 
 
 def shift_late_bills(spark: SparkSession, data_dir: str) -> DataFrame:

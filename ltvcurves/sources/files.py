@@ -8,11 +8,20 @@ period still prunes the scan to that column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import Periodicity, periodicity
+from .versions import latest_parts, latest_version, next_version, read_latest
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("level", T.IntegerType()), T.StructField("country", T.StringType()),
+    T.StructField("network_operator", T.StringType()), T.StructField("advertiser", T.StringType()),
+    T.StructField("period", T.IntegerType()), T.StructField("rate", T.DoubleType()), T.StructField("weight", T.DoubleType()),
+])
 
 # Declared types of an extract's columns; period columns are doubles.
 EXTRACT_TYPES: dict[str, T.DataType] = {
@@ -38,15 +47,25 @@ _CSV_WRITE = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "escapeQuotes": "true",
+    "escape": '"',
 }
+# An unquoted empty field reads as the NULL marker, a character no text holds; a
+# quoted one stays an empty string. Values may hold line breaks.
 _CSV_READ = {
     "header": "true",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "escape": '"',
+    "multiLine": "true",
+}
+# What the text of a typed field must look like, besides being convertible.
+_TYPE_PATTERNS = {
+    "int": "^[+-]?[0-9]+$",
+    "bigint": "^[+-]?[0-9]+$",
+    "double": "^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$",
+    "date": "^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
 }
 
 
@@ -91,11 +110,10 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def write_extract(df: DataFrame, path: str, sep: str = ";", compression: str = "gzip",
-                  mode: str = "overwrite") -> None:
-    """Stage a flat extract as compressed delimited text with a lower-case header."""
-    (normalize_columns(df).write.mode(mode).options(**_CSV_WRITE)
-     .option("sep", sep).option("compression", compression).csv(path))
+def write_extract(df: DataFrame, path: str, sep: str = ";", compression: str = "gzip") -> None:
+    """Stage a flat extract as compressed delimited text with a lower-case header, as the next version of ``path``."""
+    (normalize_columns(df).write.options(**_CSV_WRITE).option("sep", sep).option("compression", compression)
+     .csv(next_version(df.sparkSession, path)))
 
 
 def extract_schema(columns: list[str], g: Periodicity | str | None = None) -> T.StructType:
@@ -112,46 +130,66 @@ def extract_schema(columns: list[str], g: Periodicity | str | None = None) -> T.
     return T.StructType([T.StructField(c, typ(c), True) for c in columns])
 
 
-def read_extract(spark: SparkSession, path: str, g: Periodicity | str, sep: str = ";") -> DataFrame:
-    """Read a staged extract back with declared types, bound to the header by name.
+def read_extract_text(spark: SparkSession, path: str, g: Periodicity | str, sep: str = ";") -> DataFrame:
+    """A staged extract with declared types and ``bad_fields``, the fields whose text is no value of their type.
 
-    A CSV schema binds by position, so the header is read first and the
-    explicit schema is laid out in the header's order. Only an empty field
-    is NULL; the text ``NA`` stays a value.
+    Columns go by the header's names. ``bad_fields`` holds (column_name, value)
+    structs; the fields themselves are NULL there. Only an empty field is NULL,
+    the text ``NA`` stays a value.
     """
-    header = spark.read.options(**_CSV_READ).option("sep", sep).csv(path).columns
-    schema = extract_schema([c.lower() for c in header], g)
-    raw = (spark.read.options(**_CSV_READ).option("sep", sep).option("enforceSchema", "true")
-           .option("mode", "FAILFAST").schema(schema).csv(path))
-    return to_subscriptions(raw, g)
+    raw = normalize_columns(spark.read.options(**_CSV_READ).option("sep", sep).csv(latest_version(spark, path)))
+    types = {f.name: f.dataType.simpleString() for f in extract_schema(raw.columns, g).fields}
+    typed = {c: t for c, t in types.items() if t in _TYPE_PATTERNS}
+    good = {c: f"`{c}` RLIKE '{_TYPE_PATTERNS[t]}' AND try_cast(`{c}` AS {t}) IS NOT NULL" for c, t in typed.items()}
+    bad = ", ".join(f"CASE WHEN `{c}` IS NOT NULL AND NOT ({ok}) THEN named_struct('column_name', '{c}', 'value', `{c}`) END" for c, ok in good.items())
+    values = [F.expr(f"CASE WHEN {good[c]} THEN try_cast(`{c}` AS {typed[c]}) END").alias(c) if c in typed else F.col(c)
+              for c in raw.columns]
+    return raw.select(*values, F.expr(f"array_compact(array({bad}))").alias("bad_fields"))
 
 
-def write_report(df: DataFrame, path: str, sep: str | None = None, mode: str = "overwrite",
-                 partition_by: list[str] | None = None) -> None:
-    """Write a report as delimited text with a header (``sep`` given) or as Parquet."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+def read_extract(spark: SparkSession, path: str, g: Periodicity | str, sep: str = ";") -> DataFrame:
+    """The rows of a staged extract whose fields all fit their types, in the internal form."""
+    return to_subscriptions(read_extract_text(spark, path, g, sep).where("size(bad_fields) = 0").drop("bad_fields"), g)
+
+
+def bad_field_report(text: DataFrame) -> DataFrame:
+    """Rows per tracking_id, column and text of the bad fields found by :func:`read_extract_text`."""
+    return (text.select("tracking_id", F.explode("bad_fields").alias("f"))
+            .groupBy("tracking_id", "f.column_name", "f.value").agg(F.count("*").alias("rows")))
+
+
+def write_report(df: DataFrame, path: str, sep: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write a report as the next version of ``path`` and return what was written.
+
+    With ``sep`` it is delimited text with a header, else Parquet. Partitions of a
+    partitioned report are replaced one by one: readers take each from the newest
+    version that has it.
+    """
+    spark = df.sparkSession
+    w = df.write.partitionBy(partition_by) if partition_by else df.write
+    folder = next_version(spark, path)
     if sep is None:
-        w.parquet(path)
-    else:
-        w.options(**_CSV_WRITE).option("sep", sep).csv(path)
+        w.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+    w.options(**_CSV_WRITE).option("sep", sep).csv(folder)
+    return spark.read.options(**_CSV_READ).option("sep", sep).schema(df.schema).csv(folder)
 
 
-def read_report(spark: SparkSession, path: str, sep: str | None = None,
-                schema: T.StructType | None = None) -> DataFrame:
-    """Read back a report written by :func:`write_report`."""
+def read_report(spark: SparkSession, path: str, schema: T.StructType, sep: str | None = None,
+                partition_by: str | None = None) -> DataFrame:
+    """The newest state of a report written by :func:`write_report`."""
+    if partition_by:
+        found = [spark.read.schema(schema).option("basePath", part.rsplit("/", 1)[0]).parquet(part)
+                 for part in latest_parts(spark, path, partition_by)]
+        return reduce(DataFrame.unionByName, found, spark.createDataFrame([], schema))
     if sep is None:
-        return spark.read.parquet(path)
-    r = spark.read.options(**_CSV_READ).option("sep", sep)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.csv(path)
+        return read_latest(spark, path, schema)
+    return spark.read.options(**_CSV_READ).option("sep", sep).schema(schema).csv(latest_version(spark, path))
 
 
-def write_levels(df: DataFrame, path: str, level_col: str = "level") -> None:
-    """One output folder per roll-up level (``level=<name>``)."""
-    write_report(df, path, partition_by=[level_col])
+def write_levels(df: DataFrame, path: str, level_col: str = "level") -> DataFrame:
+    """One output folder per roll-up level (``level=<name>``); returns what was written."""
+    return write_report(df, path, partition_by=level_col)
 
 
 def read_priors(spark: SparkSession, path: str, g: Periodicity | str) -> DataFrame:
@@ -172,18 +210,11 @@ def read_costs(spark: SparkSession, path: str, sep: str | None = None) -> DataFr
 
 
 def save_model(model: DataFrame, path: str, g: Periodicity | str) -> None:
-    """Store a model partitioned by periodicity and level.
-
-    Only the partitions of this periodicity are replaced, so a weekly and a
-    monthly model can share one folder and a rerun replaces its own model.
-    """
-    g = periodicity(g)
-    (model.withColumn("periodicity", F.lit(g.unit)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("periodicity", "level").parquet(path))
+    """Store a long model by periodicity and level; saving again replaces the model of that periodicity."""
+    folder = next_version(model.sparkSession, f"{path}/periodicity={periodicity(g).unit}")
+    model.select(*MODEL_SCHEMA.names).write.partitionBy("level").parquet(folder)
 
 
 def load_model(spark: SparkSession, path: str, g: Periodicity | str) -> DataFrame:
     """Reload the model of one periodicity saved by :func:`save_model`."""
-    g = periodicity(g)
-    df = spark.read.parquet(path).where(F.col("periodicity") == g.unit).drop("periodicity")
-    return df.select("level", "country", "network_operator", "advertiser", "period", "rate", "weight")
+    return read_latest(spark, f"{path}/periodicity={periodicity(g).unit}", MODEL_SCHEMA).select(*MODEL_SCHEMA.names)

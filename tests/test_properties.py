@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, data_dir
 from ltvcurves.config import MONTH, WEEK
 from ltvcurves.functions.periods import backtest_cutoffs, run_cutoff
+from ltvcurves.operators import publish as pb
 from ltvcurves.operators import reports as rp
 from ltvcurves.operators import scoring as sc
 from ltvcurves.operators import training as tr
@@ -79,10 +80,10 @@ def test_backtest_ignores_rows_after_cutoff(spark):
 def test_refresh_twice_keeps_published_state(spark, scratch_dir):
     folder = data_dir("sf0.001")
     first = pipeline_queries.monthly_refresh(spark, folder, output=scratch_dir).toPandas()
-    history = spark.read.parquet(f"{scratch_dir}/published/month/history").count()
+    history = pb.read_history(spark, f"{scratch_dir}/published/month", "joined_month").count()
     again = pipeline_queries.monthly_refresh(spark, folder, output=scratch_dir)
     assert_same(again, first)
-    assert spark.read.parquet(f"{scratch_dir}/published/month/history").count() == history
+    assert pb.read_history(spark, f"{scratch_dir}/published/month", "joined_month").count() == history == len(first)
     assert os.path.isdir(f"{scratch_dir}/models/cutoff=2021-12-26/periodicity=month")
 
 
@@ -130,7 +131,7 @@ def _plan(df) -> str:
 
 def test_plans_stay_on_the_jvm_and_broadcast_lookups(spark):
     folder = data_dir("sf0.001")
-    pred = scoring_queries.weekly_scoring_job(spark, folder)
+    pred = scoring_queries.forecasts(spark, folder, WEEK)
     plan = _plan(pred)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

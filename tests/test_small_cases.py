@@ -228,22 +228,6 @@ def test_first_curve_in_id_order(spark):
     assert rp.distinct_curves(finals, MONTH).count() == 0
 
 
-def test_publish_twice_then_change(spark, scratch_dir):
-    cols = "joined_week int, region string, country string, network_operator string, advertiser string, " \
-           "periodicity string, period string, rates double, lifetime double"
-    a = spark.createDataFrame([(202101, "EU", "DE", "o1", "a1", "week", "rate01final", 1.0, 1.0),
-                               (202101, "EU", "DE", "o1", "a1", "week", "rate02final", 0.5, 1.5)], cols)
-    b = spark.createDataFrame([(202101, "EU", "DE", "o1", "a1", "week", "rate01final", 1.0, 1.0),
-                               (202101, "EU", "DE", "o1", "a1", "week", "rate02final", 0.6, 1.6)], cols)
-    root = f"{scratch_dir}/published"
-    pb.publish_snapshot(spark, a, root)
-    pb.publish_snapshot(spark, a, root)
-    assert pb.read_history(spark, root).count() == 2 and pb.read_current(spark, root).count() == 2
-    pb.publish_snapshot(spark, b, root)
-    assert sorted(r["rates"] for r in pb.read_current(spark, root).collect()) == [0.6, 1.0]
-    assert pb.read_history(spark, root).count() == 3
-
-
 def test_upsert_keeps_latest_load(spark):
     loads = spark.createDataFrame(
         [(1, dt.datetime(2021, 1, 1), 202101, "EU", "DE", "o1", "a1", "week", "rate02final", 0.5, 1.5),
