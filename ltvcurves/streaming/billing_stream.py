@@ -26,6 +26,9 @@ from ..config import periodicity
 from ..functions.periods import billing_period, iso_week_code
 from ..operators.publish import latest_versions
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 BILLING_SCHEMA = T.StructType([
     T.StructField("billing_id", T.LongType()),
     T.StructField("tracking_id", T.StringType()),
@@ -49,9 +52,16 @@ def distinct_bills(stream: DataFrame) -> DataFrame:
 
 
 def _run(query_writer, checkpoint: str, once: bool) -> None:
+    """Start a stream that keeps its state in RocksDB: every bill id stays, more than fits in memory."""
     w = query_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
-    q = w.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = w.start()
+    finally:
+        conf.set(STATE_STORE, before)
     if once:
         q.awaitTermination()
 
