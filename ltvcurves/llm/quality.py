@@ -59,7 +59,7 @@ def shares(words: Words, hits: np.ndarray) -> np.ndarray:
 def measure(words: Words, abusive: np.ndarray) -> dict[str, np.ndarray]:
     """What the labellers look at, as shares of each text's words."""
     data, begin, stop = words.data, words.begin, words.stop
-    count = lambda hit: np.r_[0, np.cumsum(hit)]
+    count = lambda hit: np.r_[0, np.cumsum(hit)]
     upper, symbol = count((data >= 65) & (data <= 90)), count(SYMBOLS[data])
     repeated = np.zeros(len(words.hashes), bool)
     repeated[1:] = words.hashes[1:] == words.hashes[:-1]

@@ -8,7 +8,6 @@ covered by windows that some earlier document has too.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 

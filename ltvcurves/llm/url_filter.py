@@ -123,7 +123,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
 def split_url(pages: DataFrame) -> DataFrame:
     """page_id with the url's host (A-Z in lower case) and path; both empty without ``://``."""
     parts = "(?s)^.*?://([^/?#]*)([^?#]*)"
-    part = lambda i: F.coalesce(F.regexp_extract("url", parts, i), F.lit(""))
+    part = lambda i: F.coalesce(F.regexp_extract("url", parts, i), F.lit(""))
     return pages.select("page_id", F.translate(part(1), UPPER, LOWER).alias("host"), part(2).alias("path"))
 
 

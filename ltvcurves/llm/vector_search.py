@@ -51,8 +51,8 @@ def top_neighbours(embeddings: DataFrame, is_query: Column, k: int, scale: int =
     data = whole_vectors(embeddings, scale)
     queries = whole_vectors(embeddings.where(is_query), scale)
     n_data, n_queries = (max(1, math.ceil(df.count() / BLOCK_ROWS)) for df in (data, queries))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     data = data.select("*", block(n_data).alias("data_block"), every(n_queries).alias("query_block"))
     queries = queries.select("*", block(n_queries).alias("query_block"), every(n_data).alias("data_block"))
     pair = ["query_block", "data_block"]

@@ -29,6 +29,8 @@ PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
                  "payload_bytes long, payload binary, archive string")
+ARROW_TYPES = {"long": pyarrow.int64(), "string": pyarrow.string(), "binary": pyarrow.binary()}
+RECORD_SCHEMA = pyarrow.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, RECORD_FIELDS.split(", "))])
 
 
 def payload_digest(payload: bytes) -> str:
@@ -76,7 +78,7 @@ def decode_record(record: bytes) -> dict:
     revisit = fields["warc-type"] == "revisit"
     if not revisit and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"{fields['warc-record-id']}: the payload does not fit its length or digest")
-    page = lambda name: int(fields[name].strip("<>").removeprefix(PAGE_URN))
+    page = lambda name: int(fields[name].strip("<>").removeprefix(PAGE_URN))
     return {"page_id": page("warc-record-id"), "url": unquote(fields["warc-target-uri"]) if "warc-target-uri" in fields else None,
             "record_type": fields["warc-type"], "refers_to": page("warc-refers-to") if revisit else None,
             "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else payload}
@@ -178,10 +180,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     A damaged archive raises an error that names the record. No archives give no rows.
     """
-    names = [f.partition(" ")[0] for f in RECORD_FIELDS.split(", ")]
-
     def read(batches: Iterator) -> Iterator:
-        schema = pyarrow.schema([(n, {"payload": pyarrow.binary()}.get(n, pyarrow.int64() if n in ("page_id", "refers_to", "payload_bytes") else pyarrow.string())) for n in names])
         for batch in batches:
             for uri in batch.column(0).to_pylist():
                 store, file = pyarrow.fs.FileSystem.from_uri(uri)
@@ -191,9 +190,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows.append(record | {"archive": uri})
                         size += record["payload_bytes"]
                         if size > 8_000_000 or len(rows) == 5_000:
-                            yield pyarrow.RecordBatch.from_pylist(rows, schema)
+                            yield pyarrow.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
                             rows, size = [], 0
-                    yield pyarrow.RecordBatch.from_pylist(rows, schema)
+                    yield pyarrow.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
     return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, RECORD_FIELDS)
 
