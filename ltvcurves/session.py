@@ -1,34 +1,12 @@
-"""Session settings and lineage helpers shared by the jobs."""
+"""The shared folder of a session, and tables computed once into it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are written for: adaptive execution re-plans joins and
-# coalesces small shuffles at run time, and splits skewed join partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def build_session(master: str | None = None, app_name: str = "ltvcurves",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``master`` is for local runs only."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
-        builder = builder.config(k, v)
-    return builder.getOrCreate()
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
@@ -66,8 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def cache(df: DataFrame) -> DataFrame:
-    """Keep a frame that several outputs read; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

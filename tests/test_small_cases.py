@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ltvcurves.config import MONTH, WEEK
 from ltvcurves.functions.periods import (backtest_cutoffs, cohort_age, iso_week_code, last_sunday_before,
-                                         run_cutoff)
+                                         parse_period, run_cutoff, weeks_between)
 from ltvcurves.operators import economics as ec
 from ltvcurves.operators import publish as pb
 from ltvcurves.operators import reports as rp
@@ -164,6 +164,14 @@ def test_calendar_rules(spark):
     assert backtest_cutoffs("2021-03-07", 11) == [dt.date(2021, 3, 7), dt.date(2021, 2, 7), dt.date(2021, 1, 10)]
 
 
+def test_period_numbers_and_whole_weeks(spark):
+    labels = spark.createDataFrame([("week07",), ("rate12final",), (None,)], "label string")
+    assert [r[0] for r in labels.select(parse_period("label")).collect()] == [7, 12, None]
+    days = [(dt.date(2021, 1, 15), dt.date(2021, 1, 1)), (dt.date(2021, 1, 1), dt.date(2021, 1, 14)), (None, dt.date(2021, 1, 1))]
+    frame = spark.createDataFrame(days, "later date, earlier date")
+    assert [r[0] for r in frame.select(weeks_between("later", "earlier")).collect()] == [2, -1, None]
+
+
 def test_first_eligible_period_matches_rule(spark):
     ages = spark.range(0, 70).select(F.col("id").cast("int").alias("age"))
     for g in (WEEK, MONTH):
