@@ -1,13 +1,16 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that its predecessor kept. Stages are written as
-Parquet in the shared folder and read again, so a failure never repeats a stage
-that is done.
+Each stage takes the documents that its predecessor kept, and all but the last
+return them with their own columns. Stages are written as Parquet in the shared
+folder and read again, so a failure never repeats a stage that is done. Null and
+empty texts are kept until the last stage, where they are an end token each; rows
+without doc_id go with the near duplicates.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +23,16 @@ from ltvcurves.llm.substring_dedup import remove_repeats
 from ltvcurves.session import run_dir
 
 
+def keep_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that adds columns, with the documents' own columns out of the way of their names."""
+    names = [c if c in ("doc_id", "text") else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality scorer judges noisy or abusive."""
-    return keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).select(*docs.columns)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return keep_columns(docs, lambda frame: keep_good(frame, labels))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +44,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document holds; documents that are nothing else go."""
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = keep_columns(docs, lambda frame: remove_repeats(frame).where("n_removed = 0 or n_removed < n_words").withColumn("text", text))
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
+sys.path.insert(0, ROOT)
+
 # Made-up texts: none, blank, one word, odd white space, accents, capitals, a very long word, a very long text.
 ODD_TEXTS = [None, "", "  \n\t ", "word", "two\x0bwords", "Été à NOËL\xa0là", "Zu EINER Zeit", "x" * 5_000,
              " ".join(f"w{i % 977}" for i in range(30_000)), "a b c d", "A b C d", "a b c d"]
