@@ -35,7 +35,7 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#$%&*+/<=>@\\^_`{|}~!", np.uin
 # For each measured share: up to the first bound good, from the second on poor.
 BOUNDS = {"capitals": (0.15, 0.4), "symbols": (0.01, 0.04), "repeats": (0.03, 0.1)}
 FUNCTION_WORD_BOUNDS = (0.02, 0.08)  # poor up to the first, good from the second on
-BUCKETS = 1 << 18
+BUCKETS = 1 << 16
 SAMPLE_ROWS = 20_000  # labelled documents that anchor the labels, and documents that train the scorer
 
 
