@@ -25,6 +25,7 @@ from ltvcurves.session import materialize
 
 FREQUENT = 50_000  # shingles that come last in the common order, the most frequent ones
 PART_BYTES = 80_000_000  # of text whose first shingles make up one part
+SLICE_BYTES = 2_000_000  # of text hashed at once
 GROUP_ROWS = 2_000  # documents searched together; larger groups are searched in pairs of blocks
 PAIRWISE = 2_000  # documents that share one shingle and are compared by signature
 SIGNATURE_BITS = (512, 2_048, 8_192, 32_768)  # sets get the next length from four times the values on
@@ -73,7 +74,7 @@ def first_values(values: np.ndarray, frequent: np.ndarray, rank: np.ndarray, per
 def profile(docs: DataFrame, size: int) -> DataFrame:
     """n_shingles and fingerprint of every document, and, without doc_id, shingles that are frequent in many texts."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             often = counts >= max(4, len(sets) // 1000)
@@ -105,7 +106,7 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
     fields = [("part", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("values", pa.binary()), ("signatures", pa.binary())]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             known: dict[tuple[int, int], int] = {}
             ids = batch.column("doc_id").to_pylist()
@@ -179,7 +180,7 @@ def search_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -
     members = members.select("doc_id", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("leader", "low", "high", "doc_id")), pa.array(sets, pa.binary())],
                                              ["leader", "low", "high", "doc_id", "shingles"])
