@@ -2,10 +2,11 @@
 
 A word after a context word scores count(pair) / count(context) if the corpus has
 the pair more than once, else the backoff factor times the word's own share of
-all words. Words are hashed to 22 bits, so that word counts fit a table of fixed
-size that every task can hold. Pairs do not fit one: they are partitioned by hash,
-counted in their partition, joined there to the documents that hold them, and
-their scores summed up per document.
+all words. Words and pairs are known by 64-bit hashes, and no task holds the counts
+of a whole corpus: texts are hashed in blocks, every block sends its distinct words
+and pairs to parts by hash, and each part sums them up and returns to the blocks
+the counts of what they asked for. So a frequent pair costs a part no more than one
+entry for each block.
 """
 
 from __future__ import annotations
@@ -15,124 +16,125 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ltvcurves.llm.parts import FIELDS, PART_SCHEMA, deal, gather, hash_part, to_batch
-from ltvcurves.llm.texts import Words, text_slices
+from ltvcurves.llm.texts import BASE, Words, scramble, text_slices
+from ltvcurves.session import materialize
 
-WORD_BITS = 22
-KEY_BYTES = 6  # two words
-START = 0  # stands for the beginning of a text
+ORDER = 2  # words that are counted together
 BACKOFF = 0.4
-HOT_SHARE = 1 / 2_000  # pairs with a larger share of all words are counted ahead
-PARTITION_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+PART_KEYS = 3_000_000
+BLOCKS = pa.schema([("block", pa.int64()), ("n_words", pa.int64()), ("n_texts", pa.int64()), ("doc_ids", pa.binary()),
+                    ("sizes", pa.binary()), ("vocabulary", pa.binary()), ("codes", pa.binary())])
+ENTRIES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key (context word, word) of every word in order, and the number of words up to each text's end."""
-    words = Words(texts, fold_case=True)
-    ids = (words.hashes % np.uint64((1 << WORD_BITS) - 1) + np.uint64(1)).astype(np.int64)
-    context = np.r_[START, ids[:-1]][: len(ids)]
-    begin = np.r_[0, words.ends[:-1]]
-    context[begin[words.ends > begin]] = START
-    return context << WORD_BITS | ids, words.ends
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed numbers, with all their first bytes together, then all their second ones and so on."""
+    return zstandard.ZstdCompressor(1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def count_keys(docs: DataFrame, keys_of) -> DataFrame:
-    """key and n over all documents; ``keys_of`` maps an array of texts to an array of keys."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            keys, counts = np.unique(keys_of(batch.column("text")), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
+def restore(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-def dense_word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of each word id; at ``START`` the number of texts with words."""
-    def ids(texts: pa.Array) -> np.ndarray:
-        keys, _ = word_pairs(texts)
-        return np.concatenate([keys & ((1 << WORD_BITS) - 1), np.zeros((keys >> WORD_BITS == START).sum(), np.int64)])
 
-    found = count_keys(docs, ids).toArrow()
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    counts[found["key"].to_numpy()] = found["n"].to_numpy()
-    return counts
+def pack_block(number: int, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row of ``BLOCKS`` for doc_ids, numbers of words and word hashes; frequent words get small codes."""
+    doc_ids, sizes, words = map(np.concatenate, zip(*texts, strict=True))
+    vocabulary, place, counts = np.unique(words, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    codes = np.empty(len(order), np.uint32)
+    codes[order] = np.arange(len(order), dtype=np.uint32)
+    row = [number, len(words), np.count_nonzero(sizes), *map(squeeze, (doc_ids, sizes, vocabulary[order], codes[place]))]
+    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS, strict=True)], schema=BLOCKS)
 
 
-def hot_pairs(docs: DataFrame, counts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, sorted, and counts of all pairs found at least ``least`` times; both of their words are as frequent."""
-    frequent = counts >= least
+def block_keys(sizes: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the last 1 to ``ORDER`` words up to each word, one row for each length, and the places where texts begin."""
+    n_words, words = restore(sizes, np.int64), restore(vocabulary, np.uint64)[restore(codes, np.uint32)]
+    begin = (np.cumsum(n_words) - n_words)[n_words > 0]
+    keys = [words]
+    for length in range(2, ORDER + 1):
+        keys.append(scramble((before(keys[-1], begin, 0) + np.uint64(length)) * np.uint64(BASE) + words))
+    return np.stack(keys), begin
 
-    def candidates(texts: pa.Array) -> np.ndarray:
-        keys, _ = word_pairs(texts)
-        return keys[frequent[keys >> WORD_BITS] & frequent[keys & ((1 << WORD_BITS) - 1)]]
 
-    found = count_keys(docs, candidates).where(F.col("n") >= least).toPandas().sort_values("key")
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
-def log_scores(keys: np.ndarray, pair_counts: np.ndarray, counts: np.ndarray, total: int) -> np.ndarray:
-    """The natural logarithm of each pair's stupid-backoff score."""
-    context, word = counts[keys >> WORD_BITS], counts[keys & ((1 << WORD_BITS) - 1)]
-    return np.log(np.where(pair_counts > 1, pair_counts / np.maximum(context, 1), BACKOFF * word / max(total, 1)))
+def before(values: np.ndarray, begin: np.ndarray, first: int) -> np.ndarray:
+    """The value of the word before each word, and ``first`` where a text begins."""
+    shifted = np.roll(values, 1)
+    shifted[begin] = first
+    return shifted
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, log_score (the sum over its words) and perplexity.
 
     ``docs`` needs doc_id and text; other columns are ignored, as are rows without
-    doc_id, and rows that share one count as parts of one document. Words are compared with A-Z in lower case. A text without words, or a null one, has 0
-    words and null scores. Copies of a document count as often as they occur. No
-    documents give no rows.
-
-    A few pairs may make up much of the corpus. Those are counted in a pass of
-    their own and scored where the text is read, so no partition gets them.
+    doc_id, and rows that share one count as parts of one document. Words are compared
+    with A-Z in lower case. A text without words, or a null one, has 0 words and null
+    scores. Copies of a document count as often as they occur. No documents give no
+    rows.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    counts = dense_word_counts(docs)
-    total = int(counts[START + 1:].sum())
-    hot, hot_counts = hot_pairs(docs, counts, max(2.0, total * HOT_SHARE))
-    hot_scores = log_scores(hot, hot_counts, counts, total)
-    partitions = total // PARTITION_WORDS + 8
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Deal the pairs of each text into parts; scores of hot pairs go along in a part of their own (below 0)."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, texts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in text_slices(batches, "text"):
-            keys, ends = word_pairs(batch.column("text"))
-            text = np.repeat(np.arange(len(ends)), np.diff(np.r_[0, ends]))
-            doc_ids = batch.column("doc_id").to_numpy()
-            at = np.minimum(np.searchsorted(hot, keys), max(len(hot) - 1, 0))
-            is_hot = hot[at] == keys if len(hot) else np.zeros(len(keys), bool)
-            known = np.bincount(text[is_hot], hot_scores[at[is_hot]], len(ends))
-            n_hot = np.bincount(text[is_hot], minlength=len(ends)).astype(np.int32)
-            scored = (-1 - int(doc_ids[0]), doc_ids.tobytes(), n_hot.tobytes(), known.tobytes())
-            keys, text = keys[~is_hot], text[~is_hot]
-            yield to_batch([scored, *deal(hash_part(keys, partitions), text, doc_ids, keys, KEY_BYTES)])
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        """Count the pairs of one part, add up their scores for each text, and deal the sums out by document."""
-        if rows["part"].iloc[0] < 0:
-            doc_ids, sizes, sums = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("doc_ids", np.int64), ("sizes", np.int32), ("keys", np.float64)))
-        else:
-            doc_ids, sizes, keys = gather(rows, KEY_BYTES)
-            pairs, place, found = np.unique(keys.astype(np.int64), return_inverse=True, return_counts=True)
-            sums = np.add.reduceat(log_scores(pairs, found, counts, total)[place], np.cumsum(sizes) - sizes)
-        part = hash_part(doc_ids, partitions)
-        order = np.argsort(part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order])) + 1
-        return pd.DataFrame([(int(part[own[0]]), doc_ids[own].tobytes(), sizes[own].tobytes(), sums[own].tobytes())
-                             for own in np.split(order, cuts)], columns=FIELDS.names)
-
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        """The words and the sum of scores of each document of one part."""
-        ids, sizes, sums = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("doc_ids", np.int64), ("sizes", np.int32), ("keys", np.float64)))
-        doc_ids, place = np.unique(ids, return_inverse=True)
-        return pd.DataFrame({"doc_id": doc_ids, "n_words": np.bincount(place, sizes).astype(np.int64), "log_score": np.bincount(place, sums)})
-
-    return (docs.mapInArrow(explode, PART_SCHEMA).groupBy("part").applyInPandas(score, PART_SCHEMA)
-            .groupBy("part").applyInPandas(add_up, "doc_id long, n_words long, log_score double")
+            words = Words(batch.column("text"), fold_case=True)
+            texts.append((batch.column("doc_id").to_numpy().astype(np.int64), np.diff(np.r_[0, words.ends]), words.hashes))
+            held += len(words.hashes)
+            if held >= BLOCK_WORDS:
+                yield pack_block(number, texts)
+                number, texts, held = number + 1, [], 0
+        if texts:
+            yield pack_block(number, texts)
+
+    # Computed once, since the counts that come back must meet the very blocks that asked for them.
+    blocks = materialize(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        pack, "block long, n_words long, n_texts long, doc_ids binary, sizes binary, vocabulary binary, codes binary"))
+    total, n_texts = (int(n or 0) for n in blocks.agg(F.sum("n_words"), F.sum("n_texts")).first())
+    parts = total * ORDER // PART_KEYS + 8
+    limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send the distinct keys of each block, in order, to the parts that count them."""
+        for batch in batches:
+            for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                keys, counts = np.unique(block_keys(*packed)[0], return_counts=True)
+                cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+                rows = [(part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b]))
+                        for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+                columns = list(zip(*rows, strict=True)) or [[]] * len(ENTRIES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRIES, strict=True)], schema=ENTRIES)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """Sum up the counts of one part's keys over all blocks, and answer each block in the order of its keys."""
+        keys = [np.cumsum(restore(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([restore(n, np.int64) for n in rows["counts"]])).astype(np.int64)[place]
+        return rows[["part", "block"]].assign(counts=[squeeze(n) for n in np.split(counts, ends[:-1])])
+
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The number of words and the sum of scores of each text of one block."""
+        row = block.iloc[0]
+        doc_ids, sizes = restore(row["doc_ids"], np.int64), restore(row["sizes"], np.int64)
+        keys, begin = block_keys(row["sizes"], row["vocabulary"], row["codes"])
+        _, place = np.unique(keys, return_inverse=True)
+        counts = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])[place.reshape(keys.shape)]
+        scores = counts[0] / max(total, 1)
+        for shorter, longer in zip(counts, counts[1:], strict=False):
+            scores = np.where(longer > 1, longer / before(shorter, begin, n_texts), BACKOFF * scores)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        return pd.DataFrame({"doc_id": doc_ids, "n_words": sizes, "log_score": np.bincount(text, np.log(scores), len(sizes))})
+
+    answers = (blocks.select("block", "sizes", "vocabulary", "codes").mapInArrow(ask, "part long, block long, keys binary, counts binary")
+               .groupBy("part").applyInPandas(count, "part long, block long, counts binary"))
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_words long, log_score double")
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .select("doc_id", "n_words", F.expr("if(n_words > 0, log_score, null)").alias("log_score"),
                     F.expr("if(n_words > 0, exp(-log_score / n_words), null)").alias("perplexity")))
 

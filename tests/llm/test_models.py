@@ -62,6 +62,12 @@ def test_language_model_equals_plain_counts(spark, odd_documents, no_documents):
     assert score_documents(no_documents).collect() == []
 
 
+def test_language_model_keeps_many_words_apart(spark):
+    n = 30_000
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(n)))], "doc_id long, text string")
+    assert score_documents(docs).first()["log_score"] == pytest.approx(n * math.log(0.4 / n), rel=1e-9)
+
+
 @pytest.mark.parametrize("same", [0.0, 0.4])
 def test_neighbours_equal_all_products(spark, same):
     pick = np.random.default_rng(2)
