@@ -1,12 +1,12 @@
-"""Score documents with a stupid-backoff bigram model counted on the same corpus.
-
-A word after a context word scores count(pair) / count(context) if the corpus has
-the pair more than once, else the backoff factor times the word's own share of
-all words. Words and pairs are known by 64-bit hashes, and no task holds the counts
-of a whole corpus: texts are hashed in blocks, every block sends its distinct words
-and pairs to parts by hash, and each part sums them up and returns to the blocks
-the counts of what they asked for. So a frequent pair costs a part no more than one
-entry for each block.
+"""Score documents with a stupid-backoff model of word sequences counted on the same corpus.
+
+A word after some context words scores count(context and word) / count(context) if the
+corpus has both together more than once, else the backoff factor times its score after
+one context word less, in the end its share of all words. Sequences are known by 64-bit
+hashes, and no task holds the counts of a whole corpus: texts are hashed in blocks, every
+block sends its distinct sequences to parts by hash, and each part sums them up and
+returns to the blocks the counts of what they asked for. So a frequent sequence costs a
+part no more than one entry for each block.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ltvcurves.llm.texts import BASE, Words, scramble, text_slices
 from ltvcurves.session import materialize
 
-ORDER = 2  # words that are counted together
+ORDER = 3  # words in the longest sequences that are counted
 BACKOFF = 0.4
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 4_000_000
 PART_KEYS = 3_000_000
 BLOCKS = pa.schema([("block", pa.int64()), ("n_words", pa.int64()), ("n_texts", pa.int64()), ("doc_ids", pa.binary()),
                     ("sizes", pa.binary()), ("vocabulary", pa.binary()), ("codes", pa.binary())])
@@ -50,18 +50,26 @@ def pack_block(number: int, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.argsort(-counts, kind="stable")
     codes = np.empty(len(order), np.uint32)
     codes[order] = np.arange(len(order), dtype=np.uint32)
-    row = [number, len(words), np.count_nonzero(sizes), *map(squeeze, (doc_ids, sizes, vocabulary[order], codes[place]))]
+    # Equally frequent words stay in the order of their hashes, so most differences are small.
+    steps = np.diff(vocabulary[order], prepend=np.uint64(0))
+    row = [number, len(words), np.count_nonzero(sizes), *map(squeeze, (doc_ids, sizes, steps, codes[place]))]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS, strict=True)], schema=BLOCKS)
 
 
-def block_keys(sizes: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the last 1 to ``ORDER`` words up to each word, one row for each length, and the places where texts begin."""
-    n_words, words = restore(sizes, np.int64), restore(vocabulary, np.uint64)[restore(codes, np.uint32)]
-    begin = (np.cumsum(n_words) - n_words)[n_words > 0]
-    keys = [words]
-    for length in range(2, ORDER + 1):
-        keys.append(scramble((before(keys[-1], begin, 0) + np.uint64(length)) * np.uint64(BASE) + words))
-    return np.stack(keys), begin
+def unpack_block(sizes: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a block in order, and the places where texts begin."""
+    n_words = restore(sizes, np.int64)
+    hashes = np.cumsum(restore(vocabulary, np.uint64), dtype=np.uint64)
+    return hashes[restore(codes, np.uint32)], (np.cumsum(n_words) - n_words)[n_words > 0]
+
+
+def sequences(words: np.ndarray, begin: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """Hashes of the last word, the last two and so on up to ``order``, at each word; texts begin after blanks."""
+    keys = words
+    yield keys
+    for length in range(2, order + 1):
+        keys = scramble((before(keys, begin, 0) + np.uint64(length)) * np.uint64(BASE) + words)
+        yield keys
 
 
 def before(values: np.ndarray, begin: np.ndarray, first: int) -> np.ndarray:
@@ -71,14 +79,14 @@ def before(values: np.ndarray, begin: np.ndarray, first: int) -> np.ndarray:
     return shifted
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """One row per document: doc_id, n_words, log_score (the sum over its words) and perplexity.
 
     ``docs`` needs doc_id and text; other columns are ignored, as are rows without
     doc_id, and rows that share one count as parts of one document. Words are compared
     with A-Z in lower case. A text without words, or a null one, has 0 words and null
     scores. Copies of a document count as often as they occur. No documents give no
-    rows.
+    rows. A word is judged by up to ``order`` - 1 words before it.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, texts, held = TaskContext.get().partitionId() << 32, [], 0
@@ -96,19 +104,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = materialize(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         pack, "block long, n_words long, n_texts long, doc_ids binary, sizes binary, vocabulary binary, codes binary"))
     total, n_texts = (int(n or 0) for n in blocks.agg(F.sum("n_words"), F.sum("n_texts")).first())
-    parts = total * ORDER // PART_KEYS + 8
+    parts = total // PART_KEYS + 8  # for each length of sequences
     limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the distinct keys of each block, in order, to the parts that count them."""
+        """Send the distinct sequences of each block, in order, to the parts that count them."""
         for batch in batches:
             for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                keys, counts = np.unique(block_keys(*packed)[0], return_counts=True)
-                cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
-                rows = [(part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b]))
-                        for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-                columns = list(zip(*rows, strict=True)) or [[]] * len(ENTRIES)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRIES, strict=True)], schema=ENTRIES)
+                for length, found in enumerate(sequences(*unpack_block(*packed), order)):
+                    keys, counts = np.unique(found, return_counts=True)
+                    cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+                    rows = [(part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b]))
+                            for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), length * parts) if a < b]
+                    columns = list(zip(*rows, strict=True)) or [[]] * len(ENTRIES)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRIES, strict=True)], schema=ENTRIES)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """Sum up the counts of one part's keys over all blocks, and answer each block in the order of its keys."""
@@ -122,12 +131,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
         """The number of words and the sum of scores of each text of one block."""
         row = block.iloc[0]
         doc_ids, sizes = restore(row["doc_ids"], np.int64), restore(row["sizes"], np.int64)
-        keys, begin = block_keys(row["sizes"], row["vocabulary"], row["codes"])
-        _, place = np.unique(keys, return_inverse=True)
-        counts = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])[place.reshape(keys.shape)]
-        scores = counts[0] / max(total, 1)
-        for shorter, longer in zip(counts, counts[1:], strict=False):
-            scores = np.where(longer > 1, longer / before(shorter, begin, n_texts), BACKOFF * scores)
+        words, begin = unpack_block(row["sizes"], row["vocabulary"], row["codes"])
+        answered = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])
+        context = None
+        for keys in sequences(words, begin, order):
+            distinct, place = np.unique(keys, return_inverse=True)
+            counts, answered = answered[:len(distinct)][place], answered[len(distinct):]
+            if context is None:
+                scores = counts / max(total, 1)
+            else:
+                scores = np.where(counts > 1, counts / before(context, begin, n_texts), BACKOFF * scores)
+            context = counts
         text = np.repeat(np.arange(len(sizes)), sizes)
         return pd.DataFrame({"doc_id": doc_ids, "n_words": sizes, "log_score": np.bincount(text, np.log(scores), len(sizes))})
 
@@ -140,5 +154,5 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents scored by the bigram model of the whole corpus."""
+    """All documents scored by the trigram model of the whole corpus."""
     return score_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -45,27 +45,39 @@ def test_scorer_with_odd_documents(spark, odd_documents, no_documents):
     assert keep_good(odd_documents, some).count() <= odd_documents.count()
 
 
-def test_language_model_equals_plain_counts(spark, odd_documents, no_documents):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_equals_plain_counts(spark, odd_documents, no_documents, order):
     rows = {r["doc_id"]: [w.lower() if w.isascii() else w for w in (r["text"] or "").split()] for r in odd_documents.collect()}
     rows[5] = ["Été", "à", "noËl\xa0là"]  # only A-Z change, and only ASCII white space splits
-    words, pairs = Counter(), Counter()
-    for text in rows.values():
-        words.update(["<s>"] * bool(text) + text)
-        pairs.update(zip(["<s>", *text], text, strict=False))
-    total = sum(words.values()) - words["<s>"]
-    got = {r["doc_id"]: r for r in score_documents(odd_documents).collect()}
+    start, found = ("<s>",) * (order - 1), Counter()
+    for text in filter(None, rows.values()):
+        found.update(start[:n] for n in range(1, order))
+        found.update((*start, *text)[i - n:i] for i in range(order, order + len(text)) for n in range(1, order + 1))
+    total = sum(map(len, rows.values()))
+
+    def share(words):
+        if len(words) == 1:
+            return found[words] / total
+        return found[words] / found[words[:-1]] if found[words] > 1 else 0.4 * share(words[1:])
+
+    got = {r["doc_id"]: r for r in score_documents(odd_documents, order).collect()}
     assert got.keys() == rows.keys()
     for i, text in rows.items():
-        score = sum(math.log(pairs[p] / words[p[0]] if pairs[p] > 1 else 0.4 * words[p[1]] / total) for p in zip(["<s>", *text], text, strict=False))
+        score = sum(math.log(share((*start, *text)[k:k + order])) for k in range(len(text)))
         assert got[i]["n_words"] == len(text)
-        assert got[i]["log_score"] == (pytest.approx(score, rel=1e-3) if text else None)
-    assert score_documents(no_documents).collect() == []
+        assert got[i]["log_score"] == (pytest.approx(score, rel=1e-9) if text else None)
+    assert score_documents(no_documents, order).collect() == []
+
+
+def test_language_model_looks_back_two_words(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b d")], "doc_id long, text string")
+    assert [r["perplexity"] for r in score_documents(docs).collect()] == pytest.approx([2 ** (1 / 3)] * 4)
 
 
 def test_language_model_keeps_many_words_apart(spark):
     n = 30_000
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(n)))], "doc_id long, text string")
-    assert score_documents(docs).first()["log_score"] == pytest.approx(n * math.log(0.4 / n), rel=1e-9)
+    assert score_documents(docs).first()["log_score"] == pytest.approx(n * math.log(0.4 ** 2 / n), rel=1e-9)
 
 
 @pytest.mark.parametrize("same", [0.0, 0.4])
