@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ltvcurves.llm.parts import FIELDS, PART_SCHEMA, deal, gather, gather_documents, hash_part, to_batch
-from ltvcurves.llm.texts import Words, text_slices
+from ltvcurves.llm.texts import Words, scramble, text_slices
 
 WINDOW_WORDS = 13
 HASH_BYTES = 7  # of a window's hash within its part
@@ -55,8 +55,9 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             again = np.zeros(len(keys), bool)
             again[order] = doc_ids[text[order]] > doc_ids[text[order[start]]]
             known = deal(part[again], text[again], doc_ids, keys[again], HASH_BYTES)
-            # Known repeats pass through groups of their own, numbered below 0, one for each batch and part.
-            yield to_batch([(-1 - p - parts * int(doc_ids[0]), *rest) for p, *rest in known]
+            # Known repeats pass through groups of their own, numbered below 0 and spread by a hash of the first document.
+            spread = int(scramble(doc_ids[:1].astype(np.uint64))[0] >> np.uint64(2)) if known else 0
+            yield to_batch([(-1 - p - spread, *rest) for p, *rest in known]
                            + deal(part[~again], text[~again], doc_ids, keys[~again], HASH_BYTES))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

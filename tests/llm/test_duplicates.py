@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from ltvcurves.llm.components import connected_components
 from ltvcurves.llm.decontaminate import best_match, find_leaks
@@ -110,6 +111,13 @@ def test_repeated_passages_equal_brute_force(spark, odd_documents, no_documents)
     assert remove_repeats(no_documents).collect() == []
 
 
+@pytest.mark.parametrize("first", [-40, 2 ** 62])
+def test_repeated_passages_with_any_ids(spark, first):
+    text = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(first, text), (first + 1, text)], "doc_id long, text string").coalesce(1)
+    assert sorted((r["doc_id"] - first, r["n_removed"]) for r in remove_repeats(docs).collect()) == [(0, 0), (1, 20)]
+
+
 def test_edit_distance_to_any_part_of_a_text():
     pick = random.Random(4)
     for _ in range(300):

@@ -70,7 +70,7 @@ def test_language_model_equals_plain_counts(spark, odd_documents, no_documents,
 
 
 def test_language_model_looks_back_two_words(spark):
-    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b d")], "doc_id long, text string")
+    docs = spark.createDataFrame([(-2 ** 62, "a b c"), (-1, "a b c"), (3, "x b d"), (2 ** 62, "x b d")], "doc_id long, text string")
     assert [r["perplexity"] for r in score_documents(docs).collect()] == pytest.approx([2 ** (1 / 3)] * 4)
 
 
