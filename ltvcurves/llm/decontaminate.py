@@ -57,7 +57,7 @@ def best_match(item: str, text: str) -> int:
 
 
 class LeakFinder:
-    """Searches texts for all items at once. ``items`` maps item ids to normalized texts."""
+    """Searches texts for all items at once. ``items`` maps numbers to normalized texts."""
 
     def __init__(self, items: dict[int, str], error_rate: float):
         self.items = items
@@ -98,7 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Texts are compared in lower case with white space evened out.
     Null and empty texts match nothing, nor do items under ``MIN_ITEM_CHARS``
-    characters, which occur by chance. Items with equal texts are reported each.
+    characters, which occur by chance. Items with equal texts are reported each, as are different
+    texts with one item_id; repeated rows count once.
     Without documents or items there are no rows.
 
     Items are taken in blocks of bounded size, so a large benchmark costs more
@@ -111,13 +112,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        texts = {r.item_id: text for r in rows if len(text := normalize(r.text)) >= MIN_ITEM_CHARS}
+        ids, raw = zip(*dict.fromkeys(map(tuple, rows)), strict=True) if rows else ((), ())
+        texts = {i: text for i, t in enumerate(raw) if len(text := normalize(t)) >= MIN_ITEM_CHARS}
 
-        def search(batches: Iterator[pa.RecordBatch], texts: dict[int, str] = texts) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], texts: dict[int, str] = texts, ids: tuple[int, ...] = ids) -> Iterator[pa.RecordBatch]:
             finder = LeakFinder(texts, error_rate) if texts else None
             for batch in text_slices(batches, "text"):
-                leaks = [(doc_id, item, edits) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                         for item, edits in (finder.leaks(normalize(text)).items() if finder else ())]
+                leaks = [(doc_id, ids[i], edits) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                         for i, edits in (finder.leaks(normalize(text)).items() if finder else ())]
                 columns = list(zip(*leaks, strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()), strict=True)], ["doc_id", "item_id", "edits"])

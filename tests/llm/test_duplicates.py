@@ -141,3 +141,10 @@ def test_leaks_with_and_without_edits(spark, odd_documents, no_documents):
     assert sorted(tuple(r) for r in find_leaks(docs, benchmark).collect()) == [(0, 7, 0), (1, 7, 4), (2, 7, 0)]
     assert find_leaks(odd_documents, benchmark).collect() == find_leaks(no_documents, benchmark).collect() == []
     assert find_leaks(docs, benchmark.where("false")).collect() == []
+
+
+def test_leaks_of_items_that_share_an_id(spark):
+    texts = ["one question about the height of a mountain", "another question about the depth of a lake"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, t) for t in [*texts, texts[0]]], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_leaks(docs, benchmark).collect()) == [(0, 0, 0), (1, 0, 0)]
