@@ -13,6 +13,8 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOLDED_CODES = BYTE_CODES.copy()
 FOLDED_CODES[65:91] = BYTE_CODES[97:123]
+# Keeps ASCII digits, ASCII letters (A-Z as a-z) and all bytes of other characters; the rest becomes spaces.
+LETTERS_AND_DIGITS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
