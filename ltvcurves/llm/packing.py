@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ltvcurves.llm.hilbert import hilbert_index
 from ltvcurves.llm.ordering import running_total
 from ltvcurves.llm.texts import text_slices
-from ltvcurves.llm.tokens import word_tokenizer
+from ltvcurves.llm.tokens import WordTokenizer
 from ltvcurves.session import run_dir
 
 DIMENSIONS, BITS = 4, 12
@@ -37,7 +37,7 @@ def curve_index(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id, the place on the curve, the number of ids and the packed ids, ``end_id`` last."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = WordTokenizer(tokenizer)  # freed with its tables when the task ends
         end = words.pack([end_id])
         for batch in text_slices(batches, "text", 1_000_000):
             packed = [ids + end for ids in words.encode(batch.column("text").to_pylist())]

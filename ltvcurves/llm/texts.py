@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+STRETCH = 1 << 16  # bytes whose words are hashed at once
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOLDED_CODES = BYTE_CODES.copy()
 FOLDED_CODES[65:91] = BYTE_CODES[97:123]
@@ -38,6 +40,25 @@ def scramble(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, stop: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words that lie at the given places of ``data``, in order.
+
+    A word's hash is a polynomial of its bytes, from running sums over all bytes. They
+    are taken over a stretch at a time, so memory does not grow with the length of a text.
+    """
+    hashes = np.zeros(len(begin), np.uint64)
+    cuts = np.searchsorted(begin, np.arange(0, len(data) + STRETCH, STRETCH))
+    for i, j in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
+        if i == j:
+            continue
+        first, last = int(begin[i]), int(stop[j - 1])
+        powers, inverse = running_powers(BASE, last - first), running_powers(INVERSE, last - first)
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(codes[data[first:last]] * powers, out=sums[1:])
+        hashes[i:j] = scramble((sums[stop[i:j] - first] - sums[begin[i:j] - first]) * inverse[begin[i:j] - first])
+    return hashes
+
+
 class Words:
     """The white-space separated words of a column of texts.
 
@@ -58,12 +79,7 @@ class Words:
         joined = edges[inside[edges] & inside[edges + 1]]
         starts[joined] = stops[joined] = True
         self.data, self.begin, self.stop = data, np.flatnonzero(starts), np.flatnonzero(stops)
-        # A word's hash is a polynomial of its bytes, from running sums over all bytes.
-        powers = running_powers(BASE, len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((FOLDED_CODES if fold_case else BYTE_CODES)[data] * powers[:-1], out=sums[1:])
-        shift = running_powers(pow(BASE, -1, 1 << 64), len(data) + 1)[self.begin]
-        self.hashes = scramble((sums[self.stop] - sums[self.begin]) * shift)
+        self.hashes = word_hashes(data, self.begin, self.stop, FOLDED_CODES if fold_case else BYTE_CODES)
         self.ends = np.searchsorted(self.begin, offsets[1:])
 
     def windows(self, size: int) -> np.ndarray:
@@ -75,12 +91,22 @@ class Words:
         return scramble(total)
 
 
+POWERS: dict[int, np.ndarray] = {}
+
+
 def running_powers(base: int, n: int) -> np.ndarray:
-    """1, base, base squared and so on, modulo two to the 64th, built by doubling."""
-    powers = np.ones(n, np.uint64)
+    """1, base, base squared and so on, modulo two to the 64th, built by doubling.
+
+    Those of a stretch are kept, longer ones (for a word longer than that) are not.
+    """
+    if n <= 2 * STRETCH and base in POWERS:
+        return POWERS[base][:n]
+    powers = np.ones(max(n, 2 * STRETCH), np.uint64)
     done = 1
-    while done < n:
-        step = min(done, n - done)
+    while done < len(powers):
+        step = min(done, len(powers) - done)
         powers[done:done + step] = powers[:step] * np.uint64(pow(base, done, 1 << 64))
         done += step
-    return powers
+    if n <= 2 * STRETCH:
+        POWERS[base] = powers
+    return powers[:n]

@@ -4,68 +4,74 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100)) if c not in (0xD7, 0xF7)]
+PUNCTUATION = string.punctuation.encode()
 PLAIN_WORD = re.compile(f"([{''.join(LETTERS)}]*)([{re.escape(string.punctuation)}]*)")
 
 
+class RecentTable(dict):
+    """Computed values by key. When ``size`` keys are held, the half asked for longest ago is forgotten."""
+
+    def __init__(self, compute: Callable, size: int):
+        super().__init__()
+        self.compute, self.size = compute, size
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.size // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
     Fits tokenizers that drop white space, put text in lower case and split runs
     of letters from runs of punctuation, so that a text's ids are its words' ids
     in order. Words of Latin letters with punctuation behind them go straight to
-    the merge model; all others take the tokenizer's full path. Ids of words seen
-    before come from a table of bounded size.
+    the merge model; all others take the tokenizer's full path. Ids of words and of
+    their letters alone come from tables of bounded size, as merging takes most of the
+    time. ``definition`` is the text of the tokenizer's json file.
     """
 
-    def __init__(self, definition: str, max_words: int = 200_000):
+    def __init__(self, definition: str, max_stems: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.max_words = max_words
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.id_code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.id_type = np.dtype(self.id_code)
+        self.words = RecentTable(self.word_ids, max_stems // 4)
+        self.stems = RecentTable(self.stem_ids, max_stems)
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in LETTERS}
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
+        return array(self.id_code, ids).tobytes()
 
     def stem_ids(self, stem: str) -> bytes:
-        if stem not in self.stems:
-            self.stems[stem] = self.pack([t.id for t in self.tokenizer.model.tokenize(stem)]) if stem else b""
-        return self.stems[stem]
+        return self.pack([t.id for t in self.tokenizer.model.tokenize(stem)]) if stem else b""
 
     def word_ids(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if stem.isalpha():  # ASCII letters
+            ids = self.stems[stem.lower().decode()]
+            return ids + self.stems[word[len(stem):].decode()] if len(stem) < len(word) else ids
         text = word.decode()
         plain = PLAIN_WORD.fullmatch(text)
         if plain:
-            return self.stem_ids(plain[1].translate(self.letters)) + self.stem_ids(plain[2])
+            return self.stems[plain[1].translate(self.letters)] + self.stems[plain[2]]
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed little-endian integers of ``id_type``; a null text has none."""
-        split = [(text or "").encode().split() for text in texts]
-        new = set().union(*split) - self.words.keys()
-        if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = set().union(*split)
-        if len(self.stems) > 2 * self.max_words:
-            self.stems.clear()
-        self.words.update((word, self.word_ids(word)) for word in new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-
-LOADED: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of a definition (the text of its json file), kept for later tasks of the same worker."""
-    if definition not in LOADED:
-        LOADED.clear()
-        LOADED[definition] = WordTokenizer(definition)
-    return LOADED[definition]
+        return [b"".join(map(self.words.__getitem__, (text or "").encode().split())) for text in texts]

@@ -29,7 +29,7 @@ def test_words_are_split_and_hashed_like_a_pattern():
 
 def test_tokens_equal_the_tokenizers_own():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        words = WordTokenizer(file.read(), max_words=500)
+        words = WordTokenizer(file.read(), max_stems=500)
     pick = random.Random(2)
     parts = [*"abcdeIÉéßÀ' .,;!\n\t\u0301İΣσ1234-_<|>", "'s", "<|endoftext|>", "ing", "the", " ", " "]
     for _ in range(1_500):
