@@ -89,6 +89,12 @@ def billing_period(joined: Column | str, billed: Column | str, unit: str) -> Col
     return months_apart(joined, billed) + 1
 
 
+def period_month(joined: Column | str, period: Column | str, unit: str) -> Column:
+    """Calendar month (YYYYMM) that a billing period belongs to, by the day on which a weekly period begins."""
+    d, p = _col(joined), _col(period)
+    return month_code(F.date_add(d, (p - 1) * 7) if unit == "week" else F.add_months(F.trunc(d, "month"), p - 1))
+
+
 # Scalar helpers for run parameters --------------------------------------------------------
 
 

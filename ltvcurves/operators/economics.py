@@ -92,6 +92,23 @@ def unit_economics(df: DataFrame) -> DataFrame:
                      ratio(F.col("amount"), "joins").alias("jltv"), ratio(spend, "joins").alias("maxcpo"))
 
 
+def campaign_payback(pmax: DataFrame, forecast: DataFrame) -> DataFrame:
+    """First week by which a campaign's subscribers have brought in the most that each may cost.
+
+    ``pmax`` is :func:`pmax_report`, of which the rows per advertiser are used, and
+    ``forecast`` the period forecast of the same run. Revenue short of the cost by less
+    than a billionth of it is enough. ``payback_week`` is NULL if no week suffices.
+    """
+    campaign = ["joined_week", "country", "network_operator", "advertiser"]
+    so_far = Window.partitionBy(*campaign).orderBy("period")
+    earned = (forecast.groupBy(*campaign, "period").agg(F.sum("prediction").alias("revenue"))
+              .withColumn("revenue", F.sum("revenue").over(so_far)))
+    costs = pmax.where("level = 'advertiser'").select(*campaign, "volume", F.col("maxcpa").alias("max_cost"))
+    enough = F.col("revenue") / F.col("volume") >= F.col("max_cost") - 1e-9 * F.abs("max_cost")
+    return (costs.join(earned, campaign).groupBy(*campaign, "volume", "max_cost")
+            .agg(F.min(F.when(enough, F.col("period"))).cast("int").alias("payback_week")))
+
+
 def pmax_report(cube: DataFrame, join_counts: DataFrame, keys: Sequence[str] = PMAX_KEYS) -> DataFrame:
     """LTV and cost ceilings per sign-up and per subscriber at the four pMax levels.
 

@@ -115,6 +115,15 @@ def ledger_series(signups: DataFrame, billings: DataFrame, g: Periodicity | str)
                           amounts.alias("amounts"))
 
 
+def known_at(signups: DataFrame, billings: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+    """What the ledger held at the end of the cut-off day: sign-ups made and bills received by then.
+
+    Times are compared as stored, whatever the session's time zone.
+    """
+    midnight = F.lit((cutoff + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    return signups.where(F.col("joined_at") < midnight), billings.where(F.col("received_at") < midnight)
+
+
 def late_billings(billings: DataFrame, hours: int = 72) -> DataFrame:
     """Bills that reached the ledger more than ``hours`` after they were charged, once per billing_id."""
     b = distinct_billings(billings)

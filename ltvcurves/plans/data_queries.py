@@ -138,3 +138,8 @@ def cost_publish(spark: SparkSession, data_dir: str, output: str | None = None)
     path = output or run_dir(spark, "payout-costs")
     pb.publish_costs(spark, table(spark, data_dir, "payout_costs"), path)
     return spark.read.parquet(path)
+
+
+def publish_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published curve versions that may be deleted, given how long readers may still hold them."""
+    return pb.deletable_versions(table(spark, data_dir, "curve_loads"), table(spark, data_dir, "version_leases"))

@@ -24,7 +24,7 @@ from ..operators import publish as pb
 from ..operators import reports as rp
 from ..operators import scoring as sc
 from ..operators import training as tr
-from ..operators.prepare import validate_subscriptions
+from ..operators.prepare import known_at, ledger_series, validate_subscriptions
 from ..session import materialize
 from ..sources.files import load_model, save_model, write_report
 from .common import training_rows, window_rows
@@ -88,14 +88,14 @@ def backtest(subs: DataFrame, priors: DataFrame | None, g: Periodicity | str, to
     """Forecast revenue per cut-off, cohort cell and period, for cut-offs 28 days apart.
 
     ``(weeks + 1) // 4`` cut-offs go back from ``top_day``. With ``output``
-    the result is written by cut-off, replacing only the cut-offs of this run,
-    and what was written is returned.
+    the result is written by cut-off, replacing only the cut-offs of this run, those
+    without rows included, and what was written is returned.
     """
     g = periodicity(g)
     cutoffs = backtest_cutoffs(top_day, weeks)
     pred = backtest_forecasts(subs, priors, g, cutoffs)
     out = rp.period_forecast(pred, g, by=[CUTOFF]).drop("model_version")
-    return write_report(out, output, partition_by=CUTOFF) if output else out
+    return write_report(out, output, partition_by=CUTOFF, covers=cutoffs) if output else out
 
 
 def backtest_accuracy(pred: DataFrame, g: Periodicity | str) -> DataFrame:
@@ -200,6 +200,33 @@ def score_and_report(window: DataFrame, model: DataFrame, priors: DataFrame | No
     return pred, finals
 
 
+def run_once(subs: DataFrame, priors: DataFrame | None, costs: DataFrame, g: Periodicity | str, cutoff: dt.date, root: str) -> DataFrame:
+    """Train, score, report and publish for one periodicity and cut-off; returns the forecasts."""
+    g = periodicity(g)
+    model = train_and_save(training_rows(subs, cutoff), g, cutoff, root)
+    pred, finals = score_and_report(window_rows(subs, cutoff), model, priors, costs, g, f"{root}/{g.unit}")
+    weighted = rp.weighted_curves(rp.distinct_curves(finals, g), g)
+    pb.publish_snapshot(subs.sparkSession, weighted, f"{root}/published/{g.unit}", cutoff.isoformat(), g.joined_col)
+    return pred
+
+
+def ledger_run(signups: DataFrame, billings: DataFrame, priors: dict[str, DataFrame], costs: DataFrame,
+               cutoff: dt.date, root: str) -> DataFrame:
+    """A full run of both periodicities from the raw ledger, using only what was known at the cut-off.
+
+    Each periodicity's revenue series is built once and staged as the run's extract;
+    training, scoring, reports and publishing read that. ``priors`` are by periodicity.
+    Returns first payment, lifetime value and lifetime of every scored subscription.
+    """
+    known_signups, known_bills = known_at(signups, billings, cutoff)
+    scored = []
+    for unit in ("week", "month"):
+        series = write_report(ledger_series(known_signups, known_bills, unit), f"{root}/{unit}/extract")
+        pred = run_once(series, priors.get(unit), costs, unit, cutoff, root)
+        scored.append(pred.select("tracking_id", F.lit(unit).alias("periodicity"), "first_amount", "ltv", "lifetime"))
+    return scored[0].unionByName(scored[1])
+
+
 def refresh(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, costs: DataFrame,
             g: Periodicity | str, cutoff: dt.date, root: str) -> DataFrame:
     """One full run for a cut-off; returns the published current curve table.
@@ -210,9 +237,6 @@ def refresh(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, cost
     published tables.
     """
     g = periodicity(g)
-    model = train_and_save(training_rows(subs, cutoff), g, cutoff, root)
-    _, finals = score_and_report(window_rows(subs, cutoff), model, priors, costs, g, f"{root}/{g.unit}")
-    weighted = rp.weighted_curves(rp.distinct_curves(finals, g), g)
-    pb.publish_snapshot(spark, weighted, f"{root}/published/{g.unit}", cutoff.isoformat(), g.joined_col)
+    run_once(subs, priors, costs, g, cutoff, root)
     pb.publish_costs(spark, costs, f"{root}/published/costs")
     return pb.read_current(spark, f"{root}/published/{g.unit}", g.joined_col)

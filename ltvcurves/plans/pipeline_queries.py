@@ -8,7 +8,7 @@ from ..config import MONTH, WEEK, Periodicity
 from ..functions.periods import backtest_cutoffs
 from ..session import run_dir
 from . import jobs
-from .common import DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions
+from .common import DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions, table
 from .report_queries import costs
 
 # Default backtest span: 51 weeks back from the cut-off of the default run.
@@ -34,6 +34,13 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     return _refresh(spark, data_dir, MONTH, run_date, output)
 
 
+def ledger_ltv_run(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None) -> DataFrame:
+    """One run from sign-ups and the raw billing ledger to lifetime values and published curves, for both periodicities."""
+    return jobs.ledger_run(table(spark, data_dir, "signups"), table(spark, data_dir, "billings"),
+                           {g.unit: priors(spark, data_dir, g) for g in (WEEK, MONTH)}, costs(spark, data_dir),
+                           cutoff_of(run_date), output or run_dir(spark, "ledger-run"))
+
+
 def weekly_backtest(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY, weeks: int = BACKTEST_WEEKS,
                     output: str | None = None) -> DataFrame:
     """Forecast revenue per cut-off, weekly cohort cell and week, cut-offs 28 days apart."""

@@ -200,7 +200,7 @@ SELECT level, country, network_operator, advertiser,
 ) + "\nFROM model GROUP BY level, country, network_operator, advertiser"
 
 
-def _scoring_ctes(table: str, unit: str, horizon: int) -> str:
+def _scoring_ctes(table: str, unit: str, horizon: int, start: str = WINDOW_START) -> str:
     first = f"{unit}01"
     model_join = {
         1: "m.country = s.country",
@@ -211,7 +211,7 @@ def _scoring_ctes(table: str, unit: str, horizon: int) -> str:
         f"  UNION ALL SELECT s.tracking_id, {lv}, m.period, m.rate, m.weight FROM scored s "
         f"JOIN model m ON m.level = {lv} AND {cond}" for lv, cond in model_join.items())
     return f"""
-win AS (SELECT * FROM {table} WHERE joined_date BETWEEN {WINDOW_START} AND {CUTOFF}),
+win AS (SELECT * FROM {table} WHERE joined_date BETWEEN {start} AND {CUTOFF}),
 dist AS (SELECT DISTINCT * FROM win),
 okids AS (SELECT tracking_id FROM dist GROUP BY tracking_id HAVING count(*) = 1),
 scored AS (SELECT d.* FROM dist d JOIN okids USING (tracking_id)),
@@ -509,7 +509,7 @@ SELECT tracking_id, joined_date, joined_week, region, country, network_operator,
 FROM weekly_subs"""
 
 
-def _ledger_sql(unit: str, horizon: int) -> str:
+def _ledger_sql(unit: str, horizon: int, signups: str = "signups", billings: str = "billings") -> str:
     if unit == "week":
         period = ("1 + CAST(date_diff('day', date_trunc('week', CAST(s.joined_at AS DATE)), "
                   "date_trunc('week', CAST(b.billed_at AS DATE))) / 7 AS INTEGER)")
@@ -518,8 +518,8 @@ def _ledger_sql(unit: str, horizon: int) -> str:
         period = ("1 + (year(b.billed_at) - year(s.joined_at)) * 12 + (month(b.billed_at) - month(s.joined_at))")
         code = "year(s.joined_at) * 100 + month(s.joined_at)"
     return f"""
-WITH bills AS (SELECT DISTINCT billing_id, tracking_id, billed_at, amount FROM billings),
-s AS (SELECT * FROM signups WHERE periodicity = '{unit}'),
+WITH bills AS (SELECT DISTINCT billing_id, tracking_id, billed_at, amount FROM {billings}),
+s AS (SELECT * FROM {signups} WHERE periodicity = '{unit}'),
 per AS (
   SELECT s.tracking_id, {period} AS period, coalesce(b.amount, 0.0) AS amount
   FROM s s JOIN bills b ON b.tracking_id = s.tracking_id
@@ -591,3 +591,72 @@ SELECT CAST(isoyear(CAST(s.joined_at AS DATE)) * 100 + week(CAST(s.joined_at AS
        sum(b.amount) AS revenue, count(DISTINCT b.billing_id) AS bills
 FROM bills b JOIN signups s ON s.tracking_id = b.tracking_id
 GROUP BY ALL"""
+
+BEGINNING = "DATE '1900-01-01'"
+
+
+def _ledger_run_sql(unit: str, horizon: int, near: int, recency: int, per_year: int) -> str:
+    """Lifetime values of one periodicity from what the ledger held at the end of the cut-off day."""
+    known = (f"(SELECT * FROM signups WHERE joined_at < {CUTOFF} + INTERVAL 1 DAY)",
+             f"(SELECT * FROM billings WHERE received_at < {CUTOFF} + INTERVAL 1 DAY)")
+    periods = ", ".join(f"amounts[{p}] AS {unit}{p:02d}" for p in range(1, horizon + 1))
+    ledger = f"ledger AS (SELECT * EXCLUDE (amounts), {periods} FROM ({_ledger_sql(unit, horizon, *known)}))"
+    return _with(ledger, _training_ctes("ledger", unit, horizon, near, recency, per_year), _model_tail("chain", horizon),
+                 _scoring_ctes("ledger", unit, horizon)) + f"\nSELECT tracking_id, '{unit}' AS periodicity, first_amount, ltv, lifetime FROM job"
+
+
+LEDGER_LTV_RUN_SQL = (f"SELECT * FROM ({_ledger_run_sql('week', 52, 26, 4, 52)}) UNION ALL "
+                      f"SELECT * FROM ({_ledger_run_sql('month', 12, 6, 1, 12)})")
+
+
+def _outlook_sql(training: str, table: str, unit: str, horizon: int) -> str:
+    day = ("s.joined_date + CAST(7 * (f.period - 1) AS INTEGER)" if unit == "week"
+           else "date_trunc('month', s.joined_date) + to_months(CAST(f.period - 1 AS INTEGER))")
+    return _with(training, _model_tail("chain", horizon), _scoring_ctes(table, unit, horizon, BEGINNING)) + f""",
+due AS (SELECT s.country, s.tracking_id, f.amount, {day} AS day FROM fc f JOIN scored s USING (tracking_id))
+SELECT '{unit}' AS periodicity, country, CAST(year(day) * 100 + month(day) AS INTEGER) AS billing_month,
+       count(DISTINCT tracking_id) AS subscriptions, sum(amount) AS revenue
+FROM due WHERE day >= DATE '2022-01-01' GROUP BY ALL"""
+
+
+REVENUE_OUTLOOK_SQL = (f"SELECT * FROM ({_outlook_sql(WEEKLY_TRAINING, 'weekly_subs', 'week', 52)}) UNION ALL "
+                       f"SELECT * FROM ({_outlook_sql(MONTHLY_TRAINING, 'monthly_subs', 'month', 12)})")
+
+_FIRST_PAYMENTS = """
+paid AS (
+  SELECT s.tracking_id, CAST(s.joined_at AS DATE) AS joined_date, s.region, s.country, s.network_operator, s.advertiser,
+         sum(coalesce(b.amount, 0.0)) AS week01
+  FROM signups s JOIN (SELECT DISTINCT billing_id, tracking_id, billed_at, amount FROM billings) b USING (tracking_id)
+  WHERE s.periodicity = 'week' AND date_trunc('week', s.joined_at) = date_trunc('week', b.billed_at) GROUP BY ALL
+)"""
+
+CAMPAIGN_VALUE_STREAM_SQL = _with(
+    WEEKLY_TRAINING, _model_tail("chain"), _FIRST_PAYMENTS,
+    _scoring_ctes("paid", "week", 52, BEGINNING).replace(f"AND {CUTOFF}", "AND DATE '9999-12-31'")) + """
+SELECT country, network_operator, advertiser, count(*) AS subscriptions, sum(first_amount) AS first_revenue, sum(ltv) AS ltv
+FROM pred GROUP BY country, network_operator, advertiser"""
+
+CAMPAIGN_PAYBACK_SQL = WEEKLY_REPORTS + _CASCADE + """,
+earned AS (
+  SELECT joined_week, country, network_operator, advertiser, g.p, sum(forecast[g.p]) AS revenue
+  FROM complete, (SELECT unnest(range(1, 53)) AS p) g GROUP BY ALL
+),
+running AS (
+  SELECT * EXCLUDE (revenue), sum(revenue) OVER (PARTITION BY joined_week, country, network_operator, advertiser ORDER BY p) AS revenue
+  FROM earned
+),
+campaign AS (
+  SELECT joined_week, country, network_operator, advertiser, volume, coalesce(amount * payout / NULLIF(volume, 0), 0.0) AS max_cost
+  FROM roll WHERE level = 'advertiser'
+)
+SELECT c.*, CAST(min(r.p) FILTER (WHERE r.revenue / c.volume >= c.max_cost - 1e-9 * abs(c.max_cost)) AS INTEGER) AS payback_week
+FROM campaign c JOIN running r USING (joined_week, country, network_operator, advertiser) GROUP BY ALL"""
+
+PUBLISH_RETENTION_SQL = """
+WITH versions AS (SELECT load_id, max(loaded_at) AS published_at FROM curve_loads GROUP BY load_id),
+leases AS (SELECT load_id, bool_or(held_until IS NULL) AS endless, max(held_until) AS held_until FROM version_leases GROUP BY load_id)
+SELECT v.load_id, v.published_at,
+       greatest((SELECT min(published_at) FROM versions n WHERE n.published_at > v.published_at), l.held_until) AS free_since
+FROM versions v LEFT JOIN leases l USING (load_id)
+WHERE v.published_at < (SELECT max(loaded_at) FROM curve_loads) AND NOT coalesce(l.endless, false)
+  AND coalesce(l.held_until <= (SELECT max(loaded_at) FROM curve_loads), true)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import CELL_DIMS, CURVE_DIMS, WEEK, Periodicity, periodicity
 from ..operators import economics as ec
 from ..operators import reports as rp
+from ..operators.joins import stored_lookup
 from ..session import run_dir
 from ..sources.files import read_costs, write_levels, write_report
 from .common import DEFAULT_RUN_DATE, table
@@ -119,3 +120,9 @@ def pmax_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
     out = ec.pmax_report(_pmax_cube(spark, data_dir, run_date), table(spark, data_dir, "join_counts"))
     return write_levels(out, output or run_dir(spark, "pmax"))
 
+
+def campaign_payback(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Weeks until each campaign's subscribers have brought in the most that acquiring them may cost."""
+    pred = stored_lookup(forecasts(spark, data_dir, WEEK, run_date))
+    cube = rp.payout_fallback(rp.ltv_cube(pred, WEEK), rp.payout_by_level(costs(spark, data_dir))).fillna(0.0, ["payout"])
+    return ec.campaign_payback(ec.pmax_report(cube, table(spark, data_dir, "join_counts")), rp.period_forecast(pred, WEEK))

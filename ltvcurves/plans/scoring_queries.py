@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import MODEL_VERSION, MONTH, SOURCE_DIMS, SUBSCRIPTION_DIMS, WEEK, Periodicity, periodicity
+from ..operators import outlook
 from ..operators import scoring as sc
 from ..operators import training as tr
 from ..operators.joins import stored_lookup
@@ -44,7 +45,7 @@ def _scoring_job(spark: SparkSession, data_dir: str, g: Periodicity, run_date, o
                  model_path: str | None) -> DataFrame:
     pred, _ = score_and_report(scored_window(spark, data_dir, g, run_date), model_for(spark, data_dir, g, run_date, model_path),
                                priors(spark, data_dir, g), read_costs(spark, f"{data_dir.rstrip('/')}/payout_costs.parquet"),
-                               g, output or run_dir(spark, "scoring"))
+                               g, f"{output or run_dir(spark, 'scoring')}/{g.unit}/cutoff={cutoff_of(run_date).isoformat()}")
     return pred.select(*_JOB_COLUMNS)
 
 
@@ -130,6 +131,13 @@ def prior_weight_sensitivity(spark: SparkSession, data_dir: str, run_date=DEFAUL
     return x.withColumn("ratio", F.when(unscaled != 0, F.col("total_ltv") / unscaled))
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Revenue that all existing subscriptions are forecast to bring in each coming month, per country."""
+    parts = [outlook.revenue_outlook(training_rows(subscriptions(spark, data_dir, g), cutoff_of(run_date)), model_for(spark, data_dir, g, run_date),
+                                     priors(spark, data_dir, g), g, cutoff_of(run_date)) for g in (WEEK, MONTH)]
+    return parts[0].unionByName(parts[1])
+
+
 def monthly_prediction_export(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                               output: str | None = None) -> DataFrame:
     """Monthly forecasts in the flat layout, written as semicolon-separated text with a header."""

@@ -8,6 +8,7 @@ period still prunes the scan to that column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import Periodicity, periodicity
-from .versions import latest_parts, latest_version, next_version, read_latest
+from .versions import latest_parts, latest_version, make_folder, next_version, read_latest
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("level", T.IntegerType()), T.StructField("country", T.StringType()),
@@ -59,6 +60,7 @@ _CSV_READ = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "multiLine": "true",
+    "enforceSchema": "false",  # files whose headers differ are an error, not shifted columns
 }
 # What the text of a typed field must look like, besides being convertible.
 _TYPE_PATTERNS = {
@@ -131,13 +133,16 @@ def extract_schema(columns: list[str], g: Periodicity | str | None = None) -> T.
 
 
 def read_extract_text(spark: SparkSession, path: str, g: Periodicity | str, sep: str = ";") -> DataFrame:
-    """A staged extract with declared types and ``bad_fields``, the fields whose text is no value of their type.
+    """A text extract with declared types and ``bad_fields``, the fields whose text is no value of their type.
 
-    Columns go by the header's names. ``bad_fields`` holds (column_name, value)
+    ``path`` is a file or a folder of files, plain or compressed, whoever wrote it; of
+    extracts staged by :func:`write_extract` the newest is read. All files of a folder
+    must have the same header. In files whose lines end in CRLF, a CRLF inside a value is
+    read as one line feed. Columns go by its names in lower case. ``bad_fields`` holds (column_name, value)
     structs; the fields themselves are NULL there. Only an empty field is NULL,
     the text ``NA`` stays a value.
     """
-    raw = normalize_columns(spark.read.options(**_CSV_READ).option("sep", sep).csv(latest_version(spark, path)))
+    raw = normalize_columns(spark.read.options(**_CSV_READ).option("sep", sep).csv(latest_version(spark, path) or path))
     types = {f.name: f.dataType.simpleString() for f in extract_schema(raw.columns, g).fields}
     typed = {c: t for c, t in types.items() if t in _TYPE_PATTERNS}
     good = {c: f"`{c}` RLIKE '{_TYPE_PATTERNS[t]}' AND try_cast(`{c}` AS {t}) IS NOT NULL" for c, t in typed.items()}
@@ -148,7 +153,7 @@ def read_extract_text(spark: SparkSession, path: str, g: Periodicity | str, sep:
 
 
 def read_extract(spark: SparkSession, path: str, g: Periodicity | str, sep: str = ";") -> DataFrame:
-    """The rows of a staged extract whose fields all fit their types, in the internal form."""
+    """The rows of a text extract whose fields all fit their types, in the internal form."""
     return to_subscriptions(read_extract_text(spark, path, g, sep).where("size(bad_fields) = 0").drop("bad_fields"), g)
 
 
@@ -158,16 +163,21 @@ def bad_field_report(text: DataFrame) -> DataFrame:
             .groupBy("tracking_id", "f.column_name", "f.value").agg(F.count("*").alias("rows")))
 
 
-def write_report(df: DataFrame, path: str, sep: str | None = None, partition_by: str | None = None) -> DataFrame:
+def write_report(df: DataFrame, path: str, sep: str | None = None, partition_by: str | None = None,
+                 covers: Iterable[object] = ()) -> DataFrame:
     """Write a report as the next version of ``path`` and return what was written.
 
     With ``sep`` it is delimited text with a header, else Parquet. Partitions of a
     partitioned report are replaced one by one: readers take each from the newest
-    version that has it.
+    version that has it. ``covers`` are partition values that this version replaces
+    even if it has no rows for them.
     """
     spark = df.sparkSession
     w = df.write.partitionBy(partition_by) if partition_by else df.write
     folder = next_version(spark, path)
+    for value in covers:
+        make_folder(spark, f"{folder}/{partition_by}={value}")
+    w = w.mode("append")  # the version's folder may hold such empty partitions
     if sep is None:
         w.parquet(folder)
         return spark.read.schema(df.schema).parquet(folder)

@@ -22,6 +22,12 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in found or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder on the file system that Spark uses for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def _number(path: str) -> int:
     return int(NUMBER.search(path)[1])
 
@@ -32,14 +38,18 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path}/version={max(used, default=0) + 1:08d}"
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all complete versions, oldest first."""
+    return sorted((p.removesuffix("/_SUCCESS") for p in folders(spark, f"{path}/version=*/_SUCCESS")), key=_number)
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete version, or None."""
-    done = [p.removesuffix("/_SUCCESS") for p in folders(spark, f"{path}/version=*/_SUCCESS")]
-    return max(done, key=_number, default=None)
+    return max(complete_versions(spark, path), key=_number, default=None)
 
 
 def latest_parts(spark: SparkSession, path: str, column: str) -> list[str]:
-    """For each value of a partition column its folder in the newest complete version that has it."""
+    """For each value of a partition column its folder, maybe an empty one, in the newest complete version that has it."""
     done = {_number(p) for p in folders(spark, f"{path}/version=*/_SUCCESS")}
     newest: dict[str, str] = {}
     for part in sorted(folders(spark, f"{path}/version=*/{column}=*"), key=_number):

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("weekly_subs", "monthly_subs", "region_priors", "payout_costs", "join_counts",
-          "signups", "billings", "curve_loads")
+          "signups", "billings", "curve_loads", "version_leases")
 
 
 def data_dir(scale: str) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +48,7 @@ def test_saved_model_gives_the_same_forecasts(spark, scratch_dir):
     validation = read_latest(spark, f"{scratch_dir}/month/validation", saved.sparkSession.createDataFrame(
         [], "tracking_id string, reason string, rows long").schema)
     assert validation.count() > 0
-    cube = files.read_report(spark, f"{scratch_dir}/out/cube", rp.format_cube(
+    cube = files.read_report(spark, f"{scratch_dir}/out/month/cutoff=2021-12-26/cube", rp.format_cube(
         rp.payout_fallback(rp.ltv_cube(scoring_queries.forecasts(spark, folder, MONTH), MONTH),
                            report_queries.payout_by_level(spark, folder)), MONTH).schema, sep=",")
     assert cube.count() > 0
@@ -60,6 +63,30 @@ def test_backtest_rerun_replaces_only_its_cutoffs(spark, scratch_dir):
     assert_same(files.read_report(spark, scratch_dir, full.schema, partition_by="cut_off"), expected)
 
 
+def test_backtest_rerun_empties_a_cutoff(spark, scratch_dir):
+    rows = spark.createDataFrame([("2021-12-26", 1), ("2021-11-28", 2)], "cut_off string, prediction int")
+    files.write_report(rows, scratch_dir, partition_by="cut_off")
+    files.write_report(rows.where("prediction = 3"), scratch_dir, partition_by="cut_off", covers=["2021-12-26"])
+    left = files.read_report(spark, scratch_dir, rows.schema, partition_by="cut_off")
+    assert [tuple(r) for r in left.collect()] == [("2021-11-28", 2)]
+
+
+def test_extracts_of_other_systems_are_read(spark, scratch_dir):
+    # Made-up extracts: a plain file, a compressed one with other column order, and a folder with CRLF line ends.
+    os.makedirs(f"{scratch_dir}/folder")
+    with open(f"{scratch_dir}/plain.csv", "w", newline="") as f:
+        f.write('TRACKING_ID;COUNTRY;MONTH01\nt1;NA;1.5\nt2;"a;""b""\nc";\n')
+    with gzip.open(f"{scratch_dir}/other.csv.gz", "wt", newline="") as f:
+        f.write("month01;country;tracking_id\n2.5; DE ;t3\n")
+    for i in range(2):
+        with gzip.open(f"{scratch_dir}/folder/{i}.csv.gz", "wt", newline="") as f:
+            f.write(f'tracking_id;country;month01\r\nf{i};"x\r\ny";{i}\r\n')
+    read = lambda name: sorted((r["tracking_id"], r["country"], r["amounts"][0]) for r in files.read_extract(spark, f"{scratch_dir}/{name}", MONTH).collect())
+    assert read("plain.csv") == [("t1", "NA", 1.5), ("t2", 'a;"b"\nc', None)]
+    assert read("other.csv.gz") == [("t3", " DE ", 2.5)]
+    assert read("folder") == [("f0", "x\ny", 0.0), ("f1", "x\ny", 1.0)]
+
+
 def test_history_replay_holds_each_runs_curves(spark, scratch_dir):
     folder = data_dir("sf0.001")
     subs, priors = common.subscriptions(spark, folder, WEEK), common.priors(spark, folder, WEEK)
