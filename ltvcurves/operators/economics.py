@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PMAX_KEYS: tuple[str, ...] = ("joined_week", "country", "network_operator", "advertiser", "periodicity")

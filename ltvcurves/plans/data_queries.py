@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from ..operators import publish as pb
 from ..session import run_dir
 from ..sources.files import (
     bad_field_report,
+    column_profile,
     read_extract,
     read_extract_text,
     read_table,
+    to_subscriptions,
     to_wide,
     write_extract,
     write_report,
 )
 from .common import DEFAULT_RUN_DATE, cutoff_of, subscriptions, table, training_rows, window_rows
+from .jobs import train_and_save
 
 
 def as_of_split(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -61,6 +65,23 @@ def load_checked_extract(spark: SparkSession, path: str, g: Periodicity | str, o
     return write_report(bad_field_report(text), f"{output}/report")
 
 
+def load_deliveries(spark: SparkSession, paths: dict[str, str], g: Periodicity | str, run_date: str | dt.date, output: str) -> DataFrame:
+    """Load extracts as other systems deliver them, train on all their rows, and report what arrived.
+
+    ``paths`` names each delivery's file or folder. Columns go by name, in any order and
+    case. The rows, the model trained on them and the report are stored under ``output``.
+    Returns one row per delivery and column with its rows, values and their total.
+    """
+    loaded, reports = [], []
+    for name, path in paths.items():
+        rows = read_extract_text(spark, path, g).drop("bad_fields")
+        loaded.append(rows)
+        reports.append(column_profile(rows).select(F.lit(name).alias("delivery"), "*"))
+    accepted = write_report(reduce(DataFrame.unionByName, loaded), f"{output}/accepted")
+    train_and_save(training_rows(to_subscriptions(accepted, g), cutoff_of(run_date)), periodicity(g), cutoff_of(run_date), output)
+    return write_report(reduce(DataFrame.unionByName, reports), f"{output}/report")
+
+
 def stage_extracts(source: DataFrame, g: Periodicity | str, cutoff: dt.date, out_dir: str) -> dict[str, str]:
     """Write a run's training and scoring extracts as gzip semicolon text with lower-case names.
 

@@ -227,6 +227,26 @@ def ledger_run(signups: DataFrame, billings: DataFrame, priors: dict[str, DataFr
     return scored[0].unionByName(scored[1])
 
 
+def corrected_rerun(signups: DataFrame, billings: DataFrame, priors: DataFrame | None, cutoff: dt.date, root: str) -> DataFrame:
+    """Publish a past cut-off's weekly curves again with the bills that arrived late, and compare.
+
+    The first run uses the bills received by the end of the cut-off day, the second all
+    bills charged by then. Returns every curve point that either run published, with both
+    rates. The current table ends with the second run's curves, the history has both.
+    """
+    g, spark = periodicity("week"), signups.sparkSession
+    known_signups, known_bills = known_at(signups, billings, cutoff)
+    charged = billings.where(F.to_date("billed_at") <= F.lit(cutoff))
+    published = []
+    for bills in (known_bills, charged):
+        series = write_report(ledger_series(known_signups, bills, g), f"{root}/extract")
+        pred = sc.predict(window_rows(series, cutoff), tr.train_curves(series, g), priors, g)
+        pb.publish_snapshot(spark, rp.weighted_curves(rp.distinct_curves(rp.final_curves(pred, g), g), g), root, cutoff.isoformat())
+        published.append(pb.read_current(spark, root).select(*pb.curve_key(), *[
+            (F.col("rates") if len(published) == place else F.lit(None).cast("double")).alias(name) for place, name in enumerate(("old_rate", "new_rate"))]))
+    return published[0].unionByName(published[1]).groupBy(*pb.curve_key()).agg(F.max("old_rate").alias("old_rate"), F.max("new_rate").alias("new_rate"))
+
+
 def refresh(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, costs: DataFrame,
             g: Periodicity | str, cutoff: dt.date, root: str) -> DataFrame:
     """One full run for a cut-off; returns the published current curve table.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import MONTH, WEEK, Periodicity
-from ..functions.periods import backtest_cutoffs
+from ..functions.periods import as_date, backtest_cutoffs
 from ..session import run_dir
 from . import jobs
 from .common import DEFAULT_RUN_DATE, cutoff_of, priors, subscriptions, table
+from .incremental import update_models
 from .report_queries import costs
+from .selection import compare_variants
 
 # Default backtest span: 51 weeks back from the cut-off of the default run.
 BACKTEST_TOP_DAY = "2021-12-26"
@@ -41,6 +45,27 @@ def ledger_ltv_run(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE
                            cutoff_of(run_date), output or run_dir(spark, "ledger-run"))
 
 
+def corrected_rerun(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, output: str | None = None) -> DataFrame:
+    """How each weekly curve of a past cut-off changes once late bills have arrived."""
+    return jobs.corrected_rerun(table(spark, data_dir, "signups"), table(spark, data_dir, "billings"), priors(spark, data_dir, WEEK),
+                                cutoff_of(run_date), output or run_dir(spark, "corrected-rerun"))
+
+
+def incremental_training(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, weeks: int = 4, output: str | None = None) -> DataFrame:
+    """Weekly and monthly models brought up to date once a week from what arrived since."""
+    root, last = output or run_dir(spark, "incremental"), cutoff_of(run_date)
+    for back in range(weeks, -1, -1):
+        models = update_models(table(spark, data_dir, "signups"), table(spark, data_dir, "billings"), last - dt.timedelta(weeks=back), root)
+    return models
+
+
+def model_selection(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY, weeks: int = BACKTEST_WEEKS,
+                    observed_until: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Forecast errors of four ways of learning weekly curves, at past cut-offs of the billing ledger."""
+    return compare_variants(table(spark, data_dir, "signups"), table(spark, data_dir, "billings"), priors(spark, data_dir, WEEK),
+                            backtest_cutoffs(top_day, weeks), as_date(observed_until))
+
+
 def weekly_backtest(spark: SparkSession, data_dir: str, top_day=BACKTEST_TOP_DAY, weeks: int = BACKTEST_WEEKS,
                     output: str | None = None) -> DataFrame:
     """Forecast revenue per cut-off, weekly cohort cell and week, cut-offs 28 days apart."""

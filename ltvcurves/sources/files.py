@@ -163,6 +163,21 @@ def bad_field_report(text: DataFrame) -> DataFrame:
             .groupBy("tracking_id", "f.column_name", "f.value").agg(F.count("*").alias("rows")))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """What a table holds, one row per column: column_name, rows, filled (not NULL) and total.
+
+    ``total`` is the sum of a number column and the number of characters of a text
+    column; it is NULL for other types and without values. One pass over the table.
+    """
+    def total(field: T.StructField) -> str:
+        if isinstance(field.dataType, T.NumericType):
+            return f"sum(CAST(`{field.name}` AS DOUBLE))"
+        return f"CAST(sum(length(`{field.name}`)) AS DOUBLE)" if isinstance(field.dataType, T.StringType) else "CAST(NULL AS DOUBLE)"
+
+    columns = [f"named_struct('column_name', '{f.name}', 'rows', count(*), 'filled', count(`{f.name}`), 'total', {total(f)})" for f in df.schema.fields]
+    return df.agg(F.expr(f"array({', '.join(columns)})").alias("columns")).select(F.inline("columns"))
+
+
 def write_report(df: DataFrame, path: str, sep: str | None = None, partition_by: str | None = None,
                  covers: Iterable[object] = ()) -> DataFrame:
     """Write a report as the next version of ``path`` and return what was written.
