@@ -24,7 +24,7 @@ from ltvcurves.llm.texts import Words, scramble, text_slices
 from ltvcurves.session import materialize
 
 FREQUENT = 50_000  # shingles that come last in the common order, the most frequent ones
-PART_BYTES = 80_000_000  # of text whose first shingles make up one part
+PART_BYTES = 40_000_000  # of text whose first shingles make up one part
 SLICE_BYTES = 2_000_000  # of text hashed at once
 GROUP_ROWS = 2_000  # documents searched together; larger groups are searched in pairs of blocks
 PAIRWISE = 2_000  # documents that share one shingle and are compared by signature
@@ -140,7 +140,7 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
             row = np.full(len(sets), -1)
             row[has] = np.arange(len(has))
             bits.append((row, packed[(begin[has] + widths[:i].sum())[:, None] + np.arange(width)]))
-        del rows
+        del packed
         # Of equal sets only the first document takes part.
         order = np.lexsort((sets["doc_id"], sets["size"], sets["print"]))
         new = np.r_[True, (sets["print"][order[1:]] != sets["print"][order[:-1]]) | (sets["size"][order[1:]] != sets["size"][order[:-1]])]
@@ -168,7 +168,7 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
         return pd.DataFrame({"leader": ids[owner[leader]], "doc_id": ids[owner[at]]}).drop_duplicates()
 
     schema = "part long, sets binary, counts binary, values binary, signatures binary"
-    return docs.mapInArrow(send, schema).groupBy("part").applyInPandas(meet, "leader long, doc_id long").distinct()
+    return docs.mapInArrow(send, schema).repartition(parts, "part").groupBy("part").applyInPandas(meet, "leader long, doc_id long").distinct()
 
 
 def search_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+C_LIBRARY = ctypes.CDLL(None)
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -22,7 +24,7 @@ LETTERS_AND_DIGITS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts take about ``max_bytes`` together, or one longer text.
 
-    Memory that Arrow keeps for later is given back at the end, since workers live on.
+    Memory that Arrow and the C library keep for later is given back at the end, since workers live on.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -31,6 +33,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
         for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)], strict=True):
             yield batch.slice(a, b - a)
     pa.default_memory_pool().release_unused()
+    if hasattr(C_LIBRARY, "malloc_trim"):
+        C_LIBRARY.malloc_trim(0)
 
 
 def scramble(h: np.ndarray) -> np.ndarray:
