@@ -164,3 +164,8 @@ def cost_publish(spark: SparkSession, data_dir: str, output: str | None = None)
 def publish_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published curve versions that may be deleted, given how long readers may still hold them."""
     return pb.deletable_versions(table(spark, data_dir, "curve_loads"), table(spark, data_dir, "version_leases"))
+
+
+def publish_by_join_week(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the delivered curve loads by join week; returns what each load changed."""
+    return pb.publish_by_join_week(spark, table(spark, data_dir, "curve_loads"), output or run_dir(spark, "curves-by-week"))

@@ -660,3 +660,13 @@ SELECT v.load_id, v.published_at,
 FROM versions v LEFT JOIN leases l USING (load_id)
 WHERE v.published_at < (SELECT max(loaded_at) FROM curve_loads) AND NOT coalesce(l.endless, false)
   AND coalesce(l.held_until <= (SELECT max(loaded_at) FROM curve_loads), true)"""
+
+PUBLISH_BY_JOIN_WEEK_SQL = f"""
+WITH points AS (SELECT DISTINCT {_CURVE_KEY}, rates, lifetime, loaded_at, load_id FROM curve_loads),
+compared AS (
+  SELECT load_id, joined_week, row_number() OVER w = 1 AS first, lag(rates) OVER w = rates AND lag(lifetime) OVER w = lifetime AS same
+  FROM points WINDOW w AS (PARTITION BY {_CURVE_KEY} ORDER BY loaded_at, load_id)
+)
+SELECT load_id, joined_week, count(*) FILTER (WHERE first) AS added, count(*) FILTER (WHERE NOT first AND NOT same) AS changed,
+       count(*) FILTER (WHERE NOT first AND same) AS unchanged
+FROM compared GROUP BY load_id, joined_week"""

@@ -9,7 +9,6 @@ period still prunes the scan to that column.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,9 +203,9 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType, sep: str |
                 partition_by: str | None = None) -> DataFrame:
     """The newest state of a report written by :func:`write_report`."""
     if partition_by:
-        found = [spark.read.schema(schema).option("basePath", part.rsplit("/", 1)[0]).parquet(part)
-                 for part in latest_parts(spark, path, partition_by)]
-        return reduce(DataFrame.unionByName, found, spark.createDataFrame([], schema))
+        parts = latest_parts(spark, path, partition_by)
+        found = spark.read.schema(schema).option("basePath", path).parquet(*parts) if parts else spark.createDataFrame([], schema)
+        return found.select(*schema.names)
     if sep is None:
         return read_latest(spark, path, schema)
     return spark.read.options(**_CSV_READ).option("sep", sep).schema(schema).csv(latest_version(spark, path))
