@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import MODEL_VERSION, MONTH, SOURCE_DIMS, SUBSCRIPTION_DIMS, WEEK, Periodicity, periodicity
-from ..operators import outlook
+from ..operators import outlook, ranges
 from ..operators import scoring as sc
 from ..operators import training as tr
 from ..operators.joins import stored_lookup
@@ -138,6 +138,14 @@ def revenue_outlook(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     return parts[0].unionByName(parts[1])
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, replicas: int = ranges.REPLICAS,
+                    draws: ranges.Draws = ranges.poisson_draws) -> DataFrame:
+    """Each country's forecast lifetime value with a range, wide where few subscriptions stand behind the curves."""
+    training = training_rows(subscriptions(spark, data_dir, WEEK), cutoff_of(run_date))
+    return ranges.forecast_ranges(training, scored_window(spark, data_dir, WEEK, run_date), forecasts(spark, data_dir, WEEK, run_date),
+                                  priors(spark, data_dir, WEEK), WEEK, replicas=replicas, draws=draws)
+
+
 def monthly_prediction_export(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                               output: str | None = None) -> DataFrame:
     """Monthly forecasts in the flat layout, written as semicolon-separated text with a header."""
