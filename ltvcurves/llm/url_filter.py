@@ -138,13 +138,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     (allow or block). A rule fits its host and all subdomains when the url's path
     starts with the rule's path. Other columns are ignored. A null url, or one
     without ``://``, has an empty host and path. Rules with a null field are
-    ignored; a key listed both ways counts as block. Repeated pages are judged
+    ignored; a key listed both ways counts as block. Of two fitting rules that are
+    equally long, host and path together, the one with the longer host wins. Repeated pages are judged
     each. No pages give no rows, no rules give every page the default.
     """
     rules = rules.where("host is not null and path is not null and verdict is not null").select(
         F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict")
     key = F.concat("host", "path")
     shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect()
+    shapes.sort()  # of equally long keys the last one wins, which has the longer host
     urls = split_url(pages)
     if not shapes:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))

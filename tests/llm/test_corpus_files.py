@@ -102,6 +102,13 @@ def test_longest_url_rule_wins(spark):
     assert filter_urls(pages.where("false"), rules).collect() == []
 
 
+@pytest.mark.parametrize("turn", [1, -1])
+def test_longer_host_wins_among_equally_long_rules(spark, turn):
+    rules = spark.createDataFrame([("a.bc", "/", "allow"), ("bc", "/xy", "block"), ("bc", "/x", "block")][::turn], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://a.bc/xy"), (2, "http://d.bc/xy")], "page_id long, url string")
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in filter_urls(pages, rules).collect()} == {1: ("a.bc/", "allow"), 2: ("bc/xy", "block")}
+
+
 def test_no_key_of_a_large_universe_is_misjudged(spark):
     pages = spark.range(20_000).selectExpr("id AS page_id", "concat('http://h', id, '.example/p') AS url")
     rules = spark.range(0, 20_000, 9).selectExpr("concat('h', id, '.example') AS host", "'/' AS path", "'block' AS verdict")
