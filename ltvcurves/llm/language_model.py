@@ -6,12 +6,13 @@ one context word less, in the end its share of all words. Sequences are known by
 hashes, and no task holds the counts of a whole corpus: texts are hashed in blocks, every
 block sends its distinct sequences to parts by hash, and each part sums them up and
 returns to the blocks the counts of what they asked for. So a frequent sequence costs a
-part no more than one entry for each block.
+part no more than one entry for each block. Words and pairs are counted first. A longer
+sequence can only occur twice if its beginning and its end do, so no others are asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,26 @@ def before(values: np.ndarray, begin: np.ndarray, first: int) -> np.ndarray:
     return shifted
 
 
+def may_repeat(counts: np.ndarray, begin: np.ndarray, n_texts: int) -> np.ndarray:
+    """Whether the sequence one word longer than those counted, ending at each word, can occur more than once."""
+    return (counts > 1) & (before(counts, begin, n_texts) > 1)
+
+
+def look_up(found: Iterator[np.ndarray], answered: np.ndarray, begin: np.ndarray, n_texts: int) -> Iterator[np.ndarray]:
+    """The count of the sequence at each word, for one length after the other; 1 where it was not asked for.
+
+    ``answered`` holds the counts in the order in which :func:`score_documents` asks.
+    """
+    counts = None
+    for length, keys in enumerate(found, 1):
+        asked = may_repeat(counts, begin, n_texts) if length > 2 else np.ones(len(keys), bool)
+        distinct, place = np.unique(keys[asked], return_inverse=True)
+        counts = np.ones(len(keys), np.int64)
+        counts[asked] = answered[:len(distinct)][place]
+        answered = answered[len(distinct):]
+        yield counts
+
+
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """One row per document: doc_id, n_words, log_score (the sum over its words) and perplexity.
 
@@ -107,18 +128,38 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     parts = total // PART_KEYS + 8  # for each length of sequences
     limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
+    def questions(block: int, length: int, found: np.ndarray) -> Iterator[tuple]:
+        """The distinct sequences of a block, in order, for the parts that count them."""
+        keys, counts = np.unique(found, return_counts=True)
+        cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), (length - 1) * parts):
+            if a < b:
+                yield part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the distinct sequences of each block, in order, to the parts that count them."""
+        """Ask for words and pairs."""
         for batch in batches:
             for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for length, found in enumerate(sequences(*unpack_block(*packed), order)):
-                    keys, counts = np.unique(found, return_counts=True)
-                    cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
-                    rows = [(part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b]))
-                            for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), length * parts) if a < b]
-                    columns = list(zip(*rows, strict=True)) or [[]] * len(ENTRIES)
+                for length, found in enumerate(sequences(*unpack_block(*packed), min(order, 2)), 1):
+                    columns = list(zip(*questions(block, length, found), strict=True)) or [[]] * len(ENTRIES)
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRIES, strict=True)], schema=ENTRIES)
 
+    def counts_of(row: pd.Series, answers: pd.DataFrame, longest: int) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
+        """Words, beginnings of texts, and the counts of sequences of up to ``longest`` words of one block."""
+        words, begin = unpack_block(row["sizes"], row["vocabulary"], row["codes"])
+        answered = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])
+        return words, begin, look_up(sequences(words, begin, longest), answered, begin, n_texts)
+
+    def ask_longer(length: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        """Ask for the sequences of ``length`` words that may repeat, given the answers for shorter ones."""
+        def ask(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            words, begin, known = counts_of(block.iloc[0], answers, length - 1)
+            *_, counts = known
+            *_, keys = sequences(words, begin, length)
+            return pd.DataFrame(questions(block["block"].iloc[0], length, keys[may_repeat(counts, begin, n_texts)]), columns=ENTRIES.names)
+
+        return ask
+
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """Sum up the counts of one part's keys over all blocks, and answer each block in the order of its keys."""
         keys = [np.cumsum(restore(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]
@@ -131,22 +172,25 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         """The number of words and the sum of scores of each text of one block."""
         row = block.iloc[0]
         doc_ids, sizes = restore(row["doc_ids"], np.int64), restore(row["sizes"], np.int64)
-        words, begin = unpack_block(row["sizes"], row["vocabulary"], row["codes"])
-        answered = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])
-        context = None
-        for keys in sequences(words, begin, order):
-            distinct, place = np.unique(keys, return_inverse=True)
-            counts, answered = answered[:len(distinct)][place], answered[len(distinct):]
-            if context is None:
-                scores = counts / max(total, 1)
-            else:
-                scores = np.where(counts > 1, counts / before(context, begin, n_texts), BACKOFF * scores)
+        _, begin, known = counts_of(row, answers, order)
+        context = next(known)
+        scores = context / max(total, 1)
+        for counts in known:
+            scores = np.where(counts > 1, counts / before(context, begin, n_texts), BACKOFF * scores)
             context = counts
         text = np.repeat(np.arange(len(sizes)), sizes)
         return pd.DataFrame({"doc_id": doc_ids, "n_words": sizes, "log_score": np.bincount(text, np.log(scores), len(sizes))})
 
-    answers = (blocks.select("block", "sizes", "vocabulary", "codes").mapInArrow(ask, "part long, block long, keys binary, counts binary")
-               .groupBy("part").applyInPandas(count, "part long, block long, counts binary"))
+    def answer(asked: DataFrame) -> DataFrame:
+        return asked.groupBy("part").applyInPandas(count, "part long, block long, counts binary")
+
+    asked = "part long, block long, keys binary, counts binary"
+    texts = blocks.select("block", "sizes", "vocabulary", "codes")
+    answers = answer(texts.mapInArrow(ask, asked))
+    for length in range(3, order + 1):
+        answers = materialize(answers)
+        longer = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(ask_longer(length), asked)
+        answers = answers.unionByName(answer(longer))
     return (blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_words long, log_score double")
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .select("doc_id", "n_words", F.expr("if(n_words > 0, log_score, null)").alias("log_score"),
