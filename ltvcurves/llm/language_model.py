@@ -6,31 +6,33 @@ one context word less, in the end its share of all words. Sequences are known by
 hashes, and no task holds the counts of a whole corpus: texts are hashed in blocks, every
 block sends its distinct sequences to parts by hash, and each part sums them up and
 returns to the blocks the counts of what they asked for. So a frequent sequence costs a
-part no more than one entry for each block.
+part no more than one entry for each block. The blocks themselves lie in the shared
+folder, a file each, and are read where they are needed; only sequences and counts travel.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvcurves.llm.texts import BASE, Words, scramble, text_slices
-from ltvcurves.session import materialize
+from ltvcurves.session import materialize, run_dir
 
 ORDER = 3  # words in the longest sequences that are counted
 BACKOFF = 0.4
 BLOCK_WORDS = 4_000_000
 PART_KEYS = 3_000_000
-BLOCKS = pa.schema([("block", pa.int64()), ("n_words", pa.int64()), ("n_texts", pa.int64()), ("doc_ids", pa.binary()),
-                    ("sizes", pa.binary()), ("vocabulary", pa.binary()), ("codes", pa.binary())])
-ENTRIES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+BLOCKS = pa.schema([("block", pa.string()), ("n_words", pa.int64()), ("n_texts", pa.int64())])
+ENTRIES = pa.schema([("part", pa.int64()), ("block", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -43,8 +45,11 @@ def restore(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def pack_block(number: int, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row of ``BLOCKS`` for doc_ids, numbers of words and word hashes; frequent words get small codes."""
+def write_block(folder: str, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Store doc_ids, numbers of words and word hashes of some texts in a new file; returns its row of ``BLOCKS``.
+
+    Frequent words get small codes. A task that runs again writes files of its own.
+    """
     doc_ids, sizes, words = map(np.concatenate, zip(*texts, strict=True))
     vocabulary, place, counts = np.unique(words, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
@@ -52,15 +57,27 @@ def pack_block(number: int, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray
     codes[order] = np.arange(len(order), dtype=np.uint32)
     # Equally frequent words stay in the order of their hashes, so most differences are small.
     steps = np.diff(vocabulary[order], prepend=np.uint64(0))
-    row = [number, len(words), np.count_nonzero(sizes), *map(squeeze, (doc_ids, sizes, steps, codes[place]))]
+    fields = {"doc_ids": doc_ids, "sizes": sizes, "vocabulary": steps, "codes": codes[place]}
+    store, path = pyarrow.fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    name = f"{uuid.uuid4().hex}.parquet"
+    pyarrow.parquet.write_table(pa.table({k: pa.array([squeeze(v)], pa.binary()) for k, v in fields.items()}), f"{path}/{name}",
+                                filesystem=store, compression="none", use_dictionary=False, write_statistics=False)
+    row = [f"{folder}/{name}", len(words), np.count_nonzero(sizes)]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS, strict=True)], schema=BLOCKS)
 
 
-def unpack_block(sizes: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of a block in order, and the places where texts begin."""
-    n_words = restore(sizes, np.int64)
-    hashes = np.cumsum(restore(vocabulary, np.uint64), dtype=np.uint64)
-    return hashes[restore(codes, np.uint32)], (np.cumsum(n_words) - n_words)[n_words > 0]
+def read_block(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The doc_ids, numbers of words and word hashes of a stored block."""
+    store, path = pyarrow.fs.FileSystem.from_uri(uri)
+    row = pyarrow.parquet.read_table(path, filesystem=store).to_pylist()[0]
+    hashes = np.cumsum(restore(row["vocabulary"], np.uint64), dtype=np.uint64)
+    return restore(row["doc_ids"], np.int64), restore(row["sizes"], np.int64), hashes[restore(row["codes"], np.uint32)]
+
+
+def text_starts(sizes: np.ndarray) -> np.ndarray:
+    """The places of the first words of texts, given their numbers of words."""
+    return (np.cumsum(sizes) - sizes)[sizes > 0]
 
 
 def sequences(words: np.ndarray, begin: np.ndarray, order: int) -> Iterator[np.ndarray]:
@@ -88,34 +105,36 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     scores. Copies of a document count as often as they occur. No documents give no
     rows. A word is judged by up to ``order`` - 1 words before it.
     """
+    folder = run_dir(docs.sparkSession, "language-model")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, texts, held = TaskContext.get().partitionId() << 32, [], 0
+        texts, held = [], 0
         for batch in text_slices(batches, "text"):
             words = Words(batch.column("text"), fold_case=True)
             texts.append((batch.column("doc_id").to_numpy().astype(np.int64), np.diff(np.r_[0, words.ends]), words.hashes))
             held += len(words.hashes)
             if held >= BLOCK_WORDS:
-                yield pack_block(number, texts)
-                number, texts, held = number + 1, [], 0
+                yield write_block(folder, texts)
+                texts, held = [], 0
         if texts:
-            yield pack_block(number, texts)
+            yield write_block(folder, texts)
 
     # Computed once, since the counts that come back must meet the very blocks that asked for them.
-    blocks = materialize(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        pack, "block long, n_words long, n_texts long, doc_ids binary, sizes binary, vocabulary binary, codes binary"))
-    total, n_texts = (int(n or 0) for n in blocks.agg(F.sum("n_words"), F.sum("n_texts")).first())
+    blocks = materialize(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(pack, "block string, n_words long, n_texts long"))
+    n_blocks, total, n_texts = (int(n or 0) for n in blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_texts")).first())
     parts = total // PART_KEYS + 8  # for each length of sequences
     limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the distinct sequences of each block, in order, to the parts that count them."""
+        """Send the distinct sequences of each block, in order, to the parts that count them; one without words asks for nothing."""
         for batch in batches:
-            for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for length, found in enumerate(sequences(*unpack_block(*packed), order)):
+            for block in batch.column("block").to_pylist():
+                _, sizes, words = read_block(block)
+                for length, found in enumerate(sequences(words, text_starts(sizes), order)):
                     keys, counts = np.unique(found, return_counts=True)
                     cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
                     rows = [(part, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(counts[a:b]))
-                            for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), length * parts) if a < b]
+                            for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), length * parts) if a < b or part == 0]
                     columns = list(zip(*rows, strict=True)) or [[]] * len(ENTRIES)
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRIES, strict=True)], schema=ENTRIES)
 
@@ -127,11 +146,10 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         counts = np.bincount(place, np.concatenate([restore(n, np.int64) for n in rows["counts"]])).astype(np.int64)[place]
         return rows[["part", "block"]].assign(counts=[squeeze(n) for n in np.split(counts, ends[:-1])])
 
-    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def score(answers: pd.DataFrame) -> pd.DataFrame:
         """The number of words and the sum of scores of each text of one block."""
-        row = block.iloc[0]
-        doc_ids, sizes = restore(row["doc_ids"], np.int64), restore(row["sizes"], np.int64)
-        words, begin = unpack_block(row["sizes"], row["vocabulary"], row["codes"])
+        doc_ids, sizes, words = read_block(answers["block"].iloc[0])
+        begin = text_starts(sizes)
         answered = np.concatenate([np.zeros(0, np.int64), *(restore(n, np.int64) for n in answers.sort_values("part")["counts"])])
         context = None
         for keys in sequences(words, begin, order):
@@ -145,9 +163,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         text = np.repeat(np.arange(len(sizes)), sizes)
         return pd.DataFrame({"doc_id": doc_ids, "n_words": sizes, "log_score": np.bincount(text, np.log(scores), len(sizes))})
 
-    answers = (blocks.select("block", "sizes", "vocabulary", "codes").mapInArrow(ask, "part long, block long, keys binary, counts binary")
-               .groupBy("part").applyInPandas(count, "part long, block long, counts binary"))
-    return (blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_words long, log_score double")
+    answers = (blocks.select("block").repartition(max(1, n_blocks)).mapInArrow(ask, "part long, block string, keys binary, counts binary")
+               .groupBy("part").applyInPandas(count, "part long, block string, counts binary"))
+    return (answers.groupBy("block").applyInPandas(score, "doc_id long, n_words long, log_score double")
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .select("doc_id", "n_words", F.expr("if(n_words > 0, log_score, null)").alias("log_score"),
                     F.expr("if(n_words > 0, exp(-log_score / n_words), null)").alias("perplexity")))
