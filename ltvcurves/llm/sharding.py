@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from ltvcurves.llm.hilbert import hilbert_index
 from ltvcurves.llm.ordering import running_total
@@ -23,53 +23,58 @@ DIMENSIONS = ("lang", "source", "n_chars")
 RECORD_OVERHEAD = 16  # bytes a stored document takes besides its text
 
 
-def ordinal(df: DataFrame, column: str) -> Column:
-    """An order-preserving long for a number or for the first seven bytes of a text; null sorts first."""
-    if dict(df.dtypes)[column] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
-        value = F.conv(head, 16, 10).cast("long")
-    else:
-        value = F.col(column).cast("long")
-    return F.coalesce(value, F.lit(-1).cast("long"))
+def quantile_cuts(docs: DataFrame, column: str, cells: int) -> list:
+    """At most ``cells`` values, the last ones of nearly equal parts of a column's documents, in order.
 
+    Numbers, dates and times are cut at quantiles from a sketch of fixed size. Spark has
+    none for texts, so their distinct values are counted and ranked.
+    """
+    known = docs.where(F.col(column).isNotNull())
+    if not isinstance(docs.schema[column].dataType, (StringType, BooleanType)):
+        shares = [i / cells for i in range(1, cells)]
+        return sorted(set(known.agg(F.percentile_approx(column, shares, 10_000)).first()[0] or []))
+    counts = known.groupBy(column).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    cell = F.expr(f"before * {cells} div {total}")
+    last = running_total(counts, "n", [column]).groupBy(cell.alias("cell")).agg(F.max(column).alias("value"))
+    return sorted(r["value"] for r in last.collect())[:cells - 1]
 
-def curve_order(docs: DataFrame, dimensions: tuple[str, ...], bits: int) -> DataFrame:
-    """Add ``curve_index``, the document's cell along the Hilbert curve.
 
-    Cut points are quantiles over all documents, gathered as sketches of fixed size.
-    """
-    names = [f"dim_{i}" for i in range(len(dimensions))]
-    docs = docs.withColumns({n: ordinal(docs, d) for n, d in zip(names, dimensions, strict=True)})
-    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    found = docs.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in names]).first()
-    cuts = [np.unique(np.array(found[n] or [], np.int64)) for n in names]
+def grid_cell(column: str, cuts: list) -> Column:
+    """The number of cut points below a value, so that a cut point ends its cell; 0 for null."""
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(column))), F.lit(0)) if cuts else F.lit(0)
+
+
+def curve_order(docs: DataFrame, dimensions: tuple[str, ...], bits: int) -> DataFrame:
+    """Add ``curve_index``, the document's cell along the Hilbert curve."""
+    cells = [grid_cell(d, quantile_cuts(docs, d, 2 ** bits)).alias(f"cell_{i}") for i, d in enumerate(dimensions)]
 
-    def place(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in batches:
-            cells = [np.searchsorted(c, v.to_numpy(np.int64), side="right") for c, v in zip(cuts, columns, strict=True)]
-            yield pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for points in batches:
+            yield pd.Series(hilbert_index(points.to_numpy(), bits))
 
-    return docs.withColumn("curve_index", F.pandas_udf(place, "long")(*names)).drop(*names)
+    return docs.withColumn("curve_index", F.pandas_udf(place, "long")(F.struct(*cells)))
 
 
 def assign_shards(docs: DataFrame, n_shards: int, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = 5,
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: doc_id, the columns to ``keep``, curve_index, shard (from 0) and slot (its place there).
 
-    ``docs`` needs doc_id and the dimensions; other columns are ignored. Shards
+    ``docs`` needs doc_id and the dimensions, which may be numbers, dates, times, texts
+    or booleans; other columns are ignored. Shards
     differ by at most one document, also when most documents share one cell: ties
     on the curve are ordered by doc_id, repeated rows are dealt each. Null metadata
-    sort before all values; texts are compared by their first seven bytes. With
-    fewer documents than shards some shards stay empty; no documents give no rows.
+    share the lowest cell. With fewer documents than shards some shards stay empty; no documents give no rows.
     """
-    narrow = docs.select(*dict.fromkeys(["doc_id", *dimensions, *keep]))
-    placed = curve_order(narrow, dimensions, bits).select("doc_id", *keep, "curve_index", F.lit(1).cast("long").alias("one"))
+    axes, kept = ([f"{kind}_{i}" for i in range(len(names))] for kind, names in (("axis", dimensions), ("kept", keep)))
+    narrow = docs.select("doc_id", *[F.col(c).alias(name) for c, name in zip((*dimensions, *keep), (*axes, *kept), strict=True)])
+    placed = curve_order(narrow, tuple(axes), bits).select("doc_id", *kept, "curve_index", F.lit(1).cast("long").alias("one"))
     ranked = running_total(placed, "one", ["curve_index", "doc_id"])
     total = ranked.count()
     shard = F.expr(f"before * {n_shards} div {max(total, 1)}")
     start = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
     return (ranked.withColumn("shard", shard.cast("int"))
-            .select("doc_id", *keep, "curve_index", "shard", (F.col("before") - start).alias("slot")))
+            .select("doc_id", *[F.col(name).alias(c) for c, name in zip(keep, kept, strict=True)], "curve_index", "shard", (F.col("before") - start).alias("slot")))
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:

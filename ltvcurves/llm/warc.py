@@ -3,12 +3,15 @@
 An archive (``.warc.zst``) begins with a skippable frame that holds a compression
 dictionary, followed by one Zstandard frame for each record. Pages that repeat
 the payload of another page are stored as revisit records that refer to it.
+Archives of other writers are read too, with records of any type and with or
+without a dictionary.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -26,8 +29,9 @@ from ltvcurves.session import materialize, run_dir
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame that holds the dictionary
 ZSTD_FRAME = 0xFD2FB528
 PAGE_URN = "urn:page:"
+GIVEN_URL = "Page-Given-Url"  # header for the url as given, where that is no valid uri; other readers skip it
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_FIELDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
+RECORD_FIELDS = ("record_id string, page_id long, url string, record_type string, refers_to long, payload_digest string, "
                  "payload_bytes long, payload binary, archive string")
 ARROW_TYPES = {"long": pyarrow.int64(), "string": pyarrow.string(), "binary": pyarrow.binary()}
 RECORD_SCHEMA = pyarrow.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, RECORD_FIELDS.split(", "))])
@@ -44,7 +48,8 @@ def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
             f"WARC-Record-ID: <{PAGE_URN}{page_id}>", f"WARC-Date: {captured_at}"]
     if url is not None:
-        head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=~')}")
+        target = quote(url, safe="%:/?#[]@!$&'()*+,;=~")
+        head += [f"WARC-Target-URI: {target}", *([f"{GIVEN_URL}: {quote(url)}"] if target != url else [])]
     if refers_to is not None:
         head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{PAGE_URN}{refers_to}>"]
     head += [f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http;msgtype=response",
@@ -62,26 +67,54 @@ def header_fields(lines: list[bytes]) -> dict[str, str]:
     return fields
 
 
+def http_length(head: bytes) -> int | None:
+    """The payload's length that a HTTP header states; None if it states none, or one of an encoded transfer."""
+    if re.search(rb"(?im)^transfer-encoding:", head):
+        return None
+    stated = re.search(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$", head)
+    return int(stated[1]) if stated else None
+
+
+def page_number(record_id: str | None) -> int | None:
+    """The page_id in a record id of this module; None for the ids of other writers."""
+    number = (record_id or "").removeprefix(PAGE_URN)
+    return int(number) if record_id != number and re.fullmatch(r"-?\d+", number) else None
+
+
 def decode_record(record: bytes) -> dict:
-    """The fields of one record; raises ValueError when header, length or digest is wrong."""
+    """The fields of one record; raises ValueError when header, length or digest is wrong.
+
+    Records of HTTP messages have the message's body as payload, others their whole
+    block. A revisit has none, and its length is the stated one, or null. SHA-1 digests
+    are checked; where a record has none, it is computed.
+    """
     head, blank, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
     if not blank or version not in (b"WARC/1.0", b"WARC/1.1"):
         raise ValueError(f"not a WARC record: {record[:40]!r}")
     fields = header_fields(lines)
-    length = int(fields["content-length"])
+    if missing := {"warc-record-id", "warc-type", "content-length"} - fields.keys():
+        raise ValueError(f"a record without {', '.join(sorted(missing))}: {record[:80]!r}")
+    record_id, length = fields["warc-record-id"].strip("<>"), int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{fields['warc-record-id']}: the block is not {length} bytes long")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(header_fields(http.split(b"\r\n")[1:])["content-length"])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
+        raise ValueError(f"{record_id}: the block is not {length} bytes long")
+    payload, size = rest[:length], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = http_length(http)
     revisit = fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != size or payload_digest(payload) != digest):
-        raise ValueError(f"{fields['warc-record-id']}: the payload does not fit its length or digest")
-    page = lambda name: int(fields[name].strip("<>").removeprefix(PAGE_URN))
-    return {"page_id": page("warc-record-id"), "url": unquote(fields["warc-target-uri"]) if "warc-target-uri" in fields else None,
-            "record_type": fields["warc-type"], "refers_to": page("warc-refers-to") if revisit else None,
-            "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else payload}
+    kind, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if not revisit:
+        if size not in (None, len(payload)) and "warc-truncated" not in fields:
+            raise ValueError(f"{record_id}: the payload is not {size} bytes long")
+        size, found = len(payload), payload_digest(payload)
+        if kind.lower() == "sha1" and digest.upper() != found:
+            raise ValueError(f"{record_id}: the payload does not fit its digest")
+        digest = found
+    url = unquote(fields[GIVEN_URL.lower()]) if GIVEN_URL.lower() in fields else fields.get("warc-target-uri")
+    return {"record_id": record_id, "page_id": page_number(record_id), "url": url, "record_type": fields["warc-type"],
+            "refers_to": page_number(fields.get("warc-refers-to", "").strip("<>")), "payload_digest": digest or None,
+            "payload_bytes": size, "payload": None if revisit else payload}
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -114,16 +147,18 @@ def write_archive(out: BinaryIO, records: Iterator[bytes], sample_bytes: int = 4
 
 def read_archive(stream: BinaryIO, chunk_bytes: int = 1 << 20) -> Iterator[dict]:
     """The records of one archive, one frame at a time, each validated."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != DICTIONARY_FRAME:
-        raise ValueError("the archive does not begin with a dictionary frame")
-    dictionary = stream.read(size)
-    if len(dictionary) != size:
-        raise ValueError("the dictionary frame is cut short")
+    start, dictionary = stream.read(8), b""
+    magic, size = struct.unpack("<II", start.ljust(8, b"\0"))
+    if magic == DICTIONARY_FRAME:
+        start, dictionary = b"", stream.read(size)
+        if len(dictionary) != size:
+            raise ValueError("the dictionary frame is cut short")
+    elif magic != ZSTD_FRAME:
+        raise ValueError("the archive begins with neither a dictionary frame nor a record")
     if dictionary[:4] == struct.pack("<I", ZSTD_FRAME):
         dictionary = zstandard.decompress(dictionary)
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-    rest = stream.read(chunk_bytes)
+    rest = start + stream.read(chunk_bytes)
     while rest:
         frame, parts = decompressor.decompressobj(), []
         while True:
@@ -168,7 +203,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_by
         store, folder = pyarrow.fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
         name = f"pages-{uuid.uuid4().hex}.warc.zst"
-        with store.open_output_stream(f"{folder}/{name}") as out:
+        with store.open_output_stream(f"{folder}/{name}", compression=None) as out:
             count = write_archive(out, (r for part in ([head], records) for r in part))
         yield pyarrow.RecordBatch.from_pydict({"archive": [f"{path}/{name}"], "n_records": [count]})
 
@@ -184,11 +219,11 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for uri in batch.column(0).to_pylist():
                 store, file = pyarrow.fs.FileSystem.from_uri(uri)
-                with store.open_input_stream(file) as stream:
+                with store.open_input_stream(file, compression=None) as stream:
                     rows, size = [], 0
                     for record in read_archive(stream):
                         rows.append(record | {"archive": uri})
-                        size += record["payload_bytes"]
+                        size += len(record["payload"] or b"")
                         if size > 8_000_000 or len(rows) == 5_000:
                             yield pyarrow.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
                             rows, size = [], 0

@@ -8,6 +8,8 @@ import struct
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ltvcurves.llm import warc
@@ -56,10 +58,31 @@ def test_shards_differ_by_one_row_at_most(spark, scratch_dir, n_shards):
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 23
 
 
+def test_shards_of_one_dimension_follow_its_order(spark):
+    # Texts with a long common beginning, fractions, dates, numbers and booleans, each in an order unlike that of doc_id.
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "id * 7 % 400 AS number", "id * 7 % 400 / 400D AS fraction", "date_add(DATE'2024-01-01', int(id * 7 % 400)) AS day",
+        "concat('www.example', lpad(id * 7 % 400, 3, '0')) AS name", "id * 7 % 400 >= 200 AS flag", "1 AS part", "2 AS before")
+    for dimension in ("number", "fraction", "day", "name", "flag"):
+        rows = assign_shards(docs, 2, (dimension,), keep=("part", "before", "number")).collect()
+        assert {r["shard"] for r in rows if r["number"] < 190} == {0} and {r["shard"] for r in rows if r["number"] >= 210} == {1}
+        assert {(r["part"], r["before"]) for r in rows} == {(1, 2)}
+
+
+def test_two_fractions_spread_over_the_grid(spark):
+    docs = spark.range(1_024).selectExpr("id AS doc_id", "id % 32 / 32D AS x", "id div 32 / 32D AS y")
+    shards = assign_shards(docs, 4, ("x", "y")).join(docs, "doc_id").groupBy("shard").agg(
+        (F.max("x") - F.min("x")).alias("x"), (F.max("y") - F.min("y")).alias("y")).collect()
+    assert all(max(r["x"], r["y"]) <= 0.55 for r in shards)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame(ODD_PAGES * 1 + [(i, f"http://d.example/{i}", f"page {i} " * 50, "?") for i in range(10, 60)], PAGES)
     archives = warc.write_archives(pages, f"file://{scratch_dir}/warc", "2024-01-01T00:00:00Z")
     got = {r["page_id"]: r for r in warc.read_archives(archives).collect()}
+    for file in os.listdir(f"{scratch_dir}/warc"):
+        with open(f"{scratch_dir}/warc/{file}", "rb") as stream:
+            assert stream.read(4) == struct.pack("<I", warc.DICTIONARY_FRAME)
     first = {}
     for page in sorted(pages.collect()):
         record, html = got[page["page_id"]], page["html"] or ""
@@ -72,6 +95,31 @@ def test_archives_round_trip(spark, scratch_dir):
     assert warc.read_archives(empty).collect() == []
 
 
+@pytest.mark.parametrize("url", ["http://a.example/%20x?q='1'", "http://a.example/ é%", " http://a.example/ "])
+def test_urls_are_stored_as_given(url):
+    record = warc.encode_record(1, url, b"", None, "2024-01-01T00:00:00Z")
+    assert warc.decode_record(record)["url"] == url
+    assert (f"WARC-Target-URI: {url}\r\n".encode() in record) == (" " not in url)
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    # Made-up records of several types, compressed without a dictionary.
+    def record(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", f"Content-Length: {len(block)}", *more]
+        return zstandard.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    with open(f"{scratch_dir}/other.warc.zst", "wb") as out:
+        out.write(record("warcinfo", b"software: made up\r\n") + record("metadata", b"") + record("request", b"GET / HTTP/1.1\r\n\r\n", http)
+                  + record("response", b"HTTP/1.1 200\r\nodd line\r\nTransfer-Encoding: chunked\r\nContent-Length: 99\r\n\r\n1\r\nx\r\n0\r\n\r\n", http)
+                  + record("revisit", b"", "WARC-Refers-To: <urn:uuid:response>"))
+    archives = spark.createDataFrame([(f"file://{scratch_dir}/other.warc.zst",)], "archive string")
+    got = {r["record_type"]: r for r in warc.read_archives(archives).collect()}
+    assert {k: r["payload_bytes"] for k, r in got.items()} == {"warcinfo": 19, "metadata": 0, "request": 0, "response": 11, "revisit": None}
+    assert all(r["page_id"] is None and r["record_id"] == f"urn:uuid:{k}" for k, r in got.items())
+    assert got["response"]["payload_digest"] == warc.payload_digest(b"1\r\nx\r\n0\r\n\r\n")
+
+
 def test_damaged_archives_are_refused():
     out = io.BytesIO()
     records = [warc.encode_record(i, None, b"payload %d" % i, None, "2024-01-01T00:00:00Z") for i in range(3)]
