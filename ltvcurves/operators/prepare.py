@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import Periodicity, periodicity
+from ..functions.fingerprints import row_fingerprint
 from ..functions.periods import billing_period, iso_week_code, month_code, scoring_window
 
 
@@ -46,13 +47,13 @@ def validate_subscriptions(subs: DataFrame, g: Periodicity | str, id_col: str =
     ``missing_key`` (join period or country is NULL) and, for weekly data,
     ``week_mismatch`` (the join-week label is not the ISO week of the join
     date). ``rows`` counts the id's rows showing the reason (all its rows for
-    the id reasons). One shuffle by id with partial aggregation.
+    the id reasons). One shuffle by id of counts and row fingerprints, not of rows.
     """
     g = periodicity(g)
-    others = [c for c in subs.columns if c != id_col]
+    mark = row_fingerprint(subs, [c for c in subs.columns if c != id_col])
     missing = F.col(g.joined_col).isNull() | F.col("country").isNull()
-    checks = [F.count(F.lit(1)).alias("n"), F.min(F.struct(*others)).alias("lo"),
-              F.max(F.struct(*others)).alias("hi"), F.count_if(missing).alias("missing")]
+    checks = [F.count(F.lit(1)).alias("n"), F.min(mark).alias("lo"), F.max(mark).alias("hi"),
+              F.count_if(missing).alias("missing")]
     if g.unit == "week":
         bad_week = F.col("joined_date").isNotNull() & (F.col("joined_week") != iso_week_code("joined_date"))
         checks.append(F.count_if(F.coalesce(bad_week, F.lit(False))).alias("week"))

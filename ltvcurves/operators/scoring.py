@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LEVEL_KEYS, LEVELS, SOURCE_DIMS, Periodicity, periodicity
+from ..functions.fingerprints import row_fingerprint
 from .joins import join_on, stored_lookup
 
 SOURCES = (0, *LEVELS)
@@ -28,24 +29,22 @@ SOURCES = (0, *LEVELS)
 def unique_rows(rows: DataFrame, by: Sequence[str] = (), id_col: str = "tracking_id") -> DataFrame:
     """Keep one row per id: exact repeats count once, an id on differing rows is left out.
 
-    One shuffle by id; the smallest and largest full row of each id are
-    compared, which tells "all copies identical" apart from "conflicting".
+    One shuffle by id of one full row each; the smallest and largest fingerprint of
+    an id's rows tell "all copies identical" apart from "conflicting".
     """
     by = list(by)
     others = [c for c in rows.columns if c not in (*by, id_col)]
-    grouped = rows.groupBy(*by, id_col).agg(
-        F.min(F.struct(*others)).alias("lo"), F.max(F.struct(*others)).alias("hi"))
-    return grouped.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*by, id_col, "lo.*")
+    mark = row_fingerprint(rows, others)
+    grouped = rows.groupBy(*by, id_col).agg(F.first(F.struct(*others)).alias("row"), F.min(mark).alias("lo"), F.max(mark).alias("hi"))
+    return grouped.where("lo = hi").select(*by, id_col, "row.*")
 
 
 def conflicting_ids(rows: DataFrame, by: Sequence[str] = (), id_col: str = "tracking_id") -> DataFrame:
     """Ids left out by :func:`unique_rows`, with the number of rows they had."""
     by = list(by)
-    others = [c for c in rows.columns if c not in (*by, id_col)]
-    grouped = rows.groupBy(*by, id_col).agg(
-        F.min(F.struct(*others)).alias("lo"), F.max(F.struct(*others)).alias("hi"),
-        F.count(F.lit(1)).alias("rows"))
-    return grouped.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*by, id_col, "rows")
+    mark = row_fingerprint(rows, [c for c in rows.columns if c not in (*by, id_col)])
+    grouped = rows.groupBy(*by, id_col).agg(F.min(mark).alias("lo"), F.max(mark).alias("hi"), F.count(F.lit(1)).alias("rows"))
+    return grouped.where("lo <> hi").select(*by, id_col, "rows")
 
 
 def _curve_arrays(long: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
