@@ -72,13 +72,11 @@ def load_deliveries(spark: SparkSession, paths: dict[str, str], g: Periodicity |
     case. The rows, the model trained on them and the report are stored under ``output``.
     Returns one row per delivery and column with its rows, values and their total.
     """
-    loaded, reports = [], []
-    for name, path in paths.items():
-        rows = read_extract_text(spark, path, g).drop("bad_fields")
-        loaded.append(rows)
-        reports.append(column_profile(rows).select(F.lit(name).alias("delivery"), "*"))
-    accepted = write_report(reduce(DataFrame.unionByName, loaded), f"{output}/accepted")
-    train_and_save(training_rows(to_subscriptions(accepted, g), cutoff_of(run_date)), periodicity(g), cutoff_of(run_date), output)
+    loaded = [read_extract_text(spark, path, g).drop("bad_fields").withColumn("delivery", F.lit(name)) for name, path in paths.items()]
+    accepted = write_report(reduce(DataFrame.unionByName, loaded), f"{output}/accepted", partition_by="delivery")
+    rows = accepted.drop("delivery")
+    train_and_save(training_rows(to_subscriptions(rows, g), cutoff_of(run_date)), periodicity(g), cutoff_of(run_date), output)
+    reports = [column_profile(accepted.where(F.col("delivery") == name).drop("delivery")).select(F.lit(name).alias("delivery"), "*") for name in paths]
     return write_report(reduce(DataFrame.unionByName, reports), f"{output}/report")
 
 

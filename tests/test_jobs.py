@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 
@@ -147,3 +148,19 @@ def test_prior_weight_moves_forecasts_between_sources(spark):
     assert same["total_ltv"].sum() == pytest.approx(plain["ltv"].sum()) and len(same) == len(plain)
     assert same["ratio"].dropna().tolist() == pytest.approx([1.0] * same["ratio"].notna().sum())
     assert sorted(got["factor"].unique()) == [0.0, 0.5, 1.0, 2.0, 10.0]
+
+
+@pytest.mark.parametrize("text", ["plain", "line\nbreak; \"quoted\""])
+def test_one_compressed_file_is_read_in_many_tasks(spark, scratch_dir, text):
+    rows = [(f"t{i}", text, float(i)) for i in range(2_000)]  # made up for the test
+    path = f"{scratch_dir}/extract.csv.gz"
+    with gzip.open(path, "wt", newline="") as out:
+        csv.writer(out, delimiter=";", lineterminator="\n").writerows([("tracking_id", "country", "month01"), *rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = files.read_extract_text(spark, path, MONTH).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["tracking_id"], r["country"], r["month01"]) for r in got) == sorted(rows)
+    assert len({r["task"] for r in got}) > 1
