@@ -105,14 +105,14 @@ def backtest_accuracy(pred: DataFrame, g: Periodicity | str) -> DataFrame:
     compared; ``ratio`` is forecast over actual, NULL when actual is 0.
     """
     g = periodicity(g)
-    idx = f"sequence(1, {g.horizon - 1})"
+    # Forecasts are an argument of zip_with, so each row's are computed once and not once per period.
+    later = f"slice(amounts, 2, {g.horizon - 1})"
+    compared = f"zip_with({later}, slice(forecast, 2, {g.horizon - 1}), (a, f) -> CASE WHEN a IS NOT NULL THEN f END)"
     per_row = pred.select(
         CUTOFF, "country",
-        F.expr(f"size(filter({idx}, i -> amounts[i] IS NOT NULL))").alias("pairs"),
-        F.expr(f"aggregate(filter({idx}, i -> amounts[i] IS NOT NULL), 0.0D, (acc, i) -> acc + amounts[i])")
-        .alias("actual"),
-        F.expr(f"aggregate(filter({idx}, i -> amounts[i] IS NOT NULL), 0.0D, (acc, i) -> acc + forecast[i])")
-        .alias("forecast"),
+        F.expr(f"size(array_compact({later}))").alias("pairs"),
+        F.expr(f"aggregate({later}, 0.0D, (acc, a) -> acc + coalesce(a, 0.0D))").alias("actual"),
+        F.expr(f"aggregate({compared}, 0.0D, (acc, f) -> acc + coalesce(f, 0.0D))").alias("forecast"),
     )
     out = per_row.groupBy(CUTOFF, "country").agg(
         F.sum("pairs").cast("long").alias("pairs"), F.sum("actual").alias("actual"),

@@ -164,3 +164,11 @@ def test_one_compressed_file_is_read_in_many_tasks(spark, scratch_dir, text):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted((r["tracking_id"], r["country"], r["month01"]) for r in got) == sorted(rows)
     assert len({r["task"] for r in got}) > 1
+
+
+def test_accuracy_computes_each_forecast_once(spark):
+    """A forecast inside the loop over periods would be computed again for each of them."""
+    pred = spark.createDataFrame([("2021-01-03", "IT", [1.0, None, 3.0, 4.0])], "cut_off string, country string, amounts array<double>")
+    got = jobs.backtest_accuracy(pred.withColumn("forecast", F.transform("amounts", lambda x: F.coalesce(x, F.lit(9.0)) * 2)), WEEK)
+    assert "+ transform(" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r)[2:] for r in got.collect()] == [(2, 7.0, 14.0, 2.0)]
