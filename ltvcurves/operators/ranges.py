@@ -70,6 +70,33 @@ def eligible_periods(joined: np.ndarray, newest: np.ndarray, g: Periodicity) ->
     return (age >= period) & ((period > g.near) | (age <= period + g.recency))
 
 
+def single_series_sums(rows: pd.DataFrame, facts: pd.Series, g: Periodicity, draws: Draws, replicas: int) -> tuple[np.ndarray, np.ndarray]:
+    """Survival, number and volume summed over cohorts of one series each, and which replicas keep the key.
+
+    Such a cohort has the same means in every replica that draws it, so all cohorts are summed
+    at once. The first amount must not be 0, since what replaces it differs between replicas.
+    """
+    newest, first_period = (np.asarray(facts[c]) for c in ("newest", "first_period"))
+    sums, kept = np.zeros((3, replicas, g.horizon - 1)), np.zeros(replicas, bool)
+    for a in range(0, len(rows), CHUNK):
+        part = rows.iloc[a:a + CHUNK]
+        means, joined = np.stack(part["amounts"]).astype(np.float64), part["joined"].to_numpy(np.int64)
+        drawn = draws(part["id"].to_numpy(), part["copies"].to_numpy(), replicas)
+        unbroken = np.logical_and.accumulate(~np.isnan(means) & (means != 0), axis=1)[:, :-1] & ~np.isnan(means[:, 1:])
+        survival = np.divide(means[:, 1:], means[:, :1], out=np.zeros(unbroken.shape), where=unbroken)
+        for label in np.unique(newest):
+            own = np.flatnonzero(newest == label)
+            may_feed = eligible_periods(joined, label, g)
+            times = drawn[:, own].T
+            there = (times > 0).astype(np.float64)
+            sums[0, own] += there @ (survival * may_feed)
+            sums[1, own] += there @ (unbroken & may_feed).astype(np.float64)
+            sums[2, own] += (times * ~np.isnan(means[:, 0])) @ may_feed.astype(np.float64)
+            fed = there @ may_feed.astype(np.float64) > 0
+            kept[own] |= fed[np.arange(len(own)), first_period[own]] & (first_period[own] >= 0)
+    return sums, kept
+
+
 def pack(values: np.ndarray) -> bytes:
     return values.astype(np.float32).tobytes()
 
@@ -141,8 +168,10 @@ def redrawn_curves(series: DataFrame, scored: DataFrame, g: Periodicity, draws:
     def add_cohorts(rows: pd.DataFrame) -> pd.DataFrame:
         level = int(rows["level"].iloc[0])
         newest, mean_first, first_period = (np.asarray(facts[level][c]) for c in ("newest", "mean_first", "first_period"))
+        alone = ~rows["joined"].duplicated(keep=False).to_numpy() & (np.array([a[0] for a in rows["amounts"]], np.float64) != 0)
+        (survival, number, volume), kept = single_series_sums(rows[alone], facts[level], g, draws, replicas)
+        rows, key = rows[~alone], rows["key"].iloc[0]
         group, joined = pd.factorize(rows["joined"])
-        survival, number, volume, kept = np.zeros(shape), np.zeros(shape), np.zeros(shape), np.zeros(replicas, bool)
         for cohort, label in enumerate(joined):
             own = rows[group == cohort]
             sums = redrawn_sums(own, np.zeros(len(own), np.int64), sums_and_counts(np.stack(own["amounts"]).astype(np.float64)), draws, replicas)[0]
@@ -156,7 +185,7 @@ def redrawn_curves(series: DataFrame, scored: DataFrame, g: Periodicity, draws:
             number += known
             volume += may_feed * seen[:, :1]
             kept |= may_feed[np.arange(replicas), first_period] & (first_period >= 0)
-        return pd.DataFrame({"level": [level], "key": [rows["key"].iloc[0]], "sums": [pack(np.stack([survival, number, volume]))], "kept": [pack(kept)]})
+        return pd.DataFrame({"level": [level], "key": [key], "sums": [pack(np.stack([survival, number, volume]))], "kept": [pack(kept)]})
 
     def finish(parts: pd.DataFrame) -> pd.DataFrame:
         survival, number, volume = sum(unpack(s, 3, *shape) for s in parts["sums"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,19 @@ def test_draws_are_poisson():
         drawn = ranges.poisson_draws(ids, np.full(len(ids), mean), 50)
         assert drawn.mean() == pytest.approx(mean, rel=0.01) and drawn.var() == pytest.approx(mean, rel=0.03)
         assert abs(np.corrcoef(drawn[:, 0], drawn[:, 1])[0, 1]) < 0.06
+
+
+def test_cohorts_of_one_series_are_summed_at_once():
+    amounts = np.full((3, WEEK.horizon), 1.0)  # made-up revenue: one series unbroken, one with a gap, one without a first payment
+    amounts[:, 0], amounts[1, 4] = (2.0, 4.0, np.nan), np.nan
+    rows = pd.DataFrame({"id": [0, 1, 2], "copies": 1, "joined": [202101, 202110, 202120], "amounts": list(amounts)})
+    drawn, newest = np.array([[1, 0], [2, 1], [3, 1]]), np.array([202130, 202112])
+    facts = pd.Series({"newest": newest, "first_period": np.array([0, 0])})
+    (survival, number, volume), kept = ranges.single_series_sums(rows, facts, WEEK, lambda ids, copies, replicas: drawn, 2)
+    for replica in range(2):
+        feeds = np.array([ranges.eligible_periods(np.int64(j), newest[replica], WEEK) for j in rows["joined"]]) & (drawn[:, [replica]] > 0)
+        known = feeds & np.array([[True] * 51, [True] * 3 + [False] * 48, [False] * 51])
+        assert survival[replica] == pytest.approx(known[0] * 0.5 + known[1] * 0.25)
+        assert number[replica] == pytest.approx(known.sum(axis=0))
+        assert volume[replica] == pytest.approx(feeds[0] * drawn[0, replica] + feeds[1] * drawn[1, replica])
+        assert kept[replica] == feeds[:, 0].any()
