@@ -145,9 +145,8 @@ def first_eligible_period(age: Column, g: Periodicity) -> Column:
 
 
 def first_bad_period(adjusted: str, horizon: int) -> Column:
-    """1-based position of the first NULL or zero mean in ``adjusted``, 0 when there is none."""
-    flags = ", ".join(f"coalesce({adjusted}[{i}] = 0, true)" for i in range(horizon))
-    return F.expr(f"CAST(array_position(array({flags}), true) AS INT)")
+    """1-based position of the first NULL or zero among the ``horizon`` means in ``adjusted``, 0 when there is none."""
+    return F.expr(f"CAST(array_position(transform(slice({adjusted}, 1, {horizon}), _mean -> coalesce(_mean = 0, true)), true) AS INT)")
 
 
 def survival_chain(adjusted: str, first: str, bad: str, horizon: int) -> Column:
@@ -157,15 +156,13 @@ def survival_chain(adjusted: str, first: str, bad: str, horizon: int) -> Column:
     :func:`first_bad_period`. The product telescopes to ``mean(p) / mean(1)``
     while every earlier mean is non-NULL and non-zero; after the first bad
     mean every survival is NULL. A zero mean itself still gives survival 0.
-    Built element by element (no lambda), so each input is read once per row.
+    Only the means up to the first bad one are divided. One expression per period
+    would make a method too long for the JVM to compile.
     """
-    # Inside the guard every earlier mean, the first included, is non-NULL and non-zero,
-    # so the division cannot fail.
-    items = ["1.0D"] + [
-        f"CASE WHEN ({bad} = 0 OR {bad} >= {p}) AND {adjusted}[{p - 1}] IS NOT NULL "
-        f"THEN {adjusted}[{p - 1}] / {first} END"
-        for p in range(2, horizon + 1)]
-    return F.expr(f"array({', '.join(items)})")
+    # The first mean is a divisor only when it is not the bad one, so the division cannot fail.
+    unbroken = f"slice({adjusted}, 2, CASE WHEN {bad} = 0 THEN {horizon - 1} ELSE {bad} - 1 END)"
+    broken = f"array_repeat(CAST(NULL AS DOUBLE), CASE WHEN {bad} = 0 THEN 0 ELSE {horizon} - {bad} END)"
+    return F.expr(f"concat(array(1.0D), transform({unbroken}, _mean -> _mean / {first}), {broken})")
 
 
 def direct_survival(adjusted: str, first: str, horizon: int) -> Column:

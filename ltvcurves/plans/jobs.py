@@ -5,9 +5,8 @@ and publishes the weighted curves. A backtest does the same for many past
 cut-offs in a single Spark plan: the cut-off date is an extra grouping key
 of training and scoring, so the subscription table is scanned once however
 many cut-offs there are. Subscription rows are first reduced to finest
-cohorts per newest cut-off they reach; only those small rows are fanned out
-to the cut-offs they belong to, so no result can see rows joined after its
-cut-off.
+cohorts per newest cut-off they reach; each of those small rows names the
+cut-offs it belongs to, so no result can see rows joined after its cut-off.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from ..operators import publish as pb
 from ..operators import reports as rp
 from ..operators import scoring as sc
 from ..operators import training as tr
+from ..operators.cutoff_curves import cutoff_curves
 from ..operators.prepare import known_at, ledger_series, validate_subscriptions
 from ..session import materialize
 from ..sources.files import load_model, save_model, write_report
@@ -39,15 +39,14 @@ def _cutoff_index(top: dt.date) -> Column:
 
 
 def backtest_cohorts(subs: DataFrame, g: Periodicity | str, cutoffs: Sequence[dt.date]) -> DataFrame:
-    """Cohort tables of every cut-off at once, keyed by ``cut_off``.
+    """Cohorts with their means, each with the cut-offs it serves: places ``first_run`` to ``last_run``, newest first.
 
     A row feeds every cut-off on or after its join date: the newest
     ``k + 1`` cut-offs, where ``k`` (its bucket) follows from the join date.
     Rows are summed per level cohort and bucket; a cohort's table for
     cut-off ``i`` is the sum over its buckets ``>= i``, taken as a running
     sum over the cohort's few buckets (newest first). Each such version is
-    turned into means and only then copied to the cut-offs it serves, so the
-    fan-out carries narrow rows and never re-aggregates.
+    turned into means once, however many cut-offs it serves.
     """
     g = periodicity(g)
     top, n = max(cutoffs), len(cutoffs)
@@ -58,13 +57,10 @@ def backtest_cohorts(subs: DataFrame, g: Periodicity | str, cutoffs: Sequence[dt
     running = cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = ["n", *tr.sum_columns(g)]
     versions = sums.select(
-        "level", *tr.KEYS, g.joined_col, "_last",
-        F.coalesce(F.lead("_last").over(cohort), F.lit(-1)).alias("_prev"),
+        "level", *tr.KEYS, g.joined_col, F.col("_last").alias("last_run"),
+        (F.coalesce(F.lead("_last").over(cohort), F.lit(-1)) + 1).alias("first_run"),
         *[F.sum(c).over(running).alias(c) for c in cols])
-    versions = tr.with_means(versions.withColumnRenamed("_last", "_hi"), g, by=["_hi", "_prev"])
-    fanned = versions.withColumn("_i", F.explode_outer(F.sequence(F.col("_prev") + 1, F.col("_hi"))))
-    return fanned.select(F.date_sub(F.lit(top), F.col("_i") * SPACING_DAYS).alias(CUTOFF),
-                         "level", *tr.KEYS, g.joined_col, "n", "means")
+    return tr.with_means(versions, g, by=["first_run", "last_run"])
 
 
 def backtest_windows(subs: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
@@ -79,7 +75,8 @@ def backtest_forecasts(subs: DataFrame, priors: DataFrame | None, g: Periodicity
                        cutoffs: Sequence[dt.date]) -> DataFrame:
     """Forecasts of every cut-off's scoring window, each from the model of its own cut-off."""
     g = periodicity(g)
-    model = tr.train_curves_from_cohorts(backtest_cohorts(subs, g, cutoffs), g, by=[CUTOFF])
+    newest_first = [max(cutoffs) - dt.timedelta(days=SPACING_DAYS * i) for i in range(len(cutoffs))]
+    model = cutoff_curves(backtest_cohorts(subs, g, cutoffs), g, newest_first, CUTOFF)
     return sc.predict(backtest_windows(subs, cutoffs), model, priors, g, by=[CUTOFF])
 
 
