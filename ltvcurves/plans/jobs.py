@@ -25,7 +25,7 @@ from ..operators import scoring as sc
 from ..operators import training as tr
 from ..operators.cutoff_curves import cutoff_curves
 from ..operators.prepare import known_at, ledger_series, validate_subscriptions
-from ..session import materialize
+from ..session import run_dir
 from ..sources.files import load_model, save_model, write_report
 from .common import training_rows, window_rows
 
@@ -130,26 +130,25 @@ def backtest_error_by_period(pred: DataFrame, g: Periodicity | str) -> DataFrame
 
 def backtest_curves(subs: DataFrame, priors: DataFrame | None, g: Periodicity | str,
                     cutoffs: Sequence[dt.date]) -> DataFrame:
-    """The weighted curves each cut-off's run would publish, keyed by ``cut_off``."""
+    """The distinct curves each cut-off's run would publish, keyed by ``cut_off``, one row per curve."""
     g = periodicity(g)
     pred = backtest_forecasts(subs, priors, g, cutoffs)
-    finals = rp.final_curves(pred, g, by=[CUTOFF])
-    return rp.weighted_curves(rp.distinct_curves(finals, g, by=[CUTOFF]), g, by=[CUTOFF])
+    return rp.distinct_curves(rp.final_curves(pred, g, by=[CUTOFF]), g, by=[CUTOFF])
 
 
 def history_replay(spark: SparkSession, subs: DataFrame, priors: DataFrame | None, g: Periodicity | str,
                    cutoffs: Sequence[dt.date], root: str) -> DataFrame:
     """Publish each cut-off's curves in date order into one current table and history.
 
-    All cut-offs' curves are computed in one plan and materialized; then each
-    run publishes in turn (history first, then the current table), so the
+    All cut-offs' curves are computed in one plan and stored by cut-off; then each
+    run reads its own and publishes in turn (history first, then the current table), so the
     published state ends as the newest run's curves and the history holds
     every distinct published row.
     """
     g = periodicity(g)
-    curves = materialize(backtest_curves(subs, priors, g, cutoffs))
+    curves = write_report(backtest_curves(subs, priors, g, cutoffs), run_dir(spark, "replayed-curves"), partition_by=CUTOFF)
     for cut in sorted(cutoffs):
-        run = curves.where(F.col(CUTOFF) == F.lit(cut)).drop(CUTOFF)
+        run = rp.weighted_curves(curves.where(F.col(CUTOFF) == F.lit(cut)).drop(CUTOFF), g)
         pb.publish_snapshot(spark, run, root, cut.isoformat(), g.joined_col)
     return pb.read_history(spark, root, g.joined_col)
 
