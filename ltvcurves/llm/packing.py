@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,15 @@ DIMENSIONS, BITS = 4, 12
 END_ID = 2
 
 
+@cache
+def token_directions() -> np.ndarray:
+    """A random direction for each of 65,536 token ids, always the same ones."""
+    return np.random.default_rng(0).standard_normal((1 << 16, DIMENSIONS))
+
+
 def curve_index(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hilbert index of each document's projected token vector; ``ends`` cuts ``ids`` into documents."""
-    directions = np.random.default_rng(0).standard_normal((1 << 16, DIMENSIONS))
-    sums = np.add.reduceat(directions[ids & 0xFFFF], np.r_[0, ends[:-1]], axis=0)
+    sums = np.add.reduceat(np.take(token_directions(), ids & 0xFFFF, axis=0), np.r_[0, ends[:-1]], axis=0)
     unit = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     return hilbert_index(np.minimum((unit + 1) * 2 ** (BITS - 1), 2 ** BITS - 1).astype(np.int64), BITS)
 

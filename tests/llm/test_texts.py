@@ -38,6 +38,17 @@ def test_tokens_equal_the_tokenizers_own():
     assert words.encode([None, ""]) == [b"", b""]
 
 
+def test_forms_of_a_word_are_merged_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    text = "Stone stone, STONE. stone caf\u00e9, caf\u00e9. caf\u00e9 stone... <|ENDOFTEXT|> Stone,"
+    for part in (text, text.replace(" <|ENDOFTEXT|>", "")):
+        assert words.encode([part])[0] == words.pack(words.tokenizer.encode(part, add_special_tokens=False).ids)
+    words.words.clear()
+    words.encode(["Stone stone, STONE. stone caf\u00e9, caf\u00e9. caf\u00e9 "])
+    assert set(words.words) == {b"stone", "caf\u00e9".encode(), b",", b"."}
+
+
 def test_hilbert_curve_visits_every_cell_by_neighbours():
     for dimensions, bits in ((2, 4), (3, 3), (4, 2), (1, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(2 ** bits)] * dimensions, indexing="ij"), -1).reshape(-1, dimensions)
