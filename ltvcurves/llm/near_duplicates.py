@@ -30,6 +30,7 @@ GROUP_ROWS = 2_000  # documents searched together; larger groups are searched in
 PAIRWISE = 2_000  # documents that share one shingle and are compared by signature
 SIGNATURE_BITS = (512, 2_048, 8_192, 32_768)  # sets get the next length from four times the values on
 LONG_SETS = (0, 1_000, 4_000, 16_000)
+HELD_IDS = 2_000_000  # rows of groups up to which every task holds their ids, so that other texts need not move
 SENT = np.dtype([("doc_id", np.int64), ("print", np.uint64), ("size", np.int64)])
 
 
@@ -192,6 +193,8 @@ def search_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -
         links = pd.DataFrame({"a": ids, "b": ids[first]})
         return links[links["a"] != links["b"]]
 
+    if groups.count() <= HELD_IDS:
+        docs = docs.join(F.broadcast(groups.select("doc_id").distinct()), "doc_id", "left_semi")
     key = ["leader", "low", "high"]
     return (members.join(docs, "doc_id").select(*key, "doc_id", "text")
             .mapInArrow(to_sets, "leader long, low long, high long, doc_id long, shingles binary")

@@ -10,7 +10,7 @@ import pytest
 
 from ltvcurves.llm.components import connected_components
 from ltvcurves.llm.decontaminate import best_match, find_leaks
-from ltvcurves.llm.near_duplicates import group_near_duplicates
+from ltvcurves.llm.near_duplicates import group_near_duplicates, search_groups
 from ltvcurves.llm.occurrence_join import link_groups
 from ltvcurves.llm.substring_dedup import remove_repeats
 
@@ -70,6 +70,15 @@ def check_groups(docs, size, percent):
     return expected
 
 
+def test_only_texts_of_grouped_documents_move(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "A b c d e"), (3, "f g h i j"), (4, "a b c d e")], "doc_id long, text string")
+    groups = spark.createDataFrame([(1, 1), (1, 2), (3, 3)], "leader long, doc_id long")
+    links = search_groups(docs, groups, 2, 85)
+    assert "LeftSemi" in links._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr("ltvcurves.llm.near_duplicates.HELD_IDS", 0)
+    assert links.collect() == search_groups(docs, groups, 2, 85).collect() == [(2, 1)]
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     texts = copies(5, 80, 12, 9, 4) + copies(6, 2_000, 3, 4, 60)
     expected = check_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85)
