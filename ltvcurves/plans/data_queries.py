@@ -40,7 +40,7 @@ def week_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly extract rows that break the input rules, per id and reason; the other rows are stored for training."""
     root = output or run_dir(spark, "validation")
-    subs = subscriptions(spark, data_dir, WEEK)
+    subs = subscriptions(spark, data_dir, WEEK, whole_rows=True)
     report = write_report(pp.validate_subscriptions(subs, WEEK), f"{root}/report")
     write_report(pp.valid_subscriptions(subs, report), f"{root}/valid")
     return report

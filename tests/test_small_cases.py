@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -17,6 +18,7 @@ from ltvcurves.operators import publish as pb
 from ltvcurves.operators import reports as rp
 from ltvcurves.operators import scoring as sc
 from ltvcurves.operators import training as tr
+from ltvcurves.sources.files import to_subscriptions
 
 SUB_SCHEMA = T.StructType([
     T.StructField("tracking_id", T.StringType()),
@@ -247,3 +249,17 @@ def test_upsert_keeps_latest_load(spark):
     assert [r["rates"] for r in pb.snapshot_as_of(loads, dt.datetime(2022, 1, 1)).collect()] == [0.4]
     assert [r["rates"] for r in pb.snapshot_as_of(loads, dt.datetime(2021, 1, 15)).collect()] == [0.5]
     assert pb.curve_versions(loads).count() == 2
+
+
+def test_whole_rows_equal_single_periods_in_shorter_code(spark, tmp_path, capsys):
+    columns = ", ".join(f"week{p:02d} double" for p in range(1, 52))  # the last week is missing
+    rows = [("a", *[float(p) for p in range(51)]), ("b", float("nan"), None, -0.0, *[1.5] * 48), ("c", *[None] * 51)]
+    spark.createDataFrame(rows, f"tracking_id string, {columns}").write.parquet(str(tmp_path / "wide"))
+    wide, lengths = spark.read.parquet(str(tmp_path / "wide")), []
+    forms = [to_subscriptions(wide, WEEK), to_subscriptions(wide, WEEK, whole_rows=True)]
+    for form in forms:
+        form.explain("codegen")
+        lengths.append(int(re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)[1]))
+    assert forms[0].schema == forms[1].schema
+    assert sorted(map(repr, forms[0].collect())) == sorted(map(repr, forms[1].collect()))
+    assert lengths[1] < 0.75 * lengths[0]
