@@ -3,8 +3,9 @@
 Copies with equal shingle sets are grouped first and one of each takes part.
 Two sets that overlap enough share a value among the first few of each in any
 common order, so every set sends its first values, the corpus's frequent ones
-last. Sets that meet there, and whose signatures allow the required overlap, are
-brought together in small groups, which are searched exactly.
+last. Of those that meet there the signatures are compared, and sets whose
+signatures allow the required overlap are brought together in small groups, which
+are searched exactly.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ FREQUENT = 50_000  # shingles that come last in the common order, the most frequ
 PART_BYTES = 40_000_000  # of text whose first shingles make up one part
 SLICE_BYTES = 2_000_000  # of text hashed at once
 GROUP_ROWS = 2_000  # documents searched together; larger groups are searched in pairs of blocks
-PAIRWISE = 2_000  # documents that share one shingle and are compared by signature
+PAIRWISE = 2_000  # sets of one run that are compared by signature; larger runs become groups as they are
 SIGNATURE_BITS = (512, 2_048, 8_192, 32_768)  # sets get the next length from four times the values on
 LONG_SETS = (0, 1_000, 4_000, 16_000)
 HELD_IDS = 2_000_000  # rows of groups up to which every task holds their ids, so that other texts need not move
-SENT = np.dtype([("doc_id", np.int64), ("print", np.uint64), ("size", np.int64)])
+SENT = np.dtype([("print", np.uint64), ("size", np.int32)])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -73,24 +74,26 @@ def first_values(values: np.ndarray, frequent: np.ndarray, rank: np.ndarray, per
 
 
 def profile(docs: DataFrame, size: int) -> DataFrame:
-    """n_shingles and fingerprint of every document, and, without doc_id, shingles that are frequent in many texts."""
+    """n_shingles, fingerprint and signature of every document, and, without doc_id, shingles that are frequent in many texts."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             often = counts >= max(4, len(sets) // 1000)
+            none = [None] * int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([*batch.column("doc_id").to_pylist(), *[None] * int(often.sum())], pa.int64()),
+                [pa.array([*batch.column("doc_id").to_pylist(), *none], pa.int64()),
                  pa.array(np.r_[np.array([len(s) for s in sets], np.int64), counts[often]]),
-                 pa.array(np.r_[np.array([set_print(s) for s in sets], np.uint64), values[often]].view(np.int64))],
-                ["doc_id", "n_shingles", "print"])
+                 pa.array(np.r_[np.array([set_print(s) for s in sets], np.uint64), values[often]].view(np.int64)),
+                 pa.array([*(signatures(s) if len(s) else None for s in sets), *none], pa.binary())],
+                ["doc_id", "n_shingles", "print", "signature"])
 
-    return materialize(docs.mapInArrow(measure, "doc_id long, n_shingles long, print long"))
+    return materialize(docs.mapInArrow(measure, "doc_id long, n_shingles long, print long, signature binary"))
 
 
-def may_overlap(a: np.ndarray, b: np.ndarray, sets: np.ndarray, bits: list[tuple[np.ndarray, np.ndarray]], percent: int) -> np.ndarray:
+def may_overlap(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, bits: list[tuple[np.ndarray, np.ndarray]], percent: int) -> np.ndarray:
     """Which pairs of sets (given by place) have sizes and signatures that allow the required overlap."""
-    small, large = np.minimum(sets["size"][a], sets["size"][b]), np.maximum(sets["size"][a], sets["size"][b])
+    small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
     fits = 100 * small >= percent * large
     allowed = small + large - 2 * needed_overlap(small, large, percent)
     for row, table in bits:
@@ -101,63 +104,70 @@ def may_overlap(a: np.ndarray, b: np.ndarray, sets: np.ndarray, bits: list[tuple
     return fits
 
 
-def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Rows (leader, doc_id); documents that may overlap enough are in a common leader's group."""
-    parts = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 8
-    fields = [("part", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("values", pa.binary()), ("signatures", pa.binary())]
+def sharing_sets(docs: DataFrame, parts: int, frequent: np.ndarray, rank: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Rows (run, print): different sets of similar size that have one of their first values in common are in a common run.
+
+    Values with the same sets make one run. Most first values occur in one set only and
+    end here, so that signatures travel for the others alone.
+    """
+    fields = [("part", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("values", pa.binary())]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            sets = shingle_sets(batch.column("text"), size)
-            known: dict[tuple[int, int], int] = {}
-            ids = batch.column("doc_id").to_pylist()
-            for i in sorted(range(len(ids)), key=ids.__getitem__):
-                if len(sets[i]):
-                    known.setdefault((set_print(sets[i]), len(sets[i])), i)
-            about = np.array([(ids[i], p, n) for (p, n), i in known.items()], SENT)
-            signed = [signatures(sets[i]) for i in known.values()]
-            first = [first_values(sets[i], frequent, rank, percent) for i in known.values()]
+            sets = {set_print(s): s for s in shingle_sets(batch.column("text"), size) if len(s)}
+            about = np.array([(p, len(s)) for p, s in sets.items()], SENT)
+            first = [first_values(s, frequent, rank, percent) for s in sets.values()]
             values = np.concatenate([np.zeros(0, np.uint64), *first])
             owner = np.repeat(np.arange(len(first)), [len(f) for f in first])
-            rows = []
-            for part, owners, counts, packed in deal(hash_part(values, parts), owner, np.arange(len(first)), values, 8):
-                at = np.frombuffer(owners, np.int64)
-                rows.append((part, about[at].tobytes(), counts, packed, b"".join(signed[i] for i in at)))
+            rows = [(part, about[np.frombuffer(owners, np.int64)].tobytes(), counts, packed)
+                    for part, owners, counts, packed in deal(hash_part(values, parts), owner, np.arange(len(first)), values, 8)]
             columns = list(zip(*rows, strict=True)) or [[]] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = np.frombuffer(b"".join(rows["sets"]), SENT)
-        owner = np.repeat(np.arange(len(sets)), np.frombuffer(b"".join(rows["counts"]), np.int32))
-        values = np.frombuffer(b"".join(rows["values"]), np.uint64)
+        sets = np.repeat(np.frombuffer(b"".join(rows["sets"]), SENT), np.frombuffer(b"".join(rows["counts"]), np.int32))
+        values, prints, sizes = np.frombuffer(b"".join(rows["values"]), np.uint64), sets["print"], sets["size"].astype(np.int64)
+        order = np.lexsort((prints, sizes, values))
+        values, prints, sizes = values[order], prints[order], sizes[order]
+        new = np.r_[True, (values[1:] != values[:-1]) | (prints[1:] != prints[:-1])]  # equal sets count once
+        values, prints, sizes = values[new], prints[new], sizes[new]
+        # A value's sets are in order of size, and a run ends where the next one is too large for all before it.
+        start = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+        length = np.diff(np.r_[start, len(values)])
+        run, shared = np.repeat(np.add.reduceat(scramble(prints), start), length), np.repeat(length > 1, length)
+        return pd.DataFrame({"run": run[shared].view(np.int64), "print": prints[shared].view(np.int64)}).drop_duplicates()
+
+    sent = docs.mapInArrow(send, "part long, sets binary, counts binary, values binary")
+    return sent.repartition(parts, "part").groupBy("part").applyInPandas(meet, "run long, print long")
+
+
+def candidate_groups(docs: DataFrame, profiles: DataFrame, frequent: np.ndarray, rank: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Rows (leader, doc_id); documents that may overlap enough are in a common leader's group."""
+    parts = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 8
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["run", "doc_id"])
+        run, ids, sizes = (rows[c].to_numpy() for c in ("run", "doc_id", "n_shingles"))
         # For each length of signatures every set's row, or -1, and the rows as 64-bit numbers.
-        packed = np.frombuffer(b"".join(rows["signatures"]), np.uint64)
-        level = np.searchsorted(LONG_SETS, sets["size"], side="right") - 1
+        packed = np.frombuffer(b"".join(rows["signature"]), np.uint64)
+        level = np.searchsorted(LONG_SETS, sizes, side="right") - 1
         widths = np.array(SIGNATURE_BITS) // 64
         begin = np.cumsum(np.cumsum(widths)[level]) - np.cumsum(widths)[level]
         bits = []
         for i, width in enumerate(widths.tolist()):
             has = np.flatnonzero(level >= i)
-            row = np.full(len(sets), -1)
+            row = np.full(len(sizes), -1)
             row[has] = np.arange(len(has))
             bits.append((row, packed[(begin[has] + widths[:i].sum())[:, None] + np.arange(width)]))
         del packed
-        # Of equal sets only the first document takes part.
-        order = np.lexsort((sets["doc_id"], sets["size"], sets["print"]))
-        new = np.r_[True, (sets["print"][order[1:]] != sets["print"][order[:-1]]) | (sets["size"][order[1:]] != sets["size"][order[:-1]])]
-        first = np.zeros(len(sets), bool)
-        first[order[new]] = True
-        values, owner = values[first[owner]], owner[first[owner]]
-        order = np.lexsort((sets["doc_id"][owner], values))
-        values, owner = values[order], owner[order]
-        start = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-        length = np.diff(np.r_[start, len(values)])
-        left = np.repeat(start + length, length) - np.arange(len(values)) - 1  # later sets with the same value
+        start = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
+        length = np.diff(np.r_[start, len(run)])
+        left = np.repeat(start + length, length) - np.arange(len(run)) - 1  # later sets of the same run
         meets = np.repeat(length > PAIRWISE, length)
         here = np.flatnonzero((left > 0) & ~meets)
         step = 1
         while len(here):
-            fits = may_overlap(owner[here], owner[here + step], sets, bits, percent)
+            fits = may_overlap(here, here + step, sizes, bits, percent)
             meets[here[fits]] = meets[here[fits] + step] = True
             step += 1
             here = here[left[here] >= step]
@@ -165,11 +175,14 @@ def candidate_groups(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, si
         group = np.repeat(np.arange(len(start)), length)[at]
         leader = at[np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])]
         leader = np.repeat(leader, np.unique(group, return_counts=True)[1])
-        ids = sets["doc_id"]
-        return pd.DataFrame({"leader": ids[owner[leader]], "doc_id": ids[owner[at]]}).drop_duplicates()
+        return pd.DataFrame({"leader": ids[leader], "doc_id": ids[at]}).drop_duplicates()
 
-    schema = "part long, sets binary, counts binary, values binary, signatures binary"
-    return docs.mapInArrow(send, schema).repartition(parts, "part").groupBy("part").applyInPandas(meet, "leader long, doc_id long").distinct()
+    # Of equal sets only the first document takes part.
+    first = (profiles.where("doc_id is not null and n_shingles > 0").groupBy("print")
+             .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")).select("print", "first.*"))
+    runs = sharing_sets(docs, parts, frequent, rank, size, percent).repartition("print").distinct()
+    sets = runs.join(first, "print").select(F.pmod("run", F.lit(parts)).alias("part"), "run", "doc_id", "n_shingles", "signature")
+    return sets.repartition(parts, "part").groupBy("part").applyInPandas(compare, "leader long, doc_id long").distinct()
 
 
 def search_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
@@ -218,7 +231,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int, percent: int) ->
                 .orderBy(F.desc("n"), "print").limit(FREQUENT).toPandas())
     values = frequent["print"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
-    groups = candidate_groups(docs, values[order], len(values) - order, shingle_words, percent)
+    groups = candidate_groups(docs, profiles, values[order], len(values) - order, shingle_words, percent)
     components = connected_components(search_groups(docs, groups, shingle_words, percent))
     sizes = profiles.where("doc_id is not null")
     copies = sizes.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))

@@ -10,7 +10,7 @@ import pytest
 
 from ltvcurves.llm.components import connected_components
 from ltvcurves.llm.decontaminate import best_match, find_leaks
-from ltvcurves.llm.near_duplicates import group_near_duplicates, search_groups
+from ltvcurves.llm.near_duplicates import group_near_duplicates, search_groups, sharing_sets
 from ltvcurves.llm.occurrence_join import link_groups
 from ltvcurves.llm.substring_dedup import remove_repeats
 
@@ -79,6 +79,17 @@ def test_only_texts_of_grouped_documents_move(spark, monkeypatch):
     assert links.collect() == search_groups(docs, groups, 2, 85).collect() == [(2, 1)]
 
 
+def test_only_sets_with_a_common_first_value_and_similar_size_are_compared(spark):
+    words = [f"v{i}" for i in range(100)]
+    alike = [" ".join(words), " ".join([*words[:-1], "end"])]
+    texts = [*copies(7, 60, 30, 1, 0), *alike, *alike, " ".join(words[:50]), "a b c d e", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    none = np.zeros(0, np.uint64)
+    for parts in (1, 50):
+        rows = sharing_sets(docs, parts, none, none, 4, 85).distinct().collect()
+        assert len({r["run"] for r in rows}) == 1 and len(rows) == len({r["print"] for r in rows}) == 2
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     texts = copies(5, 80, 12, 9, 4) + copies(6, 2_000, 3, 4, 60)
     expected = check_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85)
